@@ -1,0 +1,45 @@
+-- Monthly courier payout ledger under the coded rules, over the stored warehouse
+-- tables registered as views delivery_facts, order_facts, courier_dim, calendar_dim.
+WITH facts AS (
+    SELECT d.courier_id, d.order_id, d.rate, d.tip_sum, o.sum AS order_sum,
+           year(cal.date + INTERVAL 1 MONTH) AS settlement_year,
+           month(cal.date + INTERVAL 1 MONTH) AS settlement_month
+    FROM delivery_facts d
+    JOIN order_facts o ON d.order_id = o.id
+    JOIN courier_dim c ON d.courier_id = c.id
+    JOIN calendar_dim cal ON o.calendar_id = cal.id
+), grouped AS (
+    SELECT courier_id, settlement_year, settlement_month,
+           count(DISTINCT order_id) AS orders_count,
+           sum(order_sum) AS total,
+           sum(rate) AS rs, count(rate) AS rc,
+           sum(tip_sum) AS tips
+    FROM facts
+    GROUP BY courier_id, settlement_year, settlement_month
+), tiered AS (
+    SELECT *,
+           CASE WHEN rc = 0 THEN NULL
+                WHEN rs < 4 * rc THEN 0.06
+                WHEN 2 * rs < 9 * rc THEN 0.07
+                WHEN 10 * rs < 49 * rc THEN 0.08
+                ELSE 0.10 END AS pct,
+           CASE WHEN rc = 0 THEN NULL
+                WHEN rs < 4 * rc THEN 100
+                WHEN 2 * rs < 9 * rc THEN 150
+                WHEN 10 * rs < 49 * rc THEN 175
+                ELSE 200 END AS minimum
+    FROM grouped
+)
+SELECT t.courier_id,
+       c.name AS courier_name,
+       CAST(t.settlement_year AS INTEGER) AS settlement_year,
+       CAST(t.settlement_month AS INTEGER) AS settlement_month,
+       CAST(t.orders_count AS BIGINT) AS orders_count,
+       CAST(t.total AS DECIMAL(18,2)) AS orders_total_sum,
+       CASE WHEN rc > 0 THEN CAST(CAST((200 * rs + rc) // (2 * rc) AS DECIMAL(10,0)) * 0.01 AS DECIMAL(3,2)) END AS rate_avg,
+       CAST(t.total * 0.25 AS DECIMAL(20,4)) AS order_processing_fee,
+       CAST(CASE WHEN t.total * pct < minimum THEN minimum ELSE t.total * pct END AS DECIMAL(20,4)) AS courier_order_sum,
+       CAST(t.tips AS DECIMAL(18,2)) AS courier_tips_sum,
+       CAST(t.total * pct + t.tips * 0.95 AS DECIMAL(20,4)) AS courier_reward_sum
+FROM tiered t
+JOIN courier_dim c ON t.courier_id = c.id
