@@ -8,6 +8,7 @@ and a reliable checkpoint directory on shared storage for cutting lineage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,9 +46,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No checkpoint directory is set: configure spark.checkpoint.dir "
-            "(a shared folder) before running jobs that stage tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No checkpoint directory is set: configure spark.checkpoint.dir "
+                "(a folder every executor sees) before running jobs that stage tables")
+        # A single-machine session: a private temporary folder is shared by construction.
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="courierbook-"))
     return root.rstrip("/")
 
 
