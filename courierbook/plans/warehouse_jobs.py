@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from courierbook import schemas
 from courierbook.functions import feed_json as fj
-from courierbook.operators import core_loads, quality, settlement
+from courierbook.operators import core_loads, merge, quality, settlement
 from courierbook.operators.core_loads import LoadResult
 from courierbook.policy import CODED_POLICY, PayoutPolicy
 from courierbook.session import scratch_path
@@ -84,14 +84,20 @@ def _swap_core(store: TableStore, result: LoadResult) -> Warehouse:
 
 
 def _load(store: TableStore, pages: DataFrame, day_by_day: bool, run: str):
+    """Load pages onto the store's core tables.
+
+    Returns the new tables, the touched order months and whether any courier
+    was renamed (a rename changes that courier's name in every ledger month).
+    """
     base = store.core()
     deliveries, couriers = feed_records(pages)
     result = core_loads.load_feed(base, deliveries, couriers, day_by_day=day_by_day,
                                   stage=lambda name, df: store.stage(name, df))
     validate_loaded(result)
     months = sorted((r.year, r.month) for r in core_loads.touched_order_months(base, result).collect())
+    renamed = not merge.changed_keys(base.couriers, result.warehouse.couriers, "object_id", ["name"]).isEmpty()
     _quarantine(store, result, run)
-    return _swap_core(store, result), months
+    return _swap_core(store, result), months, renamed
 
 
 def next_month(year: int, month: int) -> tuple[int, int]:
@@ -106,6 +112,36 @@ def open_store(spark: SparkSession, root: str, seed: Warehouse | None = None) ->
     return store
 
 
+def run_days(store: TableStore, pages: DataFrame, days=None, policy: PayoutPolicy = CODED_POLICY,
+             run: str = "load") -> DataFrame:
+    """Land ``pages`` and load their days (or ``days``) on top of the store's tables.
+
+    The days are loaded in one run that equals loading them one after another.
+    The ledger rows of every settlement month following a touched order month
+    are replaced; those rows are returned.
+    """
+    store.land_pages(pages)
+    wh, months, renamed = _load(store, store.raw_pages(days=days), day_by_day=True, run=run)
+    settlement_months = [next_month(y, m) for y, m in months]
+    fresh = settlement.courier_ledger(wh, policy, order_months=months)
+    ledger = store.replace_ledger_months(fresh, settlement_months)
+    if renamed:
+        ledger = refresh_ledger_names(store, wh.couriers)
+    return _in_months(ledger, settlement_months)
+
+
+def refresh_ledger_names(store: TableStore, couriers: DataFrame) -> DataFrame:
+    """Rewrite ``courier_name`` of every ledger row from the courier dimension.
+
+    The ledger has one row per courier and month, far fewer than deliveries;
+    the courier side is joined by id.
+    """
+    names = couriers.select(F.col("id").alias("courier_id"), F.col("name").alias("_name"))
+    ledger = store.ledger().join(names, "courier_id", "left").withColumn(
+        "courier_name", F.coalesce(F.col("_name"), F.col("courier_name"))).select(*schemas.LEDGER_COLUMNS)
+    return store.replace("mart/ledger", ledger, LEDGER_PARTITIONS).select(*schemas.LEDGER_COLUMNS)
+
+
 def run_daily_load(store: TableStore, pages: DataFrame, ds: dt.date,
                    policy: PayoutPolicy = CODED_POLICY) -> DataFrame:
     """Load day ``ds`` of the fetched ``pages`` (with a ``feed`` column) into the store.
@@ -114,13 +150,8 @@ def run_daily_load(store: TableStore, pages: DataFrame, ds: dt.date,
     deliveries, and replaces the ledger rows of every settlement month that
     follows a touched order month. Returns those ledger rows.
     """
-    store.land_pages(pages.where(F.col("update_ts") == F.lit(ds)))
-    day_pages = store.raw_pages(days=[ds])
-    wh, months = _load(store, day_pages, day_by_day=False, run=f"day-{ds.isoformat()}")
-    settlement_months = [next_month(y, m) for y, m in months]
-    fresh = settlement.courier_ledger(wh, policy, order_months=months)
-    ledger = store.replace_ledger_months(fresh, settlement_months)
-    return _in_months(ledger, settlement_months)
+    day_pages = pages.where(F.col("update_ts") == F.lit(ds))
+    return run_days(store, day_pages, [ds], policy, run=f"day-{ds.isoformat()}")
 
 
 def run_backfill(store: TableStore, pages: DataFrame, policy: PayoutPolicy = CODED_POLICY) -> DataFrame:
@@ -129,7 +160,7 @@ def run_backfill(store: TableStore, pages: DataFrame, policy: PayoutPolicy = COD
     Returns the whole ledger, recomputed over all settlement months.
     """
     store.land_pages(pages)
-    wh, _ = _load(store, store.raw_pages(), day_by_day=True, run="backfill")
+    wh, _, _ = _load(store, store.raw_pages(), day_by_day=True, run="backfill")
     ledger = settlement.courier_ledger(wh, policy)
     return store.replace("mart/ledger", ledger, LEDGER_PARTITIONS).select(*schemas.LEDGER_COLUMNS)
 
@@ -246,3 +277,28 @@ def ledger_restatement(spark: SparkSession, root: str) -> DataFrame:
     before = settlement.courier_ledger(read_stored_warehouse(spark, root))
     after = backfill_ledger(spark, root)
     return ledger_restatement_of(before, after)
+
+
+# -- monthly ledger run ----------------------------------------------------------------------------
+
+def upsert_ledger_rows(ledger: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Fresh rows replace rows of the same (courier, year, month); other rows stay."""
+    key = schemas.LEDGER_KEY
+    kept = ledger.join(fresh.select(*key), key, "left_anti")
+    return kept.unionByName(fresh.select(*schemas.LEDGER_COLUMNS))
+
+
+def refresh_ledger_month(store: TableStore, wh: Warehouse, year: int, month: int,
+                         policy: PayoutPolicy = CODED_POLICY) -> DataFrame:
+    """The monthly run: recompute order month (year, month) and upsert it into the stored ledger.
+
+    Only the settlement month that follows the order month is rewritten (a
+    dynamic partition overwrite from a staged copy); rows of that month
+    without a fresh row stay as they are.
+    """
+    fresh = settlement.courier_ledger(wh, policy, order_months=[(year, month)])
+    sy, sm = next_month(year, month)
+    current = store.ledger().where((F.col("settlement_year") == sy) & (F.col("settlement_month") == sm))
+    merged = upsert_ledger_rows(current, fresh)
+    store.replace_partitions("mart/ledger", merged, LEDGER_PARTITIONS)
+    return store.ledger()
