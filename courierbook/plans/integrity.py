@@ -61,6 +61,7 @@ def checked_append(store: TableStore, name: str, batch: DataFrame, rules: qualit
     with a composite key. Returns the row counts before and after, whether
     anything was rejected, and the batch with a ``violations`` array.
     """
+    store.materialise(name)
     current = store.read(name).select(*batch.columns)
     table, rows = (with_packed_key(current, key), with_packed_key(batch, key)) if key else (current, batch)
     flagged = quality.flag_batch(table, rows, rules, parents or {})

@@ -1,17 +1,16 @@
 """Reference SQL kept beside the reports, used to test them on another engine.
 
-Each ``.sql`` file in this folder states in plain SQL what the report of the
-same name returns, over the stored tables registered as views under their
-table names.
+Each ``<NAME>_SQL`` constant of :mod:`courierbook.plans.ledger_reports_sql`
+states in plain SQL (DuckDB dialect) what the report ``name`` returns, over
+the stored tables registered as views under their table names.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-HERE = Path(__file__).parent
+from courierbook.plans import ledger_reports_sql
 
 
 def reference_sql() -> dict[str, str]:
-    """Report name -> SQL text, for every ``.sql`` file beside this module."""
-    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    """Report name -> SQL text."""
+    return {name[:-len("_SQL")].lower(): text for name, text in vars(ledger_reports_sql).items()
+            if name.endswith("_SQL") and not name.startswith("_")}

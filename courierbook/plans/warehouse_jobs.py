@@ -83,6 +83,14 @@ def _swap_core(store: TableStore, result: LoadResult) -> Warehouse:
     return store.core()
 
 
+def staged_feed_records(store: TableStore, pages: DataFrame):
+    """Parse the pages once and keep the typed records for all four loads."""
+    deliveries, couriers = feed_records(pages)
+    deliveries = store.stage("records-deliveries", deliveries.drop("elem", "text"))
+    couriers = store.stage("records-couriers", couriers.drop("elem", "text"))
+    return deliveries, couriers
+
+
 def _load(store: TableStore, pages: DataFrame, day_by_day: bool, run: str):
     """Load pages onto the store's core tables.
 
@@ -90,7 +98,7 @@ def _load(store: TableStore, pages: DataFrame, day_by_day: bool, run: str):
     was renamed (a rename changes that courier's name in every ledger month).
     """
     base = store.core()
-    deliveries, couriers = feed_records(pages)
+    deliveries, couriers = staged_feed_records(store, pages)
     result = core_loads.load_feed(base, deliveries, couriers, day_by_day=day_by_day,
                                   stage=lambda name, df: store.stage(name, df))
     validate_loaded(result)
@@ -175,19 +183,19 @@ def _in_months(ledger: DataFrame, months) -> DataFrame:
 # -- single-table loads of the window's live pages -------------------------------------------------
 
 def load_courier_dim_of(store: TableStore, pages: DataFrame) -> DataFrame:
-    _, couriers = feed_records(pages)
+    _, couriers = staged_feed_records(store, pages)
     table, rejects, _ = core_loads.load_couriers(store.core().couriers, couriers)
     store.append("quarantine/couriers", rejects.select(F.lit("couriers").alias("run"), "*"))
     return store.replace("core/couriers", table)
 
 
 def load_calendar_dim_of(store: TableStore, pages: DataFrame) -> DataFrame:
-    deliveries, _ = feed_records(pages)
+    deliveries, _ = staged_feed_records(store, pages)
     return store.replace("core/calendar", core_loads.load_calendar(store.core().calendar, deliveries))
 
 
 def load_order_facts_of(store: TableStore, pages: DataFrame) -> DataFrame:
-    deliveries, _ = feed_records(pages)
+    deliveries, _ = staged_feed_records(store, pages)
     calendar = load_calendar_dim_of(store, pages)
     table, rejects, _, _ = core_loads.load_orders(store.core().orders, calendar, deliveries)
     store.append("quarantine/orders", rejects.select(F.lit("orders").alias("run"), "*"))
@@ -195,7 +203,7 @@ def load_order_facts_of(store: TableStore, pages: DataFrame) -> DataFrame:
 
 
 def load_delivery_facts_of(store: TableStore, pages: DataFrame) -> DataFrame:
-    deliveries, _ = feed_records(pages)
+    deliveries, _ = staged_feed_records(store, pages)
     couriers = load_courier_dim_of(store, pages)
     load_order_facts_of(store, pages)
     wh = store.core()

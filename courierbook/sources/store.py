@@ -30,9 +30,17 @@ LEDGER_PARTITIONS = ["settlement_year", "settlement_month"]
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables below ``root``; core tables not yet written are read from ``seed``.
+
+    ``seed`` is a starting state (for example the stored warehouse tables); it
+    is never written to, and a core table is copied below ``root`` only when a
+    load first replaces it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seed: Warehouse | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.seed = seed
         self._staged: list[str] = []
 
     # -- paths and files ------------------------------------------------------------
@@ -63,7 +71,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     # -- tables ----------------------------------------------------------------------
     def read(self, name: str, schema=None) -> DataFrame:
@@ -104,18 +112,32 @@ class TableStore:
     def create_missing(self, seed: Warehouse | None = None) -> None:
         """Create absent core and mart tables; existing tables are left alone.
 
-        A missing core table starts from ``seed`` when given, else empty.
+        With a seed (given here or to the store) a missing core table is read
+        from the seed until first replaced; without one it is created empty.
         """
+        self.seed = seed if seed is not None else self.seed
         for key, schema in schemas.CORE_SCHEMAS.items():
             name = f"core/{key}"
-            if not self.exists(name):
-                df = getattr(seed, key) if seed is not None else self.spark.createDataFrame([], schema)
-                self.write_new(name, conform(df, schema))
+            if self.seed is None and not self.exists(name):
+                self.write_new(name, self.spark.createDataFrame([], schema))
         if not self.exists("mart/ledger"):
             self.write_new("mart/ledger", self.spark.createDataFrame([], schemas.LEDGER), LEDGER_PARTITIONS)
 
+    def core_table(self, key: str) -> DataFrame:
+        schema = schemas.CORE_SCHEMAS[key]
+        name = f"core/{key}"
+        if self.seed is not None and not self.exists(name):
+            return conform(getattr(self.seed, key), schema)
+        return self.read(name, schema)
+
+    def materialise(self, name: str) -> None:
+        """Copy a seed-backed core table below the root before it is appended to."""
+        key = name.split("/", 1)[1] if name.startswith("core/") else None
+        if key in schemas.CORE_SCHEMAS and self.seed is not None and not self.exists(name):
+            self.write_new(name, conform(getattr(self.seed, key), schemas.CORE_SCHEMAS[key]))
+
     def core(self) -> Warehouse:
-        return Warehouse(**{k: self.read(f"core/{k}", s) for k, s in schemas.CORE_SCHEMAS.items()})
+        return Warehouse(**{k: self.core_table(k) for k in schemas.CORE_SCHEMAS})
 
     def ledger(self) -> DataFrame:
         df = self.spark.read.schema(schemas.LEDGER).parquet(self.path("mart/ledger"))
@@ -144,7 +166,8 @@ class TableStore:
             if existing is not None:
                 days = batch.select(*RAW_PARTITIONS).distinct()
                 batch = batch.unionByName(existing.join(days, RAW_PARTITIONS, "left_semi"))
-            kept = live_feed_pages(batch)
+            # A page of the same fetch landed twice is one page.
+            kept = live_feed_pages(batch).dropDuplicates(["source", "update_ts", "batch_id", "page_offset"])
             target = f"raw/{feed}"
             if existing is None:
                 staged = self.stage(target, kept, RAW_PARTITIONS)

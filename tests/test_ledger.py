@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from courierbook import schemas
 from courierbook.operators import settlement
-from courierbook.plans import ledger_reports
+from courierbook.plans import integrity, ledger_reports
 from courierbook.plans.oracles import reference_sql
 from courierbook.policy import CODED_POLICY, WRITTEN_POLICY
 from courierbook.sources.tables import Warehouse
@@ -19,13 +19,14 @@ from conftest import assert_same_rows, duckdb_rows
 SQL = reference_sql()
 
 
+REPORTS = {**{n: getattr(ledger_reports, n) for n in SQL if hasattr(ledger_reports, n)},
+           "core_integrity_report": integrity.core_integrity_report}
+
+
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_report_matches_reference_sql(spark, sf01, name):
-    df = getattr(ledger_reports, name, None)
-    if df is None:
-        pytest.skip(f"{name} is not a ledger report")
     expected, columns = duckdb_rows(sf01, SQL[name])
-    assert_same_rows(df(spark, sf01), expected, columns)
+    assert_same_rows(REPORTS[name](spark, sf01), expected, columns)
 
 
 def _one_courier_month(spark, amounts, ratings, tips):
