@@ -60,7 +60,7 @@ def load_couriers(current: DataFrame, records: DataFrame):
     cand = courier_candidates(records)
     ok = cand.where(F.size("reasons") == 0)
     latest = latest_by(ok, ["object_id"], ORDER, ["name"])
-    table = merge.upsert(current, latest, "object_id", ["name"])
+    _, table = merge.keyed_changes(current, latest, "object_id", ["name"])
     first_day = ok.groupBy("object_id").agg(F.min("update_ts").alias("known_from")).join(
         current.select("object_id"), "object_id", "left_anti")
     rejects = cand.where(F.size("reasons") > 0).select(*POSITION, "object_id", "reasons")
@@ -81,10 +81,27 @@ def calendar_rows(stamps: DataFrame) -> DataFrame:
                          F.dayofmonth(day).alias("day"), day.alias("date"), "timestamp")
 
 
-def load_calendar(current: DataFrame, records: DataFrame) -> DataFrame:
-    """Calendar with every new timestamp added; existing rows keep all values."""
-    table = merge.insert_missing(current, calendar_rows(feed_timestamps(records)), "timestamp")
-    return conform(table, schemas.CALENDAR)
+def load_calendar(current: DataFrame, records: DataFrame):
+    """New calendar rows for unseen timestamps, and the calendar after adding them.
+
+    The lookup matches (year, month, timestamp), so a calendar stored by year
+    and month is only read in the months the records mention.
+    """
+    new, table = merge.new_rows(current, calendar_rows(feed_timestamps(records)), "timestamp",
+                                match=["year", "month"])
+    return conform(table, schemas.CALENDAR), conform(new, schemas.CALENDAR)
+
+
+def _calendar_ids(calendar: DataFrame, alias: str) -> DataFrame:
+    """Calendar id per timestamp, keyed by (year, month, timestamp) for partition pruning."""
+    return calendar.select(F.col("year").alias(f"_{alias}_y"), F.col("month").alias(f"_{alias}_m"),
+                           F.col("timestamp").alias(alias), F.col("id").alias(f"{alias}_key"))
+
+
+def _with_calendar_id(df: DataFrame, calendar: DataFrame, ts: str, how: str = "inner") -> DataFrame:
+    cal = _calendar_ids(calendar, ts)
+    keyed = df.withColumn(f"_{ts}_y", F.year(ts)).withColumn(f"_{ts}_m", F.month(ts))
+    return keyed.join(cal, [f"_{ts}_y", f"_{ts}_m", ts], how).drop(f"_{ts}_y", f"_{ts}_m")
 
 
 # -- orders --------------------------------------------------------------------------------
@@ -106,13 +123,13 @@ def load_orders(current: DataFrame, calendar: DataFrame, records: DataFrame):
     cand = order_candidates(records)
     ok = cand.where(F.size("reasons") == 0)
     latest = latest_by(ok, ["order_id"], ORDER, ["order_ts", "sum"])
-    cal = calendar.select(F.col("id").alias("calendar_id"), F.col("timestamp").alias("order_ts"))
-    batch = latest.join(cal, "order_ts").select(F.col("order_id").alias("object_id"), "calendar_id", "sum")
-    table = merge.upsert(current, batch, "object_id", ["calendar_id", "sum"])
+    batch = _with_calendar_id(latest, calendar, "order_ts").select(
+        F.col("order_id").alias("object_id"), F.col("order_ts_key").alias("calendar_id"), "sum")
+    changes, table = merge.keyed_changes(current, batch, "object_id", ["calendar_id", "sum"])
     first_day = ok.groupBy(F.col("order_id").alias("object_id")).agg(
         F.min("update_ts").alias("known_from")).join(current.select("object_id"), "object_id", "left_anti")
     rejects = cand.where(F.size("reasons") > 0).select(*POSITION, F.col("order_id").alias("object_id"), "reasons")
-    return conform(table, schemas.ORDERS), rejects, first_day, batch.select("object_id")
+    return conform(table, schemas.ORDERS), rejects, first_day, conform(changes, schemas.ORDERS)
 
 
 # -- deliveries -------------------------------------------------------------------------------
@@ -141,8 +158,7 @@ def load_deliveries(current: DataFrame, orders: DataFrame, couriers: DataFrame,
     recs = records.where("is_object")
     recs = recs.join(_lookup(orders, "object_id", "order_id", order_known_from), "order_id", "left")
     recs = recs.join(_lookup(couriers, "object_id", "courier_id", courier_known_from), "courier_id", "left")
-    cal = calendar.select(F.col("id").alias("delivery_ts_key"), F.col("timestamp").alias("delivery_ts"))
-    recs = recs.join(cal, "delivery_ts", "left")
+    recs = _with_calendar_id(recs, calendar, "delivery_ts", "left")
     reasons = _reasons(
         *[F.when(~F.col(f"present_{f}"), F.lit(f"missing:{f}"))
           for f in ["delivery_id", "order_id", "courier_id", "address", "delivery_ts", "tip_sum"]],
@@ -163,9 +179,9 @@ def load_deliveries(current: DataFrame, orders: DataFrame, couriers: DataFrame,
                           "address", F.col("courier_id_key").alias("courier_id"), "rate",
                           F.col("delivery_ts_key").alias("calendar_id"), "tip_sum")
     columns = ["order_id", "address", "courier_id", "rate", "calendar_id", "tip_sum"]
-    table = merge.upsert(current, batch, "object_id", columns)
+    changes, table = merge.keyed_changes(current, batch, "object_id", columns)
     quarantine = recs.where(F.size("reasons") > 0).select(*POSITION, "delivery_id", "reasons")
-    return conform(table, schemas.DELIVERIES), quarantine, batch.select("object_id")
+    return conform(table, schemas.DELIVERIES), quarantine, conform(changes, schemas.DELIVERIES)
 
 
 # -- all four, in order --------------------------------------------------------------------------
@@ -178,6 +194,7 @@ class LoadResult:
     delivery_quarantine: DataFrame
     order_keys: DataFrame
     delivery_keys: DataFrame
+    changes: dict
 
 
 def load_feed(base: Warehouse, delivery_records: DataFrame, courier_records: DataFrame,
@@ -192,16 +209,23 @@ def load_feed(base: Warehouse, delivery_records: DataFrame, courier_records: Dat
     stage = stage or (lambda name, df: df)
     couriers, courier_rejects, courier_from = load_couriers(base.couriers, courier_records)
     couriers = stage("couriers", couriers)
-    calendar = stage("calendar", load_calendar(base.calendar, delivery_records))
-    orders, order_rejects, order_from, order_keys = load_orders(base.orders, calendar, delivery_records)
-    orders = stage("orders", orders)
-    deliveries, quarantine, delivery_keys = load_deliveries(
+    _, new_calendar = load_calendar(base.calendar, delivery_records)
+    new_calendar = stage("calendar-new", new_calendar)
+    calendar = base.calendar.unionByName(new_calendar)
+    _, order_rejects, order_from, order_changes = load_orders(base.orders, calendar, delivery_records)
+    order_changes = stage("orders-changed", order_changes)
+    orders = base.orders.join(order_changes.select("object_id"), "object_id", "left_anti").unionByName(order_changes)
+    _, quarantine, delivery_changes = load_deliveries(
         base.deliveries, orders, couriers, calendar, delivery_records,
         order_known_from=order_from if day_by_day else None,
         courier_known_from=courier_from if day_by_day else None)
-    deliveries = stage("deliveries", deliveries)
-    return LoadResult(Warehouse(couriers, calendar, orders, deliveries),
-                      courier_rejects, order_rejects, quarantine, order_keys, delivery_keys)
+    delivery_changes = stage("deliveries-changed", delivery_changes)
+    deliveries = base.deliveries.join(delivery_changes.select("object_id"), "object_id", "left_anti").unionByName(
+        delivery_changes)
+    changes = {"couriers": couriers, "calendar": new_calendar, "orders": order_changes,
+               "deliveries": delivery_changes}
+    return LoadResult(Warehouse(couriers, calendar, orders, deliveries), courier_rejects, order_rejects,
+                      quarantine, order_changes.select("object_id"), delivery_changes.select("object_id"), changes)
 
 
 def touched_order_months(base: Warehouse, result: LoadResult) -> DataFrame:

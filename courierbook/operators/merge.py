@@ -51,6 +51,37 @@ def upsert(current: DataFrame, batch: DataFrame, key: str, columns: list[str]) -
     return existing.unionByName(fresh).select("id", key, *columns)
 
 
+def keyed_changes(current: DataFrame, batch: DataFrame, key: str, columns: list[str]):
+    """Rows an upsert of ``batch`` (one row per key) writes, and the table after it.
+
+    Returns ``(changes, view)``: ``changes`` are the batch rows with their ids
+    (an existing key keeps its id, a new key gets a new one); ``view`` is the
+    whole table after the upsert, lazily, for lookups. Only the key and id
+    columns of ``current`` are joined with the batch, so a small batch against a
+    large table reads two columns of it (and runtime filters prune the scan).
+    """
+    ids = current.select("id", key)
+    joined = batch.select(key, *columns).join(ids, key, "left")
+    existing = joined.where(F.col("id").isNotNull())
+    fresh = assign_ids(joined.where(F.col("id").isNull()).drop("id"), key, max_id(current))
+    changes = existing.unionByName(fresh).select("id", key, *columns)
+    view = current.select("id", key, *columns).join(batch.select(key), key, "left_anti").unionByName(changes)
+    return changes, view
+
+
+def new_rows(current: DataFrame, batch: DataFrame, key: str, match: list[str] | None = None):
+    """Batch rows whose key the table lacks, with new ids; repeats collapse.
+
+    ``match`` adds columns that are functions of the key (such as a partition
+    column) to the lookup so partition pruning can apply to ``current``.
+    Returns ``(new, view)`` with ``view`` the table after inserting them.
+    """
+    on = [*(match or []), key]
+    fresh = batch.dropDuplicates([key]).join(current.select(*on), on, "left_anti")
+    fresh = assign_ids(fresh, key, max_id(current)).select(*current.columns)
+    return fresh, current.unionByName(fresh)
+
+
 def insert_missing(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Append the batch rows whose key the table lacks; repeats in the batch collapse."""
     new = batch.dropDuplicates([key]).join(current.select(key), key, "left_anti")

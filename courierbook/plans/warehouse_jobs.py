@@ -75,11 +75,61 @@ def _quarantine(store: TableStore, result: LoadResult, run: str) -> None:
     store.append("quarantine/deliveries", result.delivery_quarantine.select(tag, "*"))
 
 
-def _swap_core(store: TableStore, result: LoadResult) -> Warehouse:
-    """Replace the core tables with their staged new versions."""
-    for key in CORE:
-        store.write_new(f"core/{key}", getattr(result.warehouse, key))
-    store.cleanup()
+def with_order_month(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Orders with their storage partition: the first day of the order's month."""
+    cal = calendar.select(F.col("id").alias("calendar_id"), F.trunc("date", "month").alias("order_month"))
+    return orders.join(cal, "calendar_id")
+
+
+def reset_core(store: TableStore, start: Warehouse) -> None:
+    """Replace the store's core tables with ``start``, laid out by partition."""
+    store.write_new("core/couriers", start.couriers)
+    store.write_core("calendar", start.calendar)
+    store.write_core("orders", with_order_month(start.orders, start.calendar))
+    months = with_order_month(start.orders, start.calendar).select(F.col("id").alias("order_id"), "order_month")
+    store.write_core("deliveries", start.deliveries.join(months, "order_id"))
+
+
+def write_loaded(store: TableStore, base: Warehouse, result: LoadResult) -> Warehouse:
+    """Write a load's changes into the store, touching only what changed.
+
+    Couriers (small) are replaced whole; new calendar rows are appended; orders
+    and deliveries are rewritten only in the order months their changed rows
+    are in now or were in before, and the deliveries of an order that moved to
+    another month move with it. Every new partition content is staged before
+    the first target is written.
+    """
+    wh, ch = result.warehouse, result.changes
+    # A store that still reads its starting tables stores them once, laid out by partition.
+    if not store.is_stored("calendar"):
+        store.write_core("calendar", base.calendar)
+    if not store.is_stored("orders"):
+        store.write_core("orders", with_order_month(base.orders, base.calendar))
+    if not store.is_stored("deliveries"):
+        months = with_order_month(base.orders, base.calendar).select(F.col("id").alias("order_id"), "order_month")
+        store.write_core("deliveries", base.deliveries.join(months, "order_id"))
+    writes = []
+    if "orders" in ch:
+        orders = store.stage("orders-tagged", with_order_month(ch["orders"], wh.calendar))
+        previous = store.stored_core("orders").select("object_id", F.col("order_month").alias("_was"))
+        moved = orders.join(previous, "object_id").where(F.col("_was") != F.col("order_month")).select(
+            F.col("id").alias("order_id"), "order_month")
+        deliveries = ch.get("deliveries")
+        month_of = with_order_month(wh.orders, wh.calendar).select(F.col("id").alias("order_id"), "order_month")
+        tagged = deliveries.join(month_of, "order_id") if deliveries is not None else None
+        followers = store.stored_core("deliveries").drop("order_month").join(moved, "order_id")
+        if tagged is not None:
+            followers = followers.join(tagged.select("object_id"), "object_id", "left_anti")
+            followers = followers.unionByName(tagged.select(*followers.columns))
+        deliveries = store.stage("deliveries-tagged", followers)
+        writes.append(("orders", *store.partition_upsert("orders", orders, "object_id")))
+        writes.append(("deliveries", *store.partition_upsert("deliveries", deliveries, "object_id")))
+    if "couriers" in ch:
+        store.write_new("core/couriers", ch["couriers"])
+    if "calendar" in ch:
+        store.append_core("calendar", ch["calendar"])
+    for key, content, touched in writes:
+        store.overwrite_partitions(key, content, touched)
     return store.core()
 
 
@@ -105,7 +155,9 @@ def _load(store: TableStore, pages: DataFrame, day_by_day: bool, run: str):
     months = sorted((r.year, r.month) for r in core_loads.touched_order_months(base, result).collect())
     renamed = not merge.changed_keys(base.couriers, result.warehouse.couriers, "object_id", ["name"]).isEmpty()
     _quarantine(store, result, run)
-    return _swap_core(store, result), months, renamed
+    loaded = write_loaded(store, base, result)
+    store.cleanup()
+    return loaded, months, renamed
 
 
 def next_month(year: int, month: int) -> tuple[int, int]:
@@ -131,7 +183,7 @@ def run_days(store: TableStore, pages: DataFrame, days=None, policy: PayoutPolic
     store.land_pages(pages)
     wh, months, renamed = _load(store, store.raw_pages(days=days), day_by_day=True, run=run)
     settlement_months = [next_month(y, m) for y, m in months]
-    fresh = settlement.courier_ledger(wh, policy, order_months=months)
+    fresh = settlement.courier_ledger(store.core_for_order_months(months), policy, order_months=months)
     ledger = store.replace_ledger_months(fresh, settlement_months)
     if renamed:
         ledger = refresh_ledger_names(store, wh.couriers)
@@ -191,25 +243,33 @@ def load_courier_dim_of(store: TableStore, pages: DataFrame) -> DataFrame:
 
 def load_calendar_dim_of(store: TableStore, pages: DataFrame) -> DataFrame:
     deliveries, _ = staged_feed_records(store, pages)
-    return store.replace("core/calendar", core_loads.load_calendar(store.core().calendar, deliveries))
+    base = store.core()
+    _, new = core_loads.load_calendar(base.calendar, deliveries)
+    result = LoadResult(base, None, None, None, None, None, {"calendar": store.stage("calendar-new", new)})
+    return write_loaded(store, base, result).calendar
 
 
 def load_order_facts_of(store: TableStore, pages: DataFrame) -> DataFrame:
     deliveries, _ = staged_feed_records(store, pages)
     calendar = load_calendar_dim_of(store, pages)
-    table, rejects, _, _ = core_loads.load_orders(store.core().orders, calendar, deliveries)
+    base = store.core()
+    _, rejects, _, changes = core_loads.load_orders(base.orders, calendar, deliveries)
     store.append("quarantine/orders", rejects.select(F.lit("orders").alias("run"), "*"))
-    return store.replace("core/orders", table)
+    changes = store.stage("orders-changed", changes)
+    orders = base.orders.join(changes.select("object_id"), "object_id", "left_anti").unionByName(changes)
+    result = LoadResult(Warehouse(base.couriers, calendar, orders, base.deliveries), None, None, None, None, None,
+                        {"orders": changes})
+    return write_loaded(store, base, result).orders
 
 
 def load_delivery_facts_of(store: TableStore, pages: DataFrame) -> DataFrame:
-    deliveries, _ = staged_feed_records(store, pages)
-    couriers = load_courier_dim_of(store, pages)
-    load_order_facts_of(store, pages)
-    wh = store.core()
-    table, quarantine, _ = core_loads.load_deliveries(wh.deliveries, wh.orders, couriers, wh.calendar, deliveries)
-    store.append("quarantine/deliveries", quarantine.select(F.lit("deliveries").alias("run"), "*"))
-    return store.replace("core/deliveries", table)
+    deliveries, couriers = staged_feed_records(store, pages)
+    base = store.core()
+    result = core_loads.load_feed(base, deliveries, couriers, day_by_day=False,
+                                  stage=lambda name, df: store.stage(name, df))
+    store.append("quarantine/deliveries",
+                 result.delivery_quarantine.select(F.lit("deliveries").alias("run"), "*"))
+    return write_loaded(store, base, result).deliveries
 
 
 # -- jobs over a folder of stored tables ---------------------------------------------------------------
@@ -228,28 +288,33 @@ def land_raw_pages(spark: SparkSession, root: str) -> DataFrame:
 def load_courier_dim(spark: SparkSession, root: str) -> DataFrame:
     """Merge the window's courier snapshots into the stored courier dimension."""
     store = _fresh_store(spark, root, "couriers")
-    return load_courier_dim_of(store, all_feed_pages(spark, root, ["couriers"])).select("id", "object_id", "name")
+    table = load_courier_dim_of(store, all_feed_pages(spark, root, ["couriers"]))
+    store.cleanup()
+    return table.select("id", "object_id", "name")
 
 
 def load_calendar_dim(spark: SparkSession, root: str) -> DataFrame:
     """Add every new order and delivery timestamp of the window's feed to the calendar."""
     store = _fresh_store(spark, root, "calendar")
-    return load_calendar_dim_of(store, all_feed_pages(spark, root, ["deliveries"])).select(
-        *[f.name for f in schemas.CALENDAR.fields])
+    table = load_calendar_dim_of(store, all_feed_pages(spark, root, ["deliveries"]))
+    store.cleanup()
+    return table.select(*[f.name for f in schemas.CALENDAR.fields])
 
 
 def load_order_facts(spark: SparkSession, root: str) -> DataFrame:
     """Derive the window's orders from the delivery feed and merge them into the order table."""
     store = _fresh_store(spark, root, "orders")
-    return load_order_facts_of(store, all_feed_pages(spark, root, ["deliveries"])).select(
-        *[f.name for f in schemas.ORDERS.fields])
+    table = load_order_facts_of(store, all_feed_pages(spark, root, ["deliveries"]))
+    store.cleanup()
+    return table.select(*[f.name for f in schemas.ORDERS.fields])
 
 
 def load_delivery_facts(spark: SparkSession, root: str) -> DataFrame:
     """Load the window's deliveries with resolved keys; bad records go to quarantine."""
     store = _fresh_store(spark, root, "deliveries")
-    return load_delivery_facts_of(store, all_feed_pages(spark, root, ["deliveries", "couriers"])).select(
-        *[f.name for f in schemas.DELIVERIES.fields])
+    table = load_delivery_facts_of(store, all_feed_pages(spark, root, ["deliveries", "couriers"]))
+    store.cleanup()
+    return table.select(*[f.name for f in schemas.DELIVERIES.fields])
 
 
 def daily_load(spark: SparkSession, root: str, ds: dt.date = dt.date(2023, 7, 14)) -> DataFrame:

@@ -15,6 +15,7 @@ is removed once the overwrite has succeeded. One writer per table is assumed.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import reduce
 
@@ -27,6 +28,12 @@ from courierbook.sources.tables import Warehouse, conform
 
 RAW_PARTITIONS = ["update_ts", "source"]
 LEDGER_PARTITIONS = ["settlement_year", "settlement_month"]
+# Storage layout of the core tables. Couriers are small and unpartitioned; the
+# calendar only grows and is stored by year and month; orders and deliveries
+# are stored by their order's month, so a monthly ledger run reads one month
+# and a daily load rewrites only the months it touches.
+CORE_PARTITIONS = {"couriers": [], "calendar": ["year", "month"], "orders": ["order_month"],
+                   "deliveries": ["order_month"]}
 
 
 class TableStore:
@@ -139,6 +146,77 @@ class TableStore:
     def core(self) -> Warehouse:
         return Warehouse(**{k: self.core_table(k) for k in schemas.CORE_SCHEMAS})
 
+    # -- partitioned core tables ---------------------------------------------------------
+    def stored_core(self, key: str) -> DataFrame:
+        """A core table as stored, with its storage partition columns."""
+        return self.read(f"core/{key}")
+
+    def is_stored(self, key: str) -> bool:
+        return self.exists(f"core/{key}")
+
+    def write_core(self, key: str, rows: DataFrame) -> None:
+        """Write a whole core table (rows carry the partition columns), staged."""
+        self.replace(f"core/{key}", rows, CORE_PARTITIONS[key] or None)
+
+    def append_core(self, key: str, rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy(*CORE_PARTITIONS[key]).parquet(self.path(f"core/{key}"))
+
+    def partition_upsert(self, key: str, changes: DataFrame, natural: str) -> DataFrame:
+        """New content of the partitions an upsert touches, and whether any partition empties.
+
+        ``changes`` are the new versions of rows (with partition columns). The
+        partitions touched are those of the changes and those the changed keys
+        were stored in before; only the key and partition columns of the table
+        are scanned to find the latter. Returns ``(content, touched)``.
+        """
+        parts = CORE_PARTITIONS[key]
+        stored = self.stored_core(key)
+        before = stored.select(natural, *parts).join(changes.select(natural), natural, "left_semi")
+        touched = [tuple(r) for r in changes.select(*parts).unionByName(before.select(*parts)).distinct().collect()]
+        in_touched = self._partition_filter(parts, touched)
+        kept = stored.where(in_touched).join(changes.select(natural), natural, "left_anti")
+        content = kept.unionByName(changes.select(*stored.columns))
+        return content, touched
+
+    @staticmethod
+    def _partition_filter(parts, values):
+        cond = F.lit(False)
+        for value in values:
+            term = F.lit(True)
+            for col, v in zip(parts, value):
+                term = term & (F.col(col) == F.lit(v))
+            cond = cond | term
+        return cond
+
+    def overwrite_partitions(self, key: str, content: DataFrame, touched) -> None:
+        """Make the touched partitions hold exactly ``content`` (staged).
+
+        A touched partition left without rows cannot be emptied by a dynamic
+        overwrite; then the table is rewritten whole.
+        """
+        parts = CORE_PARTITIONS[key]
+        staged = self.stage(f"core-{key}-partitions", content, parts)
+        staged_path = self._staged[-1]
+        present = {tuple(r) for r in staged.select(*parts).distinct().collect()}
+        if set(touched) - present:
+            others = self.stored_core(key).where(~self._partition_filter(parts, touched))
+            self.replace(f"core/{key}", others.unionByName(staged.select(*others.columns)), parts)
+        else:
+            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*parts).parquet(self.path(f"core/{key}")))
+        self._remove_staged(staged_path)
+
+    def core_for_order_months(self, months) -> Warehouse:
+        """Core tables restricted to orders of the given (year, month) pairs, by partition pruning."""
+        if not (self.is_stored("orders") and self.is_stored("deliveries")):
+            return self.core()
+        first_days = [(dt.date(y, m, 1),) for y, m in months]
+        orders = self.stored_core("orders").where(self._partition_filter(["order_month"], first_days))
+        deliveries = self.stored_core("deliveries").where(self._partition_filter(["order_month"], first_days))
+        wh = self.core()
+        return Warehouse(wh.couriers, wh.calendar, conform(orders, schemas.ORDERS),
+                         conform(deliveries, schemas.DELIVERIES))
+
     def ledger(self) -> DataFrame:
         df = self.spark.read.schema(schemas.LEDGER).parquet(self.path("mart/ledger"))
         return df.select(*schemas.LEDGER_COLUMNS)

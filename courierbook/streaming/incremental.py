@@ -77,9 +77,7 @@ class IncrementalLoader:
 
     def replay(self) -> None:
         """Reset the core tables to the start and load every received day in one run."""
-        start = self._start()
-        for key in schemas.CORE_SCHEMAS:
-            self.store.replace(f"core/{key}", getattr(start, key))
+        jobs.reset_core(self.store, self._start())
         jobs.run_backfill(self.store, self._inbox(), self.policy)
 
     def ledger(self) -> DataFrame:
