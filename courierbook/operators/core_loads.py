@@ -147,13 +147,14 @@ def _resolves(alias: str) -> Column:
         F.col(f"{alias}_from").isNull() | (F.col(f"{alias}_from") <= F.col("update_ts")))
 
 
-def load_deliveries(current: DataFrame, orders: DataFrame, couriers: DataFrame, calendar: DataFrame,
-                    records: DataFrame, order_known_from: DataFrame | None = None,
-                    courier_known_from: DataFrame | None = None):
-    """New delivery table and the quarantined records with their reasons.
-
-    With ``*_known_from`` frames (object_id, known_from) an order or courier
-    first loaded in this run only resolves records of that day or later.
+def resolve_delivery_keys(records: DataFrame, orders: DataFrame, couriers: DataFrame, calendar: DataFrame,
+                          order_known_from: DataFrame | None = None,
+                          courier_known_from: DataFrame | None = None) -> DataFrame:
+    """Object records with their order, courier and delivery-time keys looked up.
+
+    Three left joins on natural keys: a miss leaves the key NULL and adds a
+    reason, so nothing is dropped. ``reasons`` lists every rule the record
+    breaks; an empty list means it loads.
     """
     recs = records.where("is_object")
     recs = recs.join(_lookup(orders, "object_id", "order_id", order_known_from), "order_id", "left")
@@ -171,7 +172,18 @@ def load_deliveries(current: DataFrame, orders: DataFrame, couriers: DataFrame,
         F.when(F.col("present_courier_id") & ~_resolves("courier_id"), F.lit("unknown_courier")),
         F.when(F.col("delivery_ts").isNotNull() & F.col("delivery_ts_key").isNull(), F.lit("unknown_time")),
     )
-    recs = recs.withColumn("reasons", reasons)
+    return recs.withColumn("reasons", reasons)
+
+
+def load_deliveries(current: DataFrame, orders: DataFrame, couriers: DataFrame, calendar: DataFrame,
+                    records: DataFrame, order_known_from: DataFrame | None = None,
+                    courier_known_from: DataFrame | None = None):
+    """The delivery table after the load, the quarantined records, and the changed rows.
+
+    With ``*_known_from`` frames (object_id, known_from) an order or courier
+    first loaded in this run only resolves records of that day or later.
+    """
+    recs = resolve_delivery_keys(records, orders, couriers, calendar, order_known_from, courier_known_from)
     ok = recs.where(F.size("reasons") == 0)
     latest = latest_by(ok, ["delivery_id"], ORDER,
                        ["order_id_key", "address", "courier_id_key", "rate", "delivery_ts_key", "tip_sum"])

@@ -188,7 +188,8 @@ def courier_name_history(spark: SparkSession, root: str) -> DataFrame:
     its partitions are bounded by the number of load days.
     """
     records = live_snapshot_records(spark, root, "couriers")
-    clean = F.regexp_replace(F.trim(F.col("name")), r"\s+", " ")
+    # (?U) makes \s match every Unicode space (no-break spaces included), for trimming and collapsing.
+    clean = F.regexp_replace(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
     records = records.where(F.col("object_id").isNotNull() & F.col("name").isNotNull()).withColumn(
         "clean_name", clean)
     daily = latest_by(records, ["object_id", "update_ts"], ["page_offset", "position", "source"],

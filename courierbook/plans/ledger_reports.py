@@ -205,3 +205,18 @@ def repeat_delivered_orders(spark: SparkSession, root: str) -> DataFrame:
     return per_order.join(orders, "order_id").select(
         F.col("order_object_id").alias("order_id"), "deliveries", "couriers", "order_sum",
         (F.col("order_sum") * F.col("deliveries")).cast("decimal(38,2)").alias("counted_sum"))
+
+
+def courier_tier_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per courier and settlement month, the coded tier and the tier of its previous settled month.
+
+    Shows couriers moving between commission tiers. ``changed`` is true when the
+    courier had an earlier ledger month in a different tier ('unrated' counts as
+    a tier). The window is partitioned by courier over one row per month.
+    """
+    rows = settlement.settle(read_stored_warehouse(spark, root), CODED_POLICY)
+    tier = F.coalesce(F.col("tier"), F.lit("unrated"))
+    w = Window.partitionBy("courier_id").orderBy(*MONTH)
+    previous = F.lag(tier).over(w)
+    return rows.select(*KEY, tier.alias("tier"), previous.alias("previous_tier")).withColumn(
+        "changed", F.coalesce(F.col("previous_tier") != F.col("tier"), F.lit(False)))

@@ -209,3 +209,12 @@ def _integrity_parts():
 
 
 CORE_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(_integrity_parts())
+
+COURIER_TIER_CHANGES_SQL = _CODED_GROUPS + """
+SELECT courier_id, settlement_year, settlement_month, coalesce(tier, 'unrated') AS tier,
+       lag(coalesce(tier, 'unrated')) OVER (PARTITION BY courier_id ORDER BY settlement_year, settlement_month)
+           AS previous_tier,
+       coalesce(lag(coalesce(tier, 'unrated')) OVER (PARTITION BY courier_id ORDER BY settlement_year, settlement_month)
+                <> coalesce(tier, 'unrated'), FALSE) AS changed
+FROM ledger
+"""
