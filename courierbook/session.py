@@ -24,9 +24,28 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024 ** 2) -> dict:
+    """Shuffle and scan split settings for a job reading about ``input_bytes``.
+
+    Shuffles start with one partition per ``target_partition_bytes`` of input
+    (at least 200) so the largest stage fits executor memory without spilling;
+    adaptive execution then coalesces small partitions and splits skewed ones.
+    """
+    partitions = max(200, int(input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(app_name: str = "courierbook", master: str | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the engine expects."""
+    """Create (or reuse) a session with the settings the engine expects.
+
+    Pass :func:`sizing_conf` of the expected input size in ``extra_conf`` on a
+    cluster; tests and single machines set a small partition count instead.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

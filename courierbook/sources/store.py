@@ -86,7 +86,12 @@ class TableStore:
         return conform(df, schema) if schema is not None else df
 
     def write_new(self, name: str, df: DataFrame, partition_by=None) -> None:
-        writer = df.write.mode("overwrite")
+        """Write ``df`` as the whole table, dropping every old partition.
+
+        Static overwrite is forced: with the session's dynamic mode a
+        partition the new rows lack would otherwise survive.
+        """
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -97,7 +102,7 @@ class TableStore:
         staged_path = self._staged[-1]
         self.write_new(name, staged, partition_by)
         self._remove_staged(staged_path)
-        return self.read(name)
+        return self.spark.read.schema(staged.schema).parquet(self.path(name))
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by) -> DataFrame:
         """Overwrite only the partitions ``df`` has rows for (dynamic overwrite), staged."""
@@ -106,7 +111,7 @@ class TableStore:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
         self._remove_staged(staged_path)
-        return self.read(name)
+        return self.spark.read.schema(staged.schema).parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
@@ -155,8 +160,15 @@ class TableStore:
         return self.exists(f"core/{key}")
 
     def write_core(self, key: str, rows: DataFrame) -> None:
-        """Write a whole core table (rows carry the partition columns), staged."""
-        self.replace(f"core/{key}", rows, CORE_PARTITIONS[key] or None)
+        """Write a whole core table (rows carry the partition columns).
+
+        Replacing an existing table goes through a staging copy; the first
+        write of a table cannot read its own target and is written directly.
+        """
+        if self.is_stored(key):
+            self.replace(f"core/{key}", rows, CORE_PARTITIONS[key] or None)
+        else:
+            self.write_new(f"core/{key}", rows, CORE_PARTITIONS[key] or None)
 
     def append_core(self, key: str, rows: DataFrame) -> None:
         rows.write.mode("append").partitionBy(*CORE_PARTITIONS[key]).parquet(self.path(f"core/{key}"))

@@ -235,3 +235,43 @@ def test_core_integrity_report_finds_planted_defects(spark, sf01, tmp_path):
     assert ("delivery_facts", "range:tip_sum", 10**9 + 1) in rows
     assert not any(r[1] == "range:rate" and r[2] == 10**9 + 1 for r in rows), "NULL rate passes"
     assert len(rows) == 7
+
+
+def test_order_moving_month_moves_its_deliveries_and_empties_the_old_month(spark):
+    """A re-sent order with a new order time moves to June; its delivery follows it."""
+    from decimal import Decimal
+
+    from courierbook import schemas
+    from courierbook.sources.tables import Warehouse
+
+    may, may_d = dt.datetime(2023, 5, 10, 12, 0), dt.datetime(2023, 5, 10, 13, 0)
+    start = Warehouse(
+        spark.createDataFrame([(1, "c1", "Courier One")], schemas.COURIERS),
+        spark.createDataFrame([(1, 2023, 5, 10, may.date(), may), (2, 2023, 5, 10, may_d.date(), may_d)],
+                              schemas.CALENDAR),
+        spark.createDataFrame([(1, "o1", 1, Decimal(1000))], schemas.ORDERS),
+        spark.createDataFrame([(1, "d1", 1, "addr", 1, 5, 2, Decimal(10))], schemas.DELIVERIES))
+    store = J.open_store(spark, J.scratch_path(spark, "move-test"), start)
+    J.run_backfill(store, _made_up_pages(spark, [], dt.date(2023, 6, 30)))
+    assert {(r.settlement_year, r.settlement_month) for r in store.ledger().collect()} == {(2023, 6)}
+    # Made-up feed record: the same order and delivery, now ordered and delivered in June.
+    record = ('[{"order_id": "o1", "order_ts": "2023-06-10 12:00:00.000000", "delivery_id": "d1", '
+              '"courier_id": "c1", "address": "addr", "delivery_ts": "2023-06-10 13:00:00.000000", '
+              '"rate": 4, "sum": 1000, "tip_sum": 10}]')
+    day = dt.date(2023, 7, 1)
+    rows = J.run_days(store, _made_up_pages(spark, [record], day), [day]).collect()
+    assert {(r.settlement_year, r.settlement_month) for r in rows} == {(2023, 7)}
+    assert {(r.settlement_year, r.settlement_month) for r in store.ledger().collect()} == {(2023, 7)}
+    stored = store.stored_core("deliveries").collect()
+    assert [(r.object_id, r.order_month) for r in stored] == [("d1", dt.date(2023, 6, 1))]
+    assert [r.order_month for r in store.stored_core("orders").collect()] == [dt.date(2023, 6, 1)]
+
+
+def _made_up_pages(spark, delivery_bodies, day):
+    """Fetched pages for one day: the given delivery page bodies (or []) and a one-courier snapshot."""
+    fetched = dt.datetime.combine(day, dt.time(1))
+    bodies = delivery_bodies or ["[]"]
+    rows = [(i + 1, 1, "zone-00", day, 50 * i, fetched, body, "deliveries") for i, body in enumerate(bodies)]
+    rows.append((100, 2, "zone-00", day, 0, fetched, '[{"_id": "c1", "name": "Courier One"}]', "couriers"))
+    return spark.createDataFrame(rows, "id bigint, batch_id bigint, source string, update_ts date, "
+                                       "page_offset bigint, fetched_at timestamp_ntz, object_value string, feed string")
