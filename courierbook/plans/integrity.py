@@ -10,7 +10,6 @@ aside with their reasons.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,11 +97,3 @@ def duplicate_insert_report(results: dict[str, AppendOutcome], spark: SparkSessi
     """One row per table: rows before, whether the insert was rejected, rows after."""
     rows = [(name, r.rows_before, r.rejected, r.rows_after) for name, r in results.items()]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rejected boolean, rows_after bigint")
-
-
-def core_table_rules(name: str) -> quality.TableRules:
-    return quality.core_rules()[name]
-
-
-def all_violations(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

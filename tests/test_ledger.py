@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from courierbook import schemas
 from courierbook.operators import settlement
@@ -98,3 +97,21 @@ def test_month_filter_reaches_the_scan(spark, sf01):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(date,2023-05-01)" in plan
     assert {(r.settlement_year, r.settlement_month) for r in df.collect()} == {(2023, 6)}
+
+
+def test_ledger_restatement_marks_added_removed_and_changed_rows(spark):
+    from courierbook.plans.warehouse_jobs import ledger_restatement_of
+
+    def ledger(rows):
+        full = [(c, f"courier {c}", y, m, 1, Decimal(100), rate, Decimal(25), pay, Decimal(0), reward)
+                for c, y, m, rate, pay, reward in rows]
+        return spark.createDataFrame(full, schemas.LEDGER)
+
+    d = Decimal
+    before = ledger([(1, 2023, 6, d("5.00"), d(10), d(10)), (2, 2023, 6, None, None, None),
+                     (3, 2023, 6, d("4.00"), d(7), d(7)), (4, 2023, 6, d("3.00"), d(6), d(6))])
+    after = ledger([(1, 2023, 6, d("5.00"), d(10), d(10)), (2, 2023, 6, None, None, None),
+                    (3, 2023, 6, d("4.50"), d(8), d(8)), (5, 2023, 7, d("5.00"), d(9), d(9))])
+    got = {(r.courier_id, r.change, r.old_reward, r.new_reward)
+           for r in ledger_restatement_of(before, after).collect()}
+    assert got == {(3, "changed", d(7), d(8)), (4, "removed", d(6), None), (5, "added", None, d(9))}

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
