@@ -146,6 +146,11 @@ def rating_revisions(spark: SparkSession, root: str) -> DataFrame:
     facts = read_table(spark, root, "delivery_facts").select(
         F.col("object_id").alias("delivery_id"), F.col("rate").cast("int").alias("rate"))
     seq = _stored_then_fed(facts, valid_delivery_records(spark, root), "rate")
+    # Only sequences holding two different values (NULL counted as one) can change;
+    # finding them is a partial aggregate, so only those rows are ordered below.
+    varied = seq.groupBy("delivery_id").agg(
+        F.count_distinct(F.coalesce(F.col("rate"), F.lit(-1))).alias("_values")).where("_values > 1")
+    seq = seq.join(varied.select("delivery_id"), "delivery_id", "left_semi")
     order = ["_src", *ORDER]
     paired = with_previous(seq, ["delivery_id"], order, ["rate"])
     changed = F.col("has_prev") & ~F.col("rate").eqNullSafe(F.col("prev_rate"))
