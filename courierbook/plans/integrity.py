@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from courierbook import schemas
 from courierbook.operators import quality
-from courierbook.sources.store import TableStore
+from courierbook.sources.store import CORE_PARTITIONS, TableStore, laid_out
 from courierbook.sources.tables import read_stored_warehouse
 
 STORED_NAMES = schemas.STORED_TABLE_NAMES
@@ -69,6 +69,11 @@ def checked_append(store: TableStore, name: str, batch: DataFrame, rules: qualit
     bad = flagged.where(F.size("violations") > 0)
     good = flagged.where(F.size("violations") == 0).select(*batch.columns)
     any_bad = not bad.isEmpty()
+    key_name = name.split("/", 1)[1] if name.startswith("core/") else None
+    if key_name in CORE_PARTITIONS:
+        # Core tables keep their storage layout: place the rows in their partitions.
+        good = laid_out(key_name, good, store.core())
+        partition_by = CORE_PARTITIONS[key_name] or None
     if mode == "fail":
         if not any_bad:
             _append(store, name, good, partition_by)

@@ -27,7 +27,7 @@ from courierbook.operators.core_loads import LoadResult
 from courierbook.policy import CODED_POLICY, PayoutPolicy
 from courierbook.session import scratch_path
 from courierbook.sources.pages import all_feed_pages, live_feed_pages
-from courierbook.sources.store import LEDGER_PARTITIONS, TableStore
+from courierbook.sources.store import LEDGER_PARTITIONS, TableStore, laid_out, with_order_month
 from courierbook.sources.tables import Warehouse, read_stored_warehouse
 
 CORE = list(schemas.CORE_SCHEMAS)
@@ -75,19 +75,10 @@ def _quarantine(store: TableStore, result: LoadResult, run: str) -> None:
     store.append("quarantine/deliveries", result.delivery_quarantine.select(tag, "*"))
 
 
-def with_order_month(orders: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Orders with their storage partition: the first day of the order's month."""
-    cal = calendar.select(F.col("id").alias("calendar_id"), F.trunc("date", "month").alias("order_month"))
-    return orders.join(cal, "calendar_id")
-
-
 def reset_core(store: TableStore, start: Warehouse) -> None:
     """Replace the store's core tables with ``start``, laid out by partition."""
-    store.write_new("core/couriers", start.couriers)
-    store.write_core("calendar", start.calendar)
-    store.write_core("orders", with_order_month(start.orders, start.calendar))
-    months = with_order_month(start.orders, start.calendar).select(F.col("id").alias("order_id"), "order_month")
-    store.write_core("deliveries", start.deliveries.join(months, "order_id"))
+    for key in CORE:
+        store.write_core(key, laid_out(key, getattr(start, key), start))
 
 
 def write_loaded(store: TableStore, base: Warehouse, result: LoadResult) -> Warehouse:
@@ -101,13 +92,9 @@ def write_loaded(store: TableStore, base: Warehouse, result: LoadResult) -> Ware
     """
     wh, ch = result.warehouse, result.changes
     # A store that still reads its starting tables stores them once, laid out by partition.
-    if not store.is_stored("calendar"):
-        store.write_core("calendar", base.calendar)
-    if not store.is_stored("orders"):
-        store.write_core("orders", with_order_month(base.orders, base.calendar))
-    if not store.is_stored("deliveries"):
-        months = with_order_month(base.orders, base.calendar).select(F.col("id").alias("order_id"), "order_month")
-        store.write_core("deliveries", base.deliveries.join(months, "order_id"))
+    for key in ("calendar", "orders", "deliveries"):
+        if not store.is_stored(key):
+            store.write_core(key, laid_out(key, getattr(base, key), base))
     writes = []
     if "orders" in ch:
         orders = store.stage("orders-tagged", with_order_month(ch["orders"], wh.calendar))

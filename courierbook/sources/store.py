@@ -36,6 +36,26 @@ CORE_PARTITIONS = {"couriers": [], "calendar": ["year", "month"], "orders": ["or
                    "deliveries": ["order_month"]}
 
 
+def with_order_month(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Orders with their storage partition: the first day of the order's month."""
+    cal = calendar.select(F.col("id").alias("calendar_id"), F.trunc("date", "month").alias("order_month"))
+    return orders.join(cal, "calendar_id")
+
+
+def laid_out(key: str, rows: DataFrame, wh: Warehouse) -> DataFrame:
+    """Rows of core table ``key`` with the storage partition columns it is kept under.
+
+    ``wh`` supplies the orders and calendar that place an order or a delivery
+    in its order month.
+    """
+    if key == "orders":
+        return with_order_month(rows, wh.calendar)
+    if key == "deliveries":
+        months = with_order_month(wh.orders, wh.calendar).select(F.col("id").alias("order_id"), "order_month")
+        return rows.join(months, "order_id")
+    return rows
+
+
 class TableStore:
     """Tables below ``root``; core tables not yet written are read from ``seed``.
 
@@ -143,10 +163,11 @@ class TableStore:
         return self.read(name, schema)
 
     def materialise(self, name: str) -> None:
-        """Copy a seed-backed core table below the root before it is appended to."""
+        """Copy a seed-backed core table below the root, laid out by partition, before it is appended to."""
         key = name.split("/", 1)[1] if name.startswith("core/") else None
         if key in schemas.CORE_SCHEMAS and self.seed is not None and not self.exists(name):
-            self.write_new(name, conform(getattr(self.seed, key), schemas.CORE_SCHEMAS[key]))
+            rows = conform(getattr(self.seed, key), schemas.CORE_SCHEMAS[key])
+            self.write_core(key, laid_out(key, rows, self.seed))
 
     def core(self) -> Warehouse:
         return Warehouse(**{k: self.core_table(k) for k in schemas.CORE_SCHEMAS})
