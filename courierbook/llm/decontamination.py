@@ -167,23 +167,26 @@ def _match_block(documents: DataFrame, block: list, window: int) -> DataFrame:
     return map_rows(documents, prepare, FOUND, keep=documents.columns)
 
 
-FOUND = "n_words bigint, hit_runs array<struct<first:bigint,end:bigint>>, hit_items array<string>"
+FOUND = "text_words bigint, hit_runs array<struct<first:bigint,end:bigint>>, hit_items array<string>"
 
 
 def find_contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW,
                        block_chars: int = 5_000_000) -> DataFrame:
-    """Add each document's number of words, runs of hit words and ids of the items found.
+    """Add ``text_words`` (their number), ``hit_runs`` (runs of hit words) and ``hit_items`` (ids of the items found).
+
+    Columns that have these names already are replaced.
 
     With one block of items nothing is shuffled. With more, the rows found for
     one document are brought together by a hash of all its columns.
     """
+    documents = documents.drop("text_words", "hit_runs", "hit_items")
     found = [_match_block(documents, block, window) for block in item_blocks(items, block_chars)]
     if len(found) == 1:
         return found[0]
     columns = documents.columns
     together = (reduce(DataFrame.unionAll, found)
                 .groupBy(F.xxhash64(*columns).alias("row_key"), F.sha2(F.to_json(F.struct(*columns)), 256).alias("row_sha"))
-                .agg(*[F.first(c).alias(c) for c in columns], F.first("n_words").alias("n_words"),
+                .agg(*[F.first(c).alias(c) for c in columns], F.first("text_words").alias("text_words"),
                      F.flatten(F.collect_list("hit_runs")).alias("hit_runs"),
                      F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_items")))).alias("hit_items"),
                      (F.count("*") / len(found)).cast("int").alias("copies")))
@@ -196,7 +199,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = WIN
 
     merged = map_rows(together, prepare, "hit_runs array<struct<first:bigint,end:bigint>>", keep=together.columns)
     return (merged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*columns, "n_words", "hit_runs", "hit_items"))
+            .select(*columns, "text_words", "hit_runs", "hit_items"))
 
 
 def merge_runs(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -221,7 +224,7 @@ def remove_contamination(documents: DataFrame, items: DataFrame, window: int = W
     def prepare():
         def clean(rows):
             texts = []
-            for text, count, spans in zip(rows["text"], rows["n_words"], rows["hit_runs"]):
+            for text, count, spans in zip(rows["text"], rows["text_words"], rows["hit_runs"]):
                 runs = [(r["first"], r["end"]) for r in spans]
                 if text is not None and sum(b - a for a, b in runs) > largest_share * count:
                     text = _without(text, [r for r in runs if r[1] - r[0] > most_words])
@@ -249,7 +252,7 @@ def _without(text: str, runs: list[tuple[int, int]]) -> str:
 
 def is_contaminated():
     """True if at least a twentieth of the words are hit."""
-    return (n_hit_words() > 0) & (20 * n_hit_words() >= F.col("n_words"))
+    return (n_hit_words() > 0) & (20 * n_hit_words() >= F.col("text_words"))
 
 
 def n_hit_words():
@@ -260,6 +263,6 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document comes from the benchmark's items, and from which."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return find_contamination(documents, read_table(spark, sf_dir, "benchmark")).select(
-        "doc_id", "n_words", n_hit_words().alias("n_hit"), F.size("hit_items").cast("bigint").alias("n_items"),
+        "doc_id", F.col("text_words").alias("n_words"), n_hit_words().alias("n_hit"), F.size("hit_items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("hit_items", ",").cast("binary"), 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"))

@@ -67,8 +67,8 @@ def certain_spans(text: Column) -> Column:
 
 
 def with_candidates(documents: DataFrame) -> DataFrame:
-    """Add ``certain`` and ``candidates``; the latter carry a vote of each labeller (1, 0 or -1 for none) and features."""
-    text, certain = whole_text(), F.col("certain")
+    """Add ``certain_spans`` and ``candidates_spans``; the latter carry a vote of each labeller (1, 0 or -1 for none) and features."""
+    text, certain = whole_text(), F.col("certain_spans")
 
     def judged(span: Column) -> Column:
         start = F.greatest(span["start"] - CONTEXT, F.lit(0))
@@ -88,9 +88,9 @@ def with_candidates(documents: DataFrame) -> DataFrame:
     def apart(span: Column) -> Column:
         return ~F.exists(certain, lambda c: (c["start"] < span["end"]) & (span["start"] < c["end"]))
 
-    return (documents.withColumn("certain", certain_spans(text))
-            .withColumn("candidates", find_spans(text, 4, "local_phone", LOCAL_PHONE))
-            .withColumn("candidates", F.transform(F.filter("candidates", apart), judged)))
+    return (documents.withColumn("certain_spans", certain_spans(text))
+            .withColumn("candidates_spans", find_spans(text, 4, "local_phone", LOCAL_PHONE))
+            .withColumn("candidates_spans", F.transform(F.filter("candidates_spans", apart), judged)))
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,7 @@ def estimate_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
 
 def learn_spans(documents: DataFrame) -> SpanClassifier:
     """Estimate the labellers over all texts and train the classifier. Without candidates it accepts none."""
-    rows = (with_candidates(documents.select("text")).select(F.explode("candidates").alias("c"))
+    rows = (with_candidates(documents.select("text")).select(F.explode("candidates_spans").alias("c"))
             .groupBy(*[F.col(f"c.{name}").alias(name) for name in LABELLERS], F.col("c.features").alias("features"))
             .count().collect())
     if not rows:
@@ -138,18 +138,18 @@ def learn_spans(documents: DataFrame) -> SpanClassifier:
 
 
 def find_personal_data(documents: DataFrame, classifier: SpanClassifier) -> DataFrame:
-    """Add ``certain`` spans and the ``accepted`` candidates to the documents."""
+    """Add ``certain_spans`` spans and the ``accepted_spans`` candidates to the documents."""
     return (with_candidates(documents)
-            .withColumn("accepted", F.transform(
-                F.filter("candidates", classifier.accepts),
+            .withColumn("accepted_spans", F.transform(
+                F.filter("candidates_spans", classifier.accepts),
                 lambda s: F.struct(*[s[f].alias(f) for f in ("rank", "kind", "start", "end", "value")])))
-            .drop("candidates"))
+            .drop("candidates_spans"))
 
 
 def mask_personal_data(documents: DataFrame, classifier: SpanClassifier) -> DataFrame:
     """Replace every span in the texts by its kind, as in ``[EMAIL]``. Overlapping spans become one mark."""
     found = find_personal_data(documents, classifier)
-    spans = F.array_sort(F.transform(F.concat("certain", "accepted"), lambda s: F.struct(
+    spans = F.array_sort(F.transform(F.concat("certain_spans", "accepted_spans"), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     text, begin = F.col("text"), F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -169,8 +169,8 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts, a digest of the certain finds, and all places."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     found = find_personal_data(documents, learn_spans(documents))
-    certain = F.col("certain")
+    certain = F.col("certain_spans")
     return found.select(
         "doc_id", *[count_kind(certain, kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
         digest(listed(certain, "rank", "start")).alias("base_sha256"),
-        listed(F.concat("certain", "accepted"), "rank", "start").alias("spans"))
+        listed(F.concat("certain_spans", "accepted_spans"), "rank", "start").alias("spans"))

@@ -165,7 +165,8 @@ def _window_digests(rows: dict) -> list:
 def find_repeats(documents: DataFrame, most_surroundings: int = 50_000) -> DataFrame:
     """(doc_key, text_key, stretches) with the byte ranges that repeated passages cover in each text."""
     listed = list_anchors(documents)
-    again = listed.groupBy("gram").count().where("count > 1").select("gram")
+    # Staged, so that the join reads both sides from plain shuffles and can split a frequent hash.
+    again = stage(listed.groupBy("gram").count().where("count > 1").select("gram"), "repeated_hashes")
     listed = stage(listed.join(again, "gram", "left_semi"), "anchors")
     around = listed.groupBy("gram", "surroundings").agg(
         F.count("*").alias("copies"), F.min(F.struct(*ROW, "at")).alias("sample"))
