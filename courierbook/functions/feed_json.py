@@ -3,8 +3,8 @@
 A page body is text that should hold a JSON array of flat objects. Pages are
 parsed twice, both times by built-in JVM expressions:
 
-* as a VARIANT (``try_parse_json``), which tells malformed text from valid JSON
-  of the wrong kind and gives each array element's JSON type;
+* as a VARIANT (``try_parse_json``), which gives each array element's JSON type
+  and its numbers exactly;
 * with ``from_json(..., 'array<string>')``, which yields every element as text
   and keeps numbers exactly as sent (``4.5``, ``0.0``, ``"5"``), so the casting
   rules below can tell an integer rating from a fractional one.
@@ -58,11 +58,34 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(AMOUNT_TEXT), text.try_cast(AMOUNT))
 
 
+# Strict JSON: without these the parser also takes single quotes and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+               "columnNameOfCorruptRecord": "_malformed"}
+
+
+def parse_number_field(elem: Column, field: str) -> Column:
+    """A JSON number of at most two decimals as DECIMAL(18,2), however large.
+
+    The text of an element writes large fractions with an exponent; its VARIANT
+    holds them exactly.
+    """
+    is_number = F.schema_of_variant(F.try_variant_get(elem, f"$.{field}", "variant")).rlike("^(DECIMAL|BIGINT|DOUBLE)")
+    exact = F.when(is_number, F.try_variant_get(elem, f"$.{field}", "decimal(38,18)"))
+    amount = exact.try_cast(AMOUNT)
+    return F.when(amount == exact, amount)
+
+
 def page_kind(object_value: Column) -> Column:
-    """'array', 'not_array' (valid JSON of another kind) or 'malformed'."""
-    v = F.try_parse_json(object_value)
-    return (F.when(v.isNull(), F.lit("malformed"))
-            .when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), F.lit("array"))
+    """'array', 'not_array' (valid JSON of another kind) or 'malformed'.
+
+    The text is parsed as the only field of an object, so text after the first
+    value makes it malformed. A key that an object repeats does not.
+    """
+    wrapped = F.concat(F.lit('{"v":'), object_value, F.lit("}"))
+    parsed = F.from_json(wrapped, "v string, _malformed string", STRICT_JSON)
+    valid = parsed["_malformed"].isNull() & (F.size(F.json_object_keys(wrapped)) == 1)
+    return (F.when(~F.coalesce(object_value.isNotNull() & valid, F.lit(False)), F.lit("malformed"))
+            .when(object_value.rlike(r"^\s*\["), F.lit("array"))
             .otherwise(F.lit("not_array")))
 
 
@@ -78,19 +101,22 @@ def explode_elements(pages: DataFrame, keep=("source", "update_ts", "page_offset
     decoded string for string elements) and ``is_object``. Pages that are not
     arrays yield nothing; report them with :func:`page_kind`.
     """
-    v = F.try_parse_json(F.col("object_value"))
-    as_variants = F.try_variant_get(v, "$", "array<variant>")
-    as_texts = F.coalesce(
-        F.from_json(F.col("object_value"), T.ArrayType(T.StringType())),
-        F.transform(as_variants, lambda e: F.to_json(e)))
-    zipped = F.arrays_zip(as_variants.alias("elem"), as_texts.alias("text"))
-    exploded = pages.select(*keep, F.posexplode(zipped).alias("position", "z"))
+    texts = F.from_json(F.col("object_value"), T.ArrayType(T.StringType()))
+    # A page in which an object repeats a key is no VARIANT as a whole, but its other elements are.
+    variants = F.coalesce(F.try_variant_get(F.try_parse_json(F.col("object_value")), "$", "array<variant>"),
+                          F.transform(texts, F.try_parse_json))
+    texts = F.coalesce(texts, F.transform(variants, lambda e: F.to_json(e)))
+    zipped = F.arrays_zip(variants.alias("elem"), texts.alias("text"))
+    arrays = pages.where(page_kind(F.col("object_value")) == "array")
+    exploded = arrays.select(*keep, F.posexplode(zipped).alias("position", "z"))
+    elem, text = F.col("z.elem"), F.col("z.text")
     return exploded.select(
         *keep,
         F.col("position").cast("int").alias("position"),
-        F.col("z.elem").alias("elem"),
-        F.col("z.text").alias("text"),
-        F.coalesce(F.schema_of_variant(F.col("z.elem")).startswith("OBJECT"), F.lit(False)).alias("is_object"),
+        elem.alias("elem"),
+        text.alias("text"),
+        F.coalesce(F.schema_of_variant(elem).startswith("OBJECT"), elem.isNull() & text.startswith("{"),
+                   F.lit(False)).alias("is_object"),
     )
 
 
@@ -112,8 +138,8 @@ def delivery_records(elements: DataFrame) -> DataFrame:
         "order_ts": parse_timestamp(F.col("_raw.order_ts")),
         "delivery_ts": parse_timestamp(F.col("_raw.delivery_ts")),
         "rate": parse_rate(F.col("_raw.rate")),
-        "sum": parse_amount(F.col("_raw.sum")),
-        "tip_sum": parse_amount(F.col("_raw.tip_sum")),
+        "sum": F.coalesce(parse_amount(F.col("_raw.sum")), parse_number_field(F.col("elem"), "sum")),
+        "tip_sum": F.coalesce(parse_amount(F.col("_raw.tip_sum")), parse_number_field(F.col("elem"), "tip_sum")),
     }
     cols = [F.col(c) for c in elements.columns]
     cols += [expr.alias(name) for name, expr in typed.items()]
@@ -143,5 +169,6 @@ def snapshot_records(elements: DataFrame) -> DataFrame:
         *[F.col(c) for c in elements.columns],
         raw.getField("_id").alias("object_id"),
         raw.getField("name").alias("name"),
-        (F.col("is_object") & F.coalesce(name_type == "STRING", F.lit(False))).alias("name_is_string"),
+        (F.col("is_object") & F.when(F.col("elem").isNull(), raw.getField("name").isNotNull())
+         .otherwise(F.coalesce(name_type == "STRING", F.lit(False)))).alias("name_is_string"),
     )

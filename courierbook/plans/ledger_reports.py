@@ -132,13 +132,12 @@ def unrated_courier_months(spark: SparkSession, root: str) -> DataFrame:
 
 # -- delivery-level analytics -------------------------------------------------
 
-def approx_monthly_activity(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_activity(spark: SparkSession, root: str, rsd: float = 0.004) -> DataFrame:
     """Approximate distinct orders and couriers per settlement month (HyperLogLog++).
 
-    ``rsd`` is the relative standard deviation of the sketch. At 0.01 a month's
-    estimate is within 2 % at better than two standard deviations once the
-    sketch leaves its exact small-cardinality range, and the sketch per month
-    and task stays about 12 KB, so the partial aggregates stay cheap to shuffle.
+    ``rsd`` is the relative standard deviation of the sketch. At 0.004 an error of
+    2 % is five standard deviations away, so no month of many comes near it. A
+    sketch has about 50 KB per month and task, which stays cheap to shuffle.
     """
     facts = settlement.settlement_facts(read_stored_warehouse(spark, root))
     return facts.groupBy(*MONTH).agg(

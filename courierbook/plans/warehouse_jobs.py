@@ -68,11 +68,16 @@ def validate_loaded(result: LoadResult) -> None:
             raise quality.ValidationError(f"{name}: {[tuple(b) for b in bad]}")
 
 
-def _quarantine(store: TableStore, result: LoadResult, run: str) -> None:
-    tag = F.lit(run).alias("run")
-    store.append("quarantine/couriers", result.courier_rejects.select(tag, "*"))
-    store.append("quarantine/orders", result.order_rejects.select(tag, "*"))
-    store.append("quarantine/deliveries", result.delivery_quarantine.select(tag, "*"))
+def _quarantine(store: TableStore, result: LoadResult, pages: DataFrame, run: str) -> None:
+    """Set aside what this run could not load: unreadable pages and rejected records.
+
+    Each run has its own partition, which a rerun replaces, so nothing is kept twice.
+    """
+    unreadable = fj.with_page_kind(live_feed_pages(pages)).where(F.col("kind") != "array").select(
+        "feed", "source", "update_ts", "page_offset", "batch_id", "kind", "object_value")
+    for name, rows in {"pages": unreadable, "couriers": result.courier_rejects, "orders": result.order_rejects,
+                       "deliveries": result.delivery_quarantine}.items():
+        rows.write.mode("overwrite").parquet(store.path(f"quarantine/{name}/run={run}"))
 
 
 def reset_core(store: TableStore, start: Warehouse) -> None:
@@ -141,7 +146,7 @@ def _load(store: TableStore, pages: DataFrame, day_by_day: bool, run: str):
     validate_loaded(result)
     months = sorted((r.year, r.month) for r in core_loads.touched_order_months(base, result).collect())
     renamed = not merge.changed_keys(base.couriers, result.warehouse.couriers, "object_id", ["name"]).isEmpty()
-    _quarantine(store, result, run)
+    _quarantine(store, result, pages, run)
     loaded = write_loaded(store, base, result)
     store.cleanup()
     return loaded, months, renamed

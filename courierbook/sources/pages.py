@@ -28,13 +28,24 @@ def live_batches(pages: DataFrame) -> DataFrame:
     return pages.groupBy(*DAY_KEY).agg(F.max("batch_id").alias("batch_id"))
 
 
-def live_pages(pages: DataFrame) -> DataFrame:
-    """Keep only the pages of the latest fetch of each source and day.
+# Rows of (source, day, batch) that are sent to every task; about 100 bytes each.
+MOST_BROADCAST_ROWS = 200_000
+
+
+def keep_batches(pages: DataFrame, latest: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
+    """The pages of the batches in ``latest``, which has a row per source and day.
 
-    A semi join with the per-day maximum: the aggregate is partial per task, so
-    a hot source or day never concentrates page bodies in one task.
+    Up to ``most_rows`` such rows are broadcast, so that page bodies stay where
+    they were read. With more of them, or on a stream, Spark picks the join.
     """
-    return pages.join(live_batches(pages), on=[*DAY_KEY, "batch_id"], how="left_semi")
+    if not pages.isStreaming and latest.limit(most_rows + 1).count() <= most_rows:
+        latest = F.broadcast(latest)
+    return pages.join(latest, on=latest.columns, how="left_semi")
+
+
+def live_pages(pages: DataFrame) -> DataFrame:
+    """Keep only the pages of the latest fetch of each source and day."""
+    return keep_batches(pages, live_batches(pages))
 
 
 def all_feed_pages(spark: SparkSession, root: str, feeds=schemas.FEEDS) -> DataFrame:
@@ -46,4 +57,4 @@ def all_feed_pages(spark: SparkSession, root: str, feeds=schemas.FEEDS) -> DataF
 def live_feed_pages(pages: DataFrame) -> DataFrame:
     """Live pages of a multi-feed frame (live batch chosen per feed, source and day)."""
     latest = pages.groupBy("feed", *DAY_KEY).agg(F.max("batch_id").alias("batch_id"))
-    return pages.join(latest, on=["feed", *DAY_KEY, "batch_id"], how="left_semi")
+    return keep_batches(pages, latest)
