@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-import random
-
 import pytest
 
 
-def words(seed: int, count: int) -> str:
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 9))) for _ in range(count))
-
-
 @pytest.fixture(scope="session")
 def make_docs(spark):
     """Documents from texts, numbered from 1, with columns whose names the operators use themselves."""

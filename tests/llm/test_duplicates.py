@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from sample_texts import words
 from pyspark.sql import functions as F
 
 from courierbook.llm import repeated_passages, simhash
 from courierbook.llm.components import connected_components
 from courierbook.llm.suffix_sorting import sort_strings
-from tests.llm.conftest import words
 
 
 def test_any_two_fingerprints_within_three_bits_share_a_key():

@@ -7,12 +7,12 @@ import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
+from sample_texts import words
 from tokenizers import Tokenizer
 
 from courierbook.llm import decontamination, packing, page_text, quality_compression, quality_rules
 from courierbook.llm.boosted_trees import fit_trees
 from courierbook.llm.labelled_pages import labelled_pages
-from tests.llm.conftest import words
 
 
 def test_main_text_of_pages(spark):
