@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from sample_texts import words
+from sample_texts import make_docs, words
 from pyspark.sql import functions as F
 
 from courierbook.llm import repeated_passages, simhash

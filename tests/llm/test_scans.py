@@ -7,6 +7,7 @@ import re
 from courierbook.llm import licences, personal_data, secrets
 from courierbook.llm.spans import listed
 from pyspark.sql import functions as F
+from sample_texts import make_docs
 
 # Invented keys and numbers, none of which was ever issued.
 SECRETS = ['x token = "abcdef123" y', "PASSWORD:short secret=token : abcdefg", "AKIA" + "Z9" * 9 + " " + "Ab3/" * 10,

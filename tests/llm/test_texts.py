@@ -7,7 +7,7 @@ import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
-from sample_texts import words
+from sample_texts import make_docs, words
 from tokenizers import Tokenizer
 
 from courierbook.llm import decontamination, packing, page_text, quality_compression, quality_rules
