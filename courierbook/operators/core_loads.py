@@ -49,8 +49,7 @@ def courier_candidates(records: DataFrame) -> DataFrame:
     """Snapshot object records with ``reasons`` they cannot load (empty when loadable)."""
     reasons = _reasons(
         F.when(F.col("object_id").isNull(), F.lit("missing:_id")),
-        F.when(F.col("name").isNull(), F.lit("missing:name")),
-        F.when(F.col("name").isNotNull() & ~F.col("name_is_string"), F.lit("type:name")),
+        F.when(F.col("name").isNull() | ~F.col("name_is_string"), F.lit("missing:name")),
     )
     return records.withColumn("reasons", reasons)
 
@@ -134,6 +133,19 @@ def load_orders(current: DataFrame, calendar: DataFrame, records: DataFrame):
 
 # -- deliveries -------------------------------------------------------------------------------
 
+def delivery_field_checks() -> list[Column]:
+    """The reasons a delivery record's own fields give for setting it aside."""
+    return [
+        *[F.when(~F.col(f"present_{f}"), F.lit(f"missing:{f}"))
+          for f in ["delivery_id", "order_id", "courier_id", "address", "delivery_ts", "tip_sum"]],
+        F.when(F.col("cast_failed_delivery_ts"), F.lit("cast:delivery_ts")),
+        F.when(F.col("cast_failed_tip_sum"), F.lit("cast:tip_sum")),
+        F.when(F.col("cast_failed_rate"), F.lit("cast:rate")),
+        F.when(~F.col("rate").between(1, 5), F.lit("range:rate")),
+        F.when(F.col("tip_sum") < 0, F.lit("range:tip_sum")),
+    ]
+
+
 def _lookup(table: DataFrame, natural: str, alias: str, known_from: DataFrame | None) -> DataFrame:
     keys = table.select(F.col("id").alias(f"{alias}_key"), F.col(natural).alias(alias))
     if known_from is None:
@@ -161,13 +173,7 @@ def resolve_delivery_keys(records: DataFrame, orders: DataFrame, couriers: DataF
     recs = recs.join(_lookup(couriers, "object_id", "courier_id", courier_known_from), "courier_id", "left")
     recs = _with_calendar_id(recs, calendar, "delivery_ts", "left")
     reasons = _reasons(
-        *[F.when(~F.col(f"present_{f}"), F.lit(f"missing:{f}"))
-          for f in ["delivery_id", "order_id", "courier_id", "address", "delivery_ts", "tip_sum"]],
-        F.when(F.col("cast_failed_delivery_ts"), F.lit("cast:delivery_ts")),
-        F.when(F.col("cast_failed_tip_sum"), F.lit("cast:tip_sum")),
-        F.when(F.col("cast_failed_rate"), F.lit("cast:rate")),
-        F.when(~F.col("rate").between(1, 5), F.lit("range:rate")),
-        F.when(F.col("tip_sum") < 0, F.lit("range:tip_sum")),
+        *delivery_field_checks(),
         F.when(F.col("present_order_id") & ~_resolves("order_id"), F.lit("unknown_order")),
         F.when(F.col("present_courier_id") & ~_resolves("courier_id"), F.lit("unknown_courier")),
         F.when(F.col("delivery_ts").isNotNull() & F.col("delivery_ts_key").isNull(), F.lit("unknown_time")),

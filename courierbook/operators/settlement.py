@@ -64,10 +64,10 @@ def settlement_facts(wh: Warehouse, order_months=None) -> DataFrame:
     if order_months is not None:
         calendar = calendar.where(month_range_filter(F.col("date"), order_months))
     orders = orders_with_dates(wh.orders, calendar)
-    deliveries = wh.deliveries.select(F.col("id").alias("delivery_id"), "order_id", "courier_id",
-                                      "rate", "tip_sum")
+    deliveries = wh.deliveries.select(F.col("id").alias("delivery_id"), F.col("object_id").alias("delivery_object_id"),
+                                      "order_id", "courier_id", "rate", "tip_sum")
     settle = F.add_months(F.col("order_date"), 1)
-    return (deliveries.join(orders.select("order_id", "order_sum", "order_date"), "order_id")
+    return (deliveries.join(orders.select("order_id", "order_object_id", "order_sum", "order_date"), "order_id")
             .withColumn("settlement_year", F.year(settle))
             .withColumn("settlement_month", F.month(settle)))
 

@@ -186,19 +186,20 @@ def courier_reassignments(spark: SparkSession, root: str) -> DataFrame:
 
 # -- couriers and restaurants ---------------------------------------------------------
 
-def courier_name_history(spark: SparkSession, root: str) -> DataFrame:
-    """Periods of unchanged courier name over the daily snapshots.
-
-    The window is partitioned by courier over one row per courier and day, so
-    its partitions are bounded by the number of load days.
-    """
-    records = live_snapshot_records(spark, root, "couriers")
+def daily_names(records: DataFrame, order: list[str]) -> DataFrame:
+    """The name that the last record by ``order`` gives each object on each day, white space tidied."""
     # (?U) makes \s match every Unicode space (no-break spaces included), for trimming and collapsing.
     clean = F.regexp_replace(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
-    records = records.where(F.col("object_id").isNotNull() & F.col("name").isNotNull()).withColumn(
-        "clean_name", clean)
-    daily = latest_by(records, ["object_id", "update_ts"], ["page_offset", "position", "source"],
-                      ["clean_name"])
+    named = records.where(F.col("object_id").isNotNull() & F.col("name").isNotNull())
+    return latest_by(named.withColumn("clean_name", clean), ["object_id", "update_ts"], order, ["clean_name"])
+
+
+def name_periods(daily: DataFrame) -> DataFrame:
+    """Periods of unchanged name from one row per object and day.
+
+    The window is partitioned by object, so its partitions are bounded by the
+    number of load days.
+    """
     w = Window.partitionBy("object_id").orderBy("update_ts")
     starts = daily.withColumn("_prev", F.lag("clean_name").over(w)).where(
         F.col("_prev").isNull() | (F.col("_prev") != F.col("clean_name")))
@@ -207,6 +208,12 @@ def courier_name_history(spark: SparkSession, root: str) -> DataFrame:
         F.lead("update_ts").over(w).alias("valid_to"))
 
 
+def courier_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of unchanged courier name over the daily snapshots."""
+    records = live_snapshot_records(spark, root, "couriers")
+    return name_periods(daily_names(records, ["page_offset", "position", "source"]))
+
+
 def new_couriers(spark: SparkSession, root: str) -> DataFrame:
     """Couriers in the window's snapshots but not in the stored courier table."""
     stored = read_table(spark, root, "courier_dim").select("object_id")

@@ -19,13 +19,13 @@ from courierbook.sources.tables import read_pages
 DAY_KEY = ["source", "update_ts"]
 
 
-def live_batches(pages: DataFrame) -> DataFrame:
-    """The live batch id per (source, update_ts).
+def live_batches(pages: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:
+    """The live batch id per (source, update_ts), or per another ``key`` that fetches are made for.
 
     One row per source and day: its size is bounded by sources x days, never
     by the page volume, so the join back below is small on one side.
     """
-    return pages.groupBy(*DAY_KEY).agg(F.max("batch_id").alias("batch_id"))
+    return pages.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
 
 
 # Rows of (source, day, batch) that are sent to every task; about 100 bytes each.
@@ -43,9 +43,9 @@ def keep_batches(pages: DataFrame, latest: DataFrame, most_rows: int = MOST_BROA
     return pages.join(latest, on=latest.columns, how="left_semi")
 
 
-def live_pages(pages: DataFrame) -> DataFrame:
-    """Keep only the pages of the latest fetch of each source and day."""
-    return keep_batches(pages, live_batches(pages))
+def live_pages(pages: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:
+    """Keep only the pages of the latest fetch of each source and day (or each ``key``)."""
+    return keep_batches(pages, live_batches(pages, key))
 
 
 def all_feed_pages(spark: SparkSession, root: str, feeds=schemas.FEEDS) -> DataFrame:

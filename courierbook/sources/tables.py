@@ -25,7 +25,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_pages(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Read the fetched pages of one feed ('deliveries', 'couriers' or 'restaurants')."""
-    df = read_table(spark, root, schemas.FEED_PAGE_TABLES[feed])
+    return read_page_table(spark, root, schemas.FEED_PAGE_TABLES[feed])
+
+
+def read_page_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a table of fetched pages by its name."""
+    df = read_table(spark, root, name)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.PAGES.fields])
 
 
