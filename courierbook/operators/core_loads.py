@@ -24,7 +24,7 @@ day still wins for every key because records are ordered by
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,8 @@ from courierbook.sources.tables import Warehouse, conform
 
 ORDER = fj.RECORD_ORDER
 POSITION = ["source", "update_ts", "page_offset", "position"]
+ORDER_VALUES = ["calendar_id", "sum"]
+DELIVERY_VALUES = ["order_id", "address", "courier_id", "rate", "calendar_id", "tip_sum"]
 
 
 def _reasons(*checks: Column) -> Column:
@@ -60,10 +62,14 @@ def load_couriers(current: DataFrame, records: DataFrame):
     ok = cand.where(F.size("reasons") == 0)
     latest = latest_by(ok, ["object_id"], ORDER, ["name"])
     _, table = merge.keyed_changes(current, latest, "object_id", ["name"])
-    first_day = ok.groupBy("object_id").agg(F.min("update_ts").alias("known_from")).join(
-        current.select("object_id"), "object_id", "left_anti")
     rejects = cand.where(F.size("reasons") > 0).select(*POSITION, "object_id", "reasons")
-    return conform(table, schemas.COURIERS), rejects, first_day
+    return conform(table, schemas.COURIERS), rejects, first_loadable_day(ok, "object_id", current)
+
+
+def first_loadable_day(loadable: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """(object_id, known_from) of the keys that ``known`` lacks."""
+    return loadable.groupBy(F.col(key).alias("object_id")).agg(F.min("update_ts").alias("known_from")).join(
+        known.select("object_id"), "object_id", "left_anti")
 
 
 # -- calendar --------------------------------------------------------------------------
@@ -117,18 +123,25 @@ def order_candidates(records: DataFrame) -> DataFrame:
     return records.where("is_object").withColumn("reasons", reasons)
 
 
+def order_batch(calendar: DataFrame, loadable: DataFrame) -> DataFrame:
+    """The last loadable record of each order as a row of the order table without its id."""
+    latest = latest_by(loadable, ["order_id"], ORDER, ["order_ts", "sum"])
+    return _with_calendar_id(latest, calendar, "order_ts").select(
+        F.col("order_id").alias("object_id"), F.col("order_ts_key").alias("calendar_id"), "sum")
+
+
+def order_rejects(candidates: DataFrame) -> DataFrame:
+    return candidates.where(F.size("reasons") > 0).select(
+        *POSITION, F.col("order_id").alias("object_id"), "reasons")
+
+
 def load_orders(current: DataFrame, calendar: DataFrame, records: DataFrame):
     """New order table, rejected order records and each new order's first loadable day."""
     cand = order_candidates(records)
     ok = cand.where(F.size("reasons") == 0)
-    latest = latest_by(ok, ["order_id"], ORDER, ["order_ts", "sum"])
-    batch = _with_calendar_id(latest, calendar, "order_ts").select(
-        F.col("order_id").alias("object_id"), F.col("order_ts_key").alias("calendar_id"), "sum")
-    changes, table = merge.keyed_changes(current, batch, "object_id", ["calendar_id", "sum"])
-    first_day = ok.groupBy(F.col("order_id").alias("object_id")).agg(
-        F.min("update_ts").alias("known_from")).join(current.select("object_id"), "object_id", "left_anti")
-    rejects = cand.where(F.size("reasons") > 0).select(*POSITION, F.col("order_id").alias("object_id"), "reasons")
-    return conform(table, schemas.ORDERS), rejects, first_day, conform(changes, schemas.ORDERS)
+    changes, table = merge.keyed_changes(current, order_batch(calendar, ok), "object_id", ORDER_VALUES)
+    return (conform(table, schemas.ORDERS), order_rejects(cand), first_loadable_day(ok, "order_id", current),
+            conform(changes, schemas.ORDERS))
 
 
 # -- deliveries -------------------------------------------------------------------------------
@@ -181,6 +194,19 @@ def resolve_delivery_keys(records: DataFrame, orders: DataFrame, couriers: DataF
     return recs.withColumn("reasons", reasons)
 
 
+def delivery_batch(resolved: DataFrame) -> DataFrame:
+    """The last loadable record of each delivery as a row of the delivery table without its id."""
+    latest = latest_by(resolved.where(F.size("reasons") == 0), ["delivery_id"], ORDER,
+                       ["order_id_key", "address", "courier_id_key", "rate", "delivery_ts_key", "tip_sum"])
+    return latest.select(F.col("delivery_id").alias("object_id"), F.col("order_id_key").alias("order_id"),
+                         "address", F.col("courier_id_key").alias("courier_id"), "rate",
+                         F.col("delivery_ts_key").alias("calendar_id"), "tip_sum")
+
+
+def delivery_rejects(resolved: DataFrame) -> DataFrame:
+    return resolved.where(F.size("reasons") > 0).select(*POSITION, "delivery_id", "reasons")
+
+
 def load_deliveries(current: DataFrame, orders: DataFrame, couriers: DataFrame, calendar: DataFrame,
                     records: DataFrame, order_known_from: DataFrame | None = None,
                     courier_known_from: DataFrame | None = None):
@@ -190,16 +216,8 @@ def load_deliveries(current: DataFrame, orders: DataFrame, couriers: DataFrame,
     first loaded in this run only resolves records of that day or later.
     """
     recs = resolve_delivery_keys(records, orders, couriers, calendar, order_known_from, courier_known_from)
-    ok = recs.where(F.size("reasons") == 0)
-    latest = latest_by(ok, ["delivery_id"], ORDER,
-                       ["order_id_key", "address", "courier_id_key", "rate", "delivery_ts_key", "tip_sum"])
-    batch = latest.select(F.col("delivery_id").alias("object_id"), F.col("order_id_key").alias("order_id"),
-                          "address", F.col("courier_id_key").alias("courier_id"), "rate",
-                          F.col("delivery_ts_key").alias("calendar_id"), "tip_sum")
-    columns = ["order_id", "address", "courier_id", "rate", "calendar_id", "tip_sum"]
-    changes, table = merge.keyed_changes(current, batch, "object_id", columns)
-    quarantine = recs.where(F.size("reasons") > 0).select(*POSITION, "delivery_id", "reasons")
-    return conform(table, schemas.DELIVERIES), quarantine, conform(changes, schemas.DELIVERIES)
+    changes, table = merge.keyed_changes(current, delivery_batch(recs), "object_id", DELIVERY_VALUES)
+    return conform(table, schemas.DELIVERIES), delivery_rejects(recs), conform(changes, schemas.DELIVERIES)
 
 
 # -- all four, in order --------------------------------------------------------------------------
@@ -213,24 +231,28 @@ class LoadResult:
     order_keys: DataFrame
     delivery_keys: DataFrame
     changes: dict
+    #: Keys (object_id) of orders and deliveries that the load takes out of their tables.
+    removed: dict = field(default_factory=dict)
 
 
 def load_feed(base: Warehouse, delivery_records: DataFrame, courier_records: DataFrame,
-              day_by_day: bool = False, stage=None) -> LoadResult:
+              day_by_day: bool = False, stage=None, order_records: DataFrame | None = None) -> LoadResult:
     """Load feed records onto ``base``: couriers and calendar, then orders, then deliveries.
 
     ``day_by_day`` resolves each delivery record against the couriers and
     orders known by the end of its own load day, which makes a multi-day run
     equal to loading the days one after another. ``stage`` (name, frame) ->
-    frame may materialise each new table before the next load reads it.
+    frame may materialise each new table before the next load reads it. Orders
+    come from ``order_records`` if given, else from the delivery records.
     """
     stage = stage or (lambda name, df: df)
+    order_records = delivery_records if order_records is None else order_records
     couriers, courier_rejects, courier_from = load_couriers(base.couriers, courier_records)
     couriers = stage("couriers", couriers)
     _, new_calendar = load_calendar(base.calendar, delivery_records)
     new_calendar = stage("calendar-new", new_calendar)
     calendar = base.calendar.unionByName(new_calendar)
-    _, order_rejects, order_from, order_changes = load_orders(base.orders, calendar, delivery_records)
+    _, rejected_orders, order_from, order_changes = load_orders(base.orders, calendar, order_records)
     order_changes = stage("orders-changed", order_changes)
     orders = base.orders.join(order_changes.select("object_id"), "object_id", "left_anti").unionByName(order_changes)
     _, quarantine, delivery_changes = load_deliveries(
@@ -242,10 +264,118 @@ def load_feed(base: Warehouse, delivery_records: DataFrame, courier_records: Dat
         delivery_changes)
     changes = {"couriers": couriers, "calendar": new_calendar, "orders": order_changes,
                "deliveries": delivery_changes}
-    return LoadResult(Warehouse(couriers, calendar, orders, deliveries), courier_rejects, order_rejects,
+    return LoadResult(Warehouse(couriers, calendar, orders, deliveries), courier_rejects, rejected_orders,
                       quarantine, order_changes.select("object_id"), delivery_changes.select("object_id"), changes)
 
 
+# -- loading some days again -----------------------------------------------------------------------
+
+def _with_start_rows(batch: DataFrame, start: DataFrame, keys: DataFrame) -> DataFrame:
+    """``batch`` and, for those of ``keys`` that it lacks, their rows in the starting table."""
+    fallback = start.join(keys, "object_id", "left_semi").join(batch.select("object_id"), "object_id", "left_anti")
+    return batch.unionByName(fallback.select(*batch.columns))
+
+
+def _differing(current: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows that ``current`` lacks or holds with other values."""
+    held = current.select("object_id", F.struct(*columns).alias("_held"))
+    return rows.join(held, "object_id", "left").where(
+        F.col("_held").isNull() | ~F.col("_held").eqNullSafe(F.struct(*columns))).drop("_held")
+
+
+def _without(table: DataFrame, *keys: DataFrame) -> DataFrame:
+    for k in keys:
+        table = table.join(k.select("object_id"), "object_id", "left_anti")
+    return table
+
+
+def reload_days(base: Warehouse, start: Warehouse, received: tuple[DataFrame, DataFrame],
+                live: tuple[DataFrame, DataFrame], days: list, stage) -> LoadResult:
+    """Bring ``base`` to the state it would have, had the present fetches of ``days`` been loaded in their turn.
+
+    ``received`` are the (delivery, courier) records of every fetch of those
+    days, superseded ones included: only the couriers, orders and deliveries
+    they name can change. ``live`` are the records of the present fetches of
+    all days. Each named key gets the value of its last loadable live record,
+    else that of the ``start`` tables, else it is removed. A key keeps its id.
+
+    A courier or order that is new since the start resolves deliveries from its
+    first day on. Where that day can have moved, the deliveries that name the
+    courier or order are loaded again as well. Calendar rows are never removed.
+    """
+    got_deliveries, got_couriers = received
+    deliveries, snapshots = live
+    first_day = F.lit(min(days))
+
+    def keys(records: DataFrame, column: str) -> DataFrame:
+        return records.select(F.col(column).alias("object_id")).where("object_id IS NOT NULL").distinct()
+
+    courier_keys = stage("reload-courier-keys", keys(got_couriers, "object_id"))
+    order_keys = stage("reload-order-keys", keys(got_deliveries, "order_id"))
+
+    # couriers
+    courier_records = courier_candidates(snapshots)
+    ok_couriers = courier_records.where(F.size("reasons") == 0)
+    names = latest_by(ok_couriers.join(courier_keys, "object_id", "left_semi"), ["object_id"], ORDER, ["name"])
+    names = stage("reload-names", _with_start_rows(names, start.couriers, courier_keys))
+    gone = courier_keys.join(names, "object_id", "left_anti")
+    _, couriers = merge.keyed_changes(base.couriers, names, "object_id", ["name"])
+    couriers = stage("couriers", conform(_without(couriers, gone), schemas.COURIERS))
+
+    # calendar
+    _, new_calendar = load_calendar(base.calendar, deliveries.where(F.col("update_ts").isin(days)))
+    new_calendar = stage("calendar-new", new_calendar)
+    calendar = base.calendar.unionByName(new_calendar)
+
+    # orders
+    order_records = order_candidates(deliveries)
+    ok_orders = order_records.where(F.size("reasons") == 0)
+    named = ok_orders.join(order_keys.withColumnRenamed("object_id", "order_id"), "order_id", "left_semi")
+    batch = stage("reload-orders", _with_start_rows(order_batch(calendar, named), start.orders, order_keys))
+    removed_orders = stage("orders-removed", base.orders.select("object_id").join(
+        order_keys, "object_id", "left_semi").join(batch, "object_id", "left_anti"))
+    order_changes, _ = merge.keyed_changes(
+        base.orders, _differing(base.orders, batch, ORDER_VALUES), "object_id", ORDER_VALUES)
+    order_changes = stage("orders-changed", conform(order_changes, schemas.ORDERS))
+    orders = _without(base.orders, order_changes, removed_orders).unionByName(order_changes)
+
+    # deliveries
+    def moved(named_keys: DataFrame, loadable: DataFrame, column: str, known: DataFrame) -> DataFrame:
+        earlier = keys(loadable.where(F.col("update_ts") < first_day), column)
+        return _without(named_keys, known, earlier).withColumnRenamed("object_id", "_moved")
+
+    late_orders = moved(order_keys, ok_orders, "order_id", start.orders)
+    late_couriers = moved(courier_keys, ok_couriers, "object_id", start.couriers)
+    delivery_keys = keys(got_deliveries, "delivery_id").unionByName(
+        keys(deliveries.join(late_orders, F.col("order_id") == F.col("_moved"), "left_semi"), "delivery_id")
+    ).unionByName(
+        keys(deliveries.join(late_couriers, F.col("courier_id") == F.col("_moved"), "left_semi"), "delivery_id"))
+    delivery_keys = stage("reload-delivery-keys", delivery_keys.distinct())
+    in_days = F.col("update_ts").isin(days)
+    reloaded = deliveries.join(delivery_keys.withColumnRenamed("object_id", "_key"),
+                               F.col("delivery_id") == F.col("_key"), "left_semi").unionByName(
+        deliveries.where(F.col("delivery_id").isNull() & in_days))
+    resolved = stage("reload-resolved", resolve_delivery_keys(
+        reloaded, orders, couriers, calendar, first_loadable_day(ok_orders, "order_id", start.orders),
+        first_loadable_day(ok_couriers, "object_id", start.couriers)))
+    batch = stage("reload-deliveries", _with_start_rows(delivery_batch(resolved), start.deliveries, delivery_keys))
+    removed_deliveries = stage("deliveries-removed", base.deliveries.select("object_id").join(
+        delivery_keys, "object_id", "left_semi").join(batch, "object_id", "left_anti"))
+    delivery_changes, _ = merge.keyed_changes(
+        base.deliveries, _differing(base.deliveries, batch, DELIVERY_VALUES), "object_id", DELIVERY_VALUES)
+    delivery_changes = stage("deliveries-changed", conform(delivery_changes, schemas.DELIVERIES))
+
+    loaded = Warehouse(couriers, calendar, orders,
+                       _without(base.deliveries, delivery_changes, removed_deliveries).unionByName(delivery_changes))
+    return LoadResult(
+        loaded, courier_records.where(in_days & (F.size("reasons") > 0)).select(*POSITION, "object_id", "reasons"),
+        order_rejects(order_records.where(in_days)), delivery_rejects(resolved.where(in_days)),
+        order_changes.select("object_id").unionByName(removed_orders),
+        delivery_changes.select("object_id").unionByName(removed_deliveries),
+        {"couriers": couriers, "calendar": new_calendar, "orders": order_changes, "deliveries": delivery_changes},
+        {"orders": removed_orders, "deliveries": removed_deliveries})
+
+
 def touched_order_months(base: Warehouse, result: LoadResult) -> DataFrame:
     """Order months a load touches, as rows (year, month).
 

@@ -80,48 +80,47 @@ def _quarantine(store: TableStore, result: LoadResult, pages: DataFrame, run: st
         rows.write.mode("overwrite").parquet(store.path(f"quarantine/{name}/run={run}"))
 
 
-def reset_core(store: TableStore, start: Warehouse) -> None:
-    """Replace the store's core tables with ``start``, laid out by partition."""
-    for key in CORE:
-        store.write_core(key, laid_out(key, getattr(start, key), start))
-
-
-def write_loaded(store: TableStore, base: Warehouse, result: LoadResult) -> Warehouse:
+def write_loaded(store: TableStore, base: Warehouse, result: LoadResult, months=(), renamed: bool = False) -> Warehouse:
     """Write a load's changes into the store, touching only what changed.
 
-    Couriers (small) are replaced whole; new calendar rows are appended; orders
-    and deliveries are rewritten only in the order months their changed rows
-    are in now or were in before, and the deliveries of an order that moved to
-    another month move with it. Every new partition content is staged before
-    the first target is written.
+    Couriers (small) are replaced whole; the calendar, orders and deliveries
+    are rewritten only in the months their changed rows are in now or were in
+    before, and the deliveries of an order that moved to another month move
+    with it. All new content is staged before the first table is written, and
+    an interrupted write is finished by the next load. ``months`` are the order
+    months whose ledger rows the load makes stale.
     """
     wh, ch = result.warehouse, result.changes
-    # A store that still reads its starting tables stores them once, laid out by partition.
-    for key in ("calendar", "orders", "deliveries"):
+    # A store that still reads its starting tables stores the ones to be changed, laid out by partition.
+    changed = [k for k in ("calendar", "orders", "deliveries") if k in ch or (k == "deliveries" and "orders" in ch)]
+    for key in changed:
         if not store.is_stored(key):
             store.write_core(key, laid_out(key, getattr(base, key), base))
     writes = []
+    if "couriers" in ch:
+        writes.append(store.staged_write("couriers", ch["couriers"]))
+    if "calendar" in ch:
+        writes.append(store.staged_write("calendar", *store.partition_upsert("calendar", ch["calendar"], "timestamp")))
     if "orders" in ch:
         orders = store.stage("orders-tagged", with_order_month(ch["orders"], wh.calendar))
         previous = store.stored_core("orders").select("object_id", F.col("order_month").alias("_was"))
         moved = orders.join(previous, "object_id").where(F.col("_was") != F.col("order_month")).select(
             F.col("id").alias("order_id"), "order_month")
-        deliveries = ch.get("deliveries")
-        month_of = with_order_month(wh.orders, wh.calendar).select(F.col("id").alias("order_id"), "order_month")
-        tagged = deliveries.join(month_of, "order_id") if deliveries is not None else None
         followers = store.stored_core("deliveries").drop("order_month").join(moved, "order_id")
-        if tagged is not None:
+        gone = result.removed.get("deliveries")
+        if gone is not None:
+            followers = followers.join(gone, "object_id", "left_anti")
+        if "deliveries" in ch:
+            month_of = with_order_month(wh.orders, wh.calendar).select(F.col("id").alias("order_id"), "order_month")
+            tagged = store.stage("deliveries-months", ch["deliveries"].join(month_of, "order_id"))
             followers = followers.join(tagged.select("object_id"), "object_id", "left_anti")
             followers = followers.unionByName(tagged.select(*followers.columns))
         deliveries = store.stage("deliveries-tagged", followers)
-        writes.append(("orders", *store.partition_upsert("orders", orders, "object_id")))
-        writes.append(("deliveries", *store.partition_upsert("deliveries", deliveries, "object_id")))
-    if "couriers" in ch:
-        store.write_new("core/couriers", ch["couriers"])
-    if "calendar" in ch:
-        store.append_core("calendar", ch["calendar"])
-    for key, content, touched in writes:
-        store.overwrite_partitions(key, content, touched)
+        writes.append(store.staged_write("orders", *store.partition_upsert(
+            "orders", orders, "object_id", result.removed.get("orders"))))
+        writes.append(store.staged_write("deliveries", *store.partition_upsert(
+            "deliveries", deliveries, "object_id", gone)))
+    store.write_together(writes, list(months), renamed)
     return store.core()
 
 
@@ -136,18 +135,27 @@ def staged_feed_records(store: TableStore, pages: DataFrame):
 def _load(store: TableStore, pages: DataFrame, day_by_day: bool, run: str):
     """Load pages onto the store's core tables.
 
-    Returns the new tables, the touched order months and whether any courier
-    was renamed (a rename changes that courier's name in every ledger month).
+    Returns the new tables, the order months whose ledger rows are stale and
+    whether any courier was renamed (a rename changes that courier's name in
+    every ledger month).
     """
+    stale = store.finish_interrupted()
     base = store.core()
     deliveries, couriers = staged_feed_records(store, pages)
     result = core_loads.load_feed(base, deliveries, couriers, day_by_day=day_by_day,
                                   stage=lambda name, df: store.stage(name, df))
+    return write_result(store, base, result, pages, run, stale)
+
+
+def write_result(store: TableStore, base: Warehouse, result: LoadResult, pages: DataFrame, run: str, stale=([], False)):
+    """Validate a load, set aside what it could not use, and write it; returns as :func:`_load` does."""
     validate_loaded(result)
-    months = sorted((r.year, r.month) for r in core_loads.touched_order_months(base, result).collect())
-    renamed = not merge.changed_keys(base.couriers, result.warehouse.couriers, "object_id", ["name"]).isEmpty()
+    touched = {(r.year, r.month) for r in core_loads.touched_order_months(base, result).collect()}
+    months = sorted(touched | set(stale[0]))
+    renamed = stale[1] or not merge.changed_keys(
+        base.couriers, result.warehouse.couriers, "object_id", ["name"]).isEmpty()
     _quarantine(store, result, pages, run)
-    loaded = write_loaded(store, base, result)
+    loaded = write_loaded(store, base, result, months, renamed)
     store.cleanup()
     return loaded, months, renamed
 
@@ -174,11 +182,18 @@ def run_days(store: TableStore, pages: DataFrame, days=None, policy: PayoutPolic
     """
     store.land_pages(pages)
     wh, months, renamed = _load(store, store.raw_pages(days=days), day_by_day=True, run=run)
+    return refresh_ledger(store, wh, months, renamed, policy)
+
+
+def refresh_ledger(store: TableStore, wh: Warehouse, months, renamed: bool,
+                   policy: PayoutPolicy = CODED_POLICY) -> DataFrame:
+    """Replace the ledger rows that follow the given order months; returns those rows."""
     settlement_months = [next_month(y, m) for y, m in months]
     fresh = settlement.courier_ledger(store.core_for_order_months(months), policy, order_months=months)
     ledger = store.replace_ledger_months(fresh, settlement_months)
     if renamed:
         ledger = refresh_ledger_names(store, wh.couriers)
+    store.ledger_is_current()
     return _in_months(ledger, settlement_months)
 
 
@@ -213,8 +228,9 @@ def run_backfill(store: TableStore, pages: DataFrame, policy: PayoutPolicy = COD
     """
     store.land_pages(pages)
     wh, _, _ = _load(store, store.raw_pages(), day_by_day=True, run="backfill")
-    ledger = settlement.courier_ledger(wh, policy)
-    return store.replace("mart/ledger", ledger, LEDGER_PARTITIONS).select(*schemas.LEDGER_COLUMNS)
+    ledger = store.replace("mart/ledger", settlement.courier_ledger(wh, policy), LEDGER_PARTITIONS)
+    store.ledger_is_current()
+    return ledger.select(*schemas.LEDGER_COLUMNS)
 
 
 def _in_months(ledger: DataFrame, months) -> DataFrame:

@@ -11,16 +11,23 @@ Parquet has no in-place update, and overwriting a path that the same plan
 reads fails. Every replacement therefore writes the new rows to a fresh
 staging folder first and overwrites the target from there; the staging folder
 is removed once the overwrite has succeeded. One writer per table is assumed.
+
+A load that changes several tables stages all of their new content first and
+then notes what it is about to do in ``state/pending``. If it is interrupted,
+:meth:`TableStore.finish_interrupted` repeats the noted writes, so the tables
+never stay half changed. Staging folders of an interrupted run are left behind.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courierbook import schemas
 from courierbook.sources.pages import live_feed_pages
@@ -94,6 +101,10 @@ class TableStore:
         """Write ``df`` to a fresh staging folder and return it read back."""
         path = f"{self.root}/_staging/{name.replace('/', '_')}-{uuid.uuid4().hex[:12]}"
         self._staged.append(path)
+        if partition_by:
+            # Rows of a partition come together, so its files don't grow in number with the tasks;
+            # a partition that holds most of the rows is still split.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -142,7 +153,7 @@ class TableStore:
 
     # -- core tables -------------------------------------------------------------------
     def create_missing(self, seed: Warehouse | None = None) -> None:
-        """Create absent core and mart tables; existing tables are left alone.
+        """Create absent raw, core and mart tables; existing tables are left alone.
 
         With a seed (given here or to the store) a missing core table is read
         from the seed until first replaced; without one it is created empty.
@@ -152,6 +163,9 @@ class TableStore:
             name = f"core/{key}"
             if self.seed is None and not self.exists(name):
                 self.write_new(name, self.spark.createDataFrame([], schema))
+        for feed in schemas.FEEDS:
+            if not self.exists(f"raw/{feed}"):
+                self.write_new(f"raw/{feed}", self.spark.createDataFrame([], schemas.RAW_PAGES), RAW_PARTITIONS)
         if not self.exists("mart/ledger"):
             self.write_new("mart/ledger", self.spark.createDataFrame([], schemas.LEDGER), LEDGER_PARTITIONS)
 
@@ -160,7 +174,7 @@ class TableStore:
         name = f"core/{key}"
         if self.seed is not None and not self.exists(name):
             return conform(getattr(self.seed, key), schema)
-        return self.read(name, schema)
+        return conform(self.stored_core(key), schema)
 
     def materialise(self, name: str) -> None:
         """Copy a seed-backed core table below the root, laid out by partition, before it is appended to."""
@@ -175,7 +189,10 @@ class TableStore:
     # -- partitioned core tables ---------------------------------------------------------
     def stored_core(self, key: str) -> DataFrame:
         """A core table as stored, with its storage partition columns."""
-        return self.read(f"core/{key}")
+        stored = T.StructType(list(schemas.CORE_SCHEMAS[key].fields))
+        if "order_month" in CORE_PARTITIONS[key]:
+            stored = stored.add("order_month", T.DateType())
+        return self.spark.read.schema(stored).parquet(self.path(f"core/{key}"))
 
     def is_stored(self, key: str) -> bool:
         return self.exists(f"core/{key}")
@@ -191,25 +208,24 @@ class TableStore:
         else:
             self.write_new(f"core/{key}", rows, CORE_PARTITIONS[key] or None)
 
-    def append_core(self, key: str, rows: DataFrame) -> None:
-        rows.write.mode("append").partitionBy(*CORE_PARTITIONS[key]).parquet(self.path(f"core/{key}"))
-
-    def partition_upsert(self, key: str, changes: DataFrame, natural: str) -> DataFrame:
-        """New content of the partitions an upsert touches, and whether any partition empties.
+    def partition_upsert(self, key: str, changes: DataFrame, natural: str, removed: DataFrame | None = None):
+        """New content of the partitions an upsert touches, and which these are.
 
-        ``changes`` are the new versions of rows (with partition columns). The
-        partitions touched are those of the changes and those the changed keys
-        were stored in before; only the key and partition columns of the table
-        are scanned to find the latter. Returns ``(content, touched)``.
+        ``changes`` are the new versions of rows (with partition columns) and
+        ``removed`` the keys that go. The partitions touched are those of the
+        changes and those the changed and removed keys were stored in before;
+        only the key and partition columns of the table are scanned to find the
+        latter. Returns ``(content, touched)``.
         """
         parts = CORE_PARTITIONS[key]
         stored = self.stored_core(key)
-        before = stored.select(natural, *parts).join(changes.select(natural), natural, "left_semi")
+        keys = changes.select(natural)
+        if removed is not None:
+            keys = keys.unionByName(removed.select(natural))
+        before = stored.select(natural, *parts).join(keys, natural, "left_semi")
         touched = [tuple(r) for r in changes.select(*parts).unionByName(before.select(*parts)).distinct().collect()]
-        in_touched = self._partition_filter(parts, touched)
-        kept = stored.where(in_touched).join(changes.select(natural), natural, "left_anti")
-        content = kept.unionByName(changes.select(*stored.columns))
-        return content, touched
+        kept = stored.where(self._partition_filter(parts, touched)).join(keys, natural, "left_anti")
+        return kept.unionByName(changes.select(*stored.columns)), touched
 
     @staticmethod
     def _partition_filter(parts, values):
@@ -221,23 +237,64 @@ class TableStore:
             cond = cond | term
         return cond
 
-    def overwrite_partitions(self, key: str, content: DataFrame, touched) -> None:
-        """Make the touched partitions hold exactly ``content`` (staged).
+    # -- replacing several tables together -------------------------------------------------
+    def staged_write(self, key: str, content: DataFrame, touched=None) -> dict:
+        """Stage new content of a core table; returns the write that puts it in place.
 
-        A touched partition left without rows cannot be emptied by a dynamic
-        overwrite; then the table is rewritten whole.
+        The content replaces the ``touched`` partitions, or the whole table if
+        none are given. A dynamic overwrite can't empty a partition, so if one
+        would lose all its rows the rest of the table is staged too and the
+        table is replaced whole.
         """
         parts = CORE_PARTITIONS[key]
-        staged = self.stage(f"core-{key}-partitions", content, parts)
-        staged_path = self._staged[-1]
-        present = {tuple(r) for r in staged.select(*parts).distinct().collect()}
-        if set(touched) - present:
+        staged = self.stage(f"core-{key}", content, parts)
+        whole = touched is None
+        if not whole and set(touched) - {tuple(r) for r in staged.select(*parts).distinct().collect()}:
             others = self.stored_core(key).where(~self._partition_filter(parts, touched))
-            self.replace(f"core/{key}", others.unionByName(staged.select(*others.columns)), parts)
+            staged = self.stage(f"core-{key}", others.unionByName(staged.select(*others.columns)), parts)
+            whole = True
+        return {"table": f"core/{key}", "staged": self._staged[-1], "schema": staged.schema.json(),
+                "partitions": parts, "whole": whole}
+
+    def _put_in_place(self, write: dict) -> None:
+        staged = self.spark.read.schema(T.StructType.fromJson(json.loads(write["schema"]))).parquet(write["staged"])
+        if write["whole"]:
+            self.write_new(write["table"], staged, write["partitions"] or None)
         else:
             (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*parts).parquet(self.path(f"core/{key}")))
-        self._remove_staged(staged_path)
+             .partitionBy(*write["partitions"]).parquet(self.path(write["table"])))
+
+    def _note(self, pending: dict) -> None:
+        self.spark.createDataFrame([(json.dumps(pending),)], "value string").coalesce(1).write.mode(
+            "overwrite").text(self.path("state/pending"))
+
+    def write_together(self, writes: list[dict], months: list[tuple[int, int]], renamed: bool = False) -> None:
+        """Put staged writes in place; ``months`` are the order months whose ledger rows they make stale.
+
+        The note stays until :meth:`ledger_is_current`.
+        """
+        self._note({"writes": writes, "months": months, "renamed": renamed})
+        for write in writes:
+            self._put_in_place(write)
+        self._note({"writes": [], "months": months, "renamed": renamed})
+
+    def finish_interrupted(self) -> tuple[list[tuple[int, int]], bool]:
+        """Repeat the writes of an interrupted load.
+
+        Returns the order months whose ledger rows are still stale, and whether
+        courier names in the ledger are.
+        """
+        if not self.exists("state/pending/_SUCCESS"):
+            return [], False
+        row = self.spark.read.text(self.path("state/pending")).first()
+        pending = json.loads(row[0])
+        for write in pending["writes"]:
+            self._put_in_place(write)
+        return [tuple(m) for m in pending["months"]], pending["renamed"]
+
+    def ledger_is_current(self) -> None:
+        """Note that the ledger reflects every write."""
+        self._note({"writes": [], "months": [], "renamed": False})
 
     def core_for_order_months(self, months) -> Warehouse:
         """Core tables restricted to orders of the given (year, month) pairs, by partition pruning."""
@@ -297,7 +354,7 @@ class TableStore:
             if days is not None:
                 df = df.where(F.col("update_ts").isin(list(days)))
             frames.append(df.withColumn("feed", F.lit(feed)))
-        return reduce(DataFrame.unionByName, frames)
+        return reduce(DataFrame.unionByName, frames, self.spark.createDataFrame([], schemas.RAW_PAGES))
 
     # -- ledger ----------------------------------------------------------------------------
     def replace_ledger_months(self, fresh: DataFrame, months: list[tuple[int, int]]) -> DataFrame:

@@ -7,10 +7,10 @@ and no page is applied twice. Then:
 * **in-order days** (every day of the batch is later than every day already
   loaded) are loaded on top of the current tables in one run equal to loading
   them day by day, refreshing only the order months they touch;
-* otherwise (a late page of a loaded day, or a re-fetch that supersedes an
-  earlier fetch) the core tables are reset to their starting state and all
-  days received so far are replayed in one backfill run, which by
-  construction equals loading them day by day.
+* otherwise (more pages of a loaded day, a late day, or a re-fetch that
+  supersedes an earlier fetch) only the couriers, orders and deliveries that
+  any fetch of those days names are worked out again, from the typed records
+  kept of every page received. Other rows and order months stay as they are.
 
 Either way the ledger equals the ledger over the loaded tables after every
 micro-batch, whatever the batch sizes or the arrival order. State is the
@@ -25,13 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierbook import schemas
-from courierbook.operators import settlement
+from courierbook.functions import feed_json as fj
+from courierbook.operators import core_loads, settlement
 from courierbook.plans import warehouse_jobs as jobs
 from courierbook.policy import CODED_POLICY, PayoutPolicy
+from courierbook.sources.pages import keep_batches, live_batches
 from courierbook.sources.store import LEDGER_PARTITIONS, TableStore
 from courierbook.sources.tables import Warehouse, conform
 from courierbook.streaming.sources import all_page_streams
 
+PAGE_KEY = ["source", "update_ts", "page_offset"]
+
 
 class IncrementalLoader:
     """foreachBatch handler that applies page micro-batches to a table store."""
@@ -53,32 +57,60 @@ class IncrementalLoader:
     def _start(self) -> Warehouse:
         return Warehouse(**{k: self.store.read(f"start/{k}", s) for k, s in schemas.CORE_SCHEMAS.items()})
 
-    def _inbox(self) -> DataFrame:
-        return self.spark.read.schema(schemas.RAW_PAGES).parquet(self.store.path("inbox"))
-
     def _loaded_until(self):
         pages = [self.store.raw(feed) for feed in schemas.FEEDS]
         days = [p.agg(F.max("update_ts")).first()[0] for p in pages if p is not None]
         days = [d for d in days if d is not None]
         return max(days) if days else None
 
+    def _keep_records(self, arrived: DataFrame, epoch_id: int) -> None:
+        """Keep the typed records of an epoch's pages, so that no page is parsed again for a late day."""
+        elements = fj.explode_elements(arrived, keep=("feed", *PAGE_KEY, "batch_id"))
+        deliveries = fj.delivery_records(elements.where(F.col("feed") == "deliveries"))
+        couriers = fj.snapshot_records(elements.where((F.col("feed") == "couriers") & F.col("is_object")))
+        for name, records in {"deliveries": deliveries, "couriers": couriers}.items():
+            records.drop("feed", "elem", "text").write.mode("overwrite").parquet(
+                self.store.path(f"records/{name}/epoch={epoch_id}"))
+
+    def _records(self) -> tuple[DataFrame, DataFrame]:
+        return tuple(self.spark.read.parquet(self.store.path(f"records/{name}")).drop("epoch")
+                     for name in ("deliveries", "couriers"))
+
+    def _live_records(self) -> tuple[DataFrame, DataFrame]:
+        """The kept records that belong to the latest fetch of their source and day."""
+        return tuple(keep_batches(records, live_batches(self.store.raw(feed)))
+                     for feed, records in zip(("deliveries", "couriers"), self._records()))
+
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         pages = batch.select(*[f.name for f in schemas.RAW_PAGES.fields])
         pages.write.mode("overwrite").parquet(self.store.path(f"inbox/epoch={epoch_id}"))
-        arrived = self.spark.read.parquet(self.store.path(f"inbox/epoch={epoch_id}"))
+        arrived = self.spark.read.schema(schemas.RAW_PAGES).parquet(self.store.path(f"inbox/epoch={epoch_id}"))
         days = sorted(r[0] for r in arrived.select("update_ts").distinct().collect())
         if not days:
             return
+        self._keep_records(arrived, epoch_id)
         loaded_until = self._loaded_until()
         if loaded_until is None or days[0] > loaded_until:
             jobs.run_days(self.store, arrived, days, self.policy, run=f"epoch-{epoch_id}")
         else:
-            self.replay()
-
-    def replay(self) -> None:
-        """Reset the core tables to the start and load every received day in one run."""
-        jobs.reset_core(self.store, self._start())
-        jobs.run_backfill(self.store, self._inbox(), self.policy)
+            self.reload(arrived, days, epoch_id)
+
+    def reload(self, arrived: DataFrame, days: list, epoch_id: int) -> None:
+        """Load ``days`` again, of which some were loaded before or come late."""
+        store = self.store
+        store.land_pages(arrived)
+        stale = store.finish_interrupted()
+        base = store.core()
+        received = tuple(r.where(F.col("update_ts").isin(days)) for r in self._records())
+        result = core_loads.reload_days(base, self._start(), received, self._live_records(), days,
+                                        stage=lambda name, df: store.stage(name, df))
+        # Each page is reported by the epoch that brought it.
+        for name, feed in {"courier_rejects": "couriers", "order_rejects": "deliveries",
+                           "delivery_quarantine": "deliveries"}.items():
+            own = arrived.where(F.col("feed") == feed).select(*PAGE_KEY)
+            setattr(result, name, getattr(result, name).join(own, PAGE_KEY, "left_semi"))
+        loaded, months, renamed = jobs.write_result(store, base, result, arrived, f"epoch-{epoch_id}", stale)
+        jobs.refresh_ledger(store, loaded, months, renamed, self.policy)
 
     def ledger(self) -> DataFrame:
         return self.store.ledger()
