@@ -68,16 +68,16 @@ def test_month_report_counts_each_delivery_and_order_once(spark):
                    ("r2", month, None, 1, 1, Decimal(7), Decimal(0), None)}
 
 
-def test_quarantine_summary_counts_what_the_loads_reject(spark, sf001):
-    store = J._fresh_store(spark, sf001, "summary-test")
-    records = J.staged_feed_records(store, all_feed_pages(spark, sf001))
-    result = core_loads.load_feed(read_stored_warehouse(spark, sf001), *records, day_by_day=True, stage=store.stage)
+def test_quarantine_summary_counts_what_the_loads_reject(spark, sf01):
+    store = J._fresh_store(spark, sf01, "summary-test")
+    records = J.staged_feed_records(store, all_feed_pages(spark, sf01))
+    result = core_loads.load_feed(read_stored_warehouse(spark, sf01), *records, day_by_day=True, stage=store.stage)
     expected = {}
     for load, rows in {"couriers": result.courier_rejects, "orders": result.order_rejects,
                        "deliveries": result.delivery_quarantine}.items():
         for r in rows.select("update_ts", F.explode("reasons")).collect():
             expected[load, r[0], r[1]] = expected.get((load, r[0], r[1]), 0) + 1
-    got = {tuple(r)[:3]: r.records for r in quarantine_reports.quarantine_summary(spark, sf001).collect()}
+    got = {tuple(r)[:3]: r.records for r in quarantine_reports.quarantine_summary(spark, sf01).collect()}
     assert got == expected and {k[0] for k in got} == {"couriers", "orders", "deliveries"}
 
 
