@@ -120,6 +120,17 @@ def explode_elements(pages: DataFrame, keep=("source", "update_ts", "page_offset
     )
 
 
+def with_fields(elements: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add ``_raw``: the fields of each object element as text (NULL for other elements).
+
+    Exploding an array of one keeps the parsed struct as a column. Otherwise a
+    filter on typed fields would be moved below the parsing and parse the text
+    again for each field that it names.
+    """
+    raw = F.when(F.col("is_object"), F.from_json(F.col("text"), schema))
+    return elements.select("*", F.explode(F.array(raw)).alias("_raw"))
+
+
 def delivery_records(elements: DataFrame) -> DataFrame:
     """Typed delivery fields of exploded elements, with per-field flags.
 
@@ -128,8 +139,7 @@ def delivery_records(elements: DataFrame) -> DataFrame:
     required field present and cast, rate NULL or 1-5, amounts non-negative.
     Non-object elements keep NULL fields and ``valid`` false.
     """
-    raw = F.when(F.col("is_object"), F.from_json(F.col("text"), DELIVERY_TEXT_SCHEMA))
-    df = elements.withColumn("_raw", raw)
+    df = with_fields(elements, DELIVERY_TEXT_SCHEMA)
     typed = {
         "delivery_id": F.col("_raw.delivery_id"),
         "order_id": F.col("_raw.order_id"),
@@ -163,9 +173,9 @@ def snapshot_records(elements: DataFrame) -> DataFrame:
     ``object_id`` is the id as text; ``name`` the decoded name; ``name_is_string``
     tells whether the name was sent as a JSON string (not a number or null).
     """
-    raw = F.when(F.col("is_object"), F.from_json(F.col("text"), SNAPSHOT_TEXT_SCHEMA))
+    raw = F.col("_raw")
     name_type = F.schema_of_variant(F.try_variant_get(F.col("elem"), "$.name", "variant"))
-    return elements.select(
+    return with_fields(elements, SNAPSHOT_TEXT_SCHEMA).select(
         *[F.col(c) for c in elements.columns],
         raw.getField("_id").alias("object_id"),
         raw.getField("name").alias("name"),

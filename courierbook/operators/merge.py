@@ -4,11 +4,13 @@
   natural-key order. The numbering is a distributed global index (see
   :mod:`courierbook.operators.sequence`), so the same set of new keys always
   gets the same ids whatever the partitioning.
-* :func:`upsert` overwrites every attribute of matched keys with the batch's
-  values (NULL included), keeps their ids, adds new keys with new ids and never
-  deletes. It is a full outer join on the natural key; the batch must hold one
-  row per key.
-* :func:`insert_missing` adds only keys the table lacks.
+* :func:`keyed_changes` is an upsert: it overwrites every attribute of matched
+  keys with the batch's values (NULL included), keeps their ids, adds new keys
+  with new ids and never deletes. The batch must hold one row per key.
+* :func:`new_rows` adds only keys the table lacks.
+
+Both look the batch up once and stage the outcome, since it is read several
+times: for the rows themselves, and to number the new ones.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierbook.operators.sequence import global_index
+from courierbook.session import staged
 
 
 def max_id(table: DataFrame) -> int:
@@ -31,26 +34,6 @@ def assign_ids(new_rows: DataFrame, key: str, after: int) -> DataFrame:
     return indexed.withColumn("id", (F.col("_seq") + F.lit(after + 1)).cast("bigint")).drop("_seq")
 
 
-def upsert(current: DataFrame, batch: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Merge ``batch`` (one row per key) into ``current``; returns the whole new table.
-
-    Matched keys take every batch attribute, NULL included (a coalesce would
-    wrongly keep an old value the batch cleared). Output columns: id, key,
-    columns.
-    """
-    cur = current.select("id", key, *[F.col(c).alias(f"_old_{c}") for c in columns])
-    new = batch.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns]).withColumn("_in_batch", F.lit(True))
-    merged = cur.join(new, key, "full_outer")
-    in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
-    merged = merged.select(
-        "id", key, in_batch.alias("_in_batch"),
-        *[F.when(in_batch, F.col(f"_new_{c}")).otherwise(F.col(f"_old_{c}")).alias(c) for c in columns])
-    existing = merged.where(F.col("id").isNotNull())
-    fresh = merged.where(F.col("id").isNull()).drop("id")
-    fresh = assign_ids(fresh, key, max_id(current))
-    return existing.unionByName(fresh).select("id", key, *columns)
-
-
 def keyed_changes(current: DataFrame, batch: DataFrame, key: str, columns: list[str]):
     """Rows an upsert of ``batch`` (one row per key) writes, and the table after it.
 
@@ -61,11 +44,11 @@ def keyed_changes(current: DataFrame, batch: DataFrame, key: str, columns: list[
     large table reads two columns of it (and runtime filters prune the scan).
     """
     ids = current.select("id", key)
-    joined = batch.select(key, *columns).join(ids, key, "left")
+    joined = staged(batch.select(key, *columns).join(ids, key, "left"), "looked-up")
     existing = joined.where(F.col("id").isNotNull())
     fresh = assign_ids(joined.where(F.col("id").isNull()).drop("id"), key, max_id(current))
     changes = existing.unionByName(fresh).select("id", key, *columns)
-    view = current.select("id", key, *columns).join(batch.select(key), key, "left_anti").unionByName(changes)
+    view = current.select("id", key, *columns).join(joined.select(key), key, "left_anti").unionByName(changes)
     return changes, view
 
 
@@ -77,18 +60,11 @@ def new_rows(current: DataFrame, batch: DataFrame, key: str, match: list[str] |
     Returns ``(new, view)`` with ``view`` the table after inserting them.
     """
     on = [*(match or []), key]
-    fresh = batch.dropDuplicates([key]).join(current.select(*on), on, "left_anti")
+    fresh = staged(batch.dropDuplicates([key]).join(current.select(*on), on, "left_anti"), "new-rows")
     fresh = assign_ids(fresh, key, max_id(current)).select(*current.columns)
     return fresh, current.unionByName(fresh)
 
 
-def insert_missing(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Append the batch rows whose key the table lacks; repeats in the batch collapse."""
-    new = batch.dropDuplicates([key]).join(current.select(key), key, "left_anti")
-    fresh = assign_ids(new, key, max_id(current))
-    return current.unionByName(fresh.select(*current.columns))
-
-
 def changed_keys(current: DataFrame, updated: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Keys whose attributes differ between two versions of a table (new keys excluded)."""
     old = current.select(key, *[F.col(c).alias(f"_old_{c}") for c in columns])

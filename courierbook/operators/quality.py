@@ -38,9 +38,23 @@ def check_ranges(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFra
         F.lit(table).alias("table_name"), "rule", F.col("id").cast("bigint").alias("row_id"))
 
 
-def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
-    """Every row sharing a non-null value of ``column`` with another row."""
-    dupes = df.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1").select(column)
+def repeated_keys(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Values of ``column`` that ``rows`` name and ``table`` holds more than once.
+
+    The table is reduced to the values named before it is grouped, so checking
+    a small batch doesn't shuffle a large table.
+    """
+    named = rows.select(column).where(F.col(column).isNotNull())
+    return (table.select(column).join(named, column, "left_semi")
+            .groupBy(column).count().where("count > 1").select(column))
+
+
+def check_unique(df: DataFrame, table: str, column: str, within: DataFrame | None = None) -> DataFrame:
+    """Every row sharing a non-null value of ``column`` with another row of ``df``, or of ``within`` if given."""
+    if within is not None:
+        dupes = repeated_keys(within, df, column)
+    else:
+        dupes = df.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1").select(column)
     return _violations(df.join(dupes, column, "left_semi"), table, F.lit(f"unique:{column}"))
 
 
@@ -84,18 +98,13 @@ def core_rules() -> dict[str, TableRules]:
 
 
 def table_violations(rows: DataFrame, rules: TableRules, tables: dict[str, DataFrame],
-                     unique_over: DataFrame | None = None) -> DataFrame:
-    """All violations of ``rules`` by ``rows``.
-
-    ``unique_over`` is the frame uniqueness is judged on (e.g. table plus
-    batch); only violations of rows in ``rows`` are reported when it is given.
-    """
+                     within: DataFrame | None = None) -> DataFrame:
+    """All violations of ``rules`` by ``rows``; ``within`` is the table that holds them, if they are a part of one."""
     parts = [check_not_null(rows, rules.table, rules.required)]
     if rules.ranges:
         parts.append(check_ranges(rows, rules.table, {c: f() for c, f in rules.ranges.items()}))
-    scope = unique_over if unique_over is not None else rows
     for column in rules.unique:
-        parts.append(check_unique(scope, rules.table, column))
+        parts.append(check_unique(rows, rules.table, column, within))
     for column, parent in rules.references.items():
         parts.append(check_reference(rows, rules.table, column, tables[parent]))
     return reduce(DataFrame.unionByName, parts)
@@ -117,8 +126,8 @@ def flag_batch(table: DataFrame, batch: DataFrame, rules: TableRules,
     """The batch with a ``violations`` array per row (empty when the row passes).
 
     Uniqueness is judged over table plus batch, so a batch row repeating an
-    existing key, or another batch row, is a violation. Each check is a join
-    with a per-key aggregate, never a per-row lookup.
+    existing key, or another batch row, is a violation. The table and its
+    parents are reduced to the keys that the batch names before anything else.
     """
     cols = batch.columns
     scope = table.select(*cols).unionByName(batch.select(*cols))
@@ -127,13 +136,13 @@ def flag_batch(table: DataFrame, batch: DataFrame, rules: TableRules,
     checks += [F.when(~F.coalesce(f(), F.lit(True)), F.lit(f"range:{c}")) for c, f in rules.ranges.items()]
     helpers = []
     for c in rules.unique:
-        dup = (scope.where(F.col(c).isNotNull()).groupBy(c).count().where("count > 1")
-               .select(c, F.lit(True).alias(f"_dup_{c}")))
+        dup = repeated_keys(scope, batch, c).withColumn(f"_dup_{c}", F.lit(True))
         out = out.join(dup, c, "left")
         checks.append(F.when(F.col(f"_dup_{c}").isNotNull(), F.lit(f"unique:{c}")))
         helpers.append(f"_dup_{c}")
     for c, parent in rules.references.items():
-        keys = tables[parent].select(F.col("id").alias(c)).distinct().withColumn(f"_ref_{c}", F.lit(True))
+        keys = (tables[parent].select(F.col("id").alias(c)).join(batch.select(c), c, "left_semi").distinct()
+                .withColumn(f"_ref_{c}", F.lit(True)))
         out = out.join(keys, c, "left")
         checks.append(F.when(F.col(c).isNotNull() & F.col(f"_ref_{c}").isNull(), F.lit(f"reference:{c}")))
         helpers.append(f"_ref_{c}")

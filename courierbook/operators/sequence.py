@@ -7,7 +7,7 @@
 the whole frame: rows are range-partitioned on the full sort key (so a hot key
 is split over several partitions), sorted within partitions and tagged with
 ``monotonically_increasing_id``; one row of counts per partition then gives
-each partition its offset. The frame is checkpointed first because range
+each partition its offset. The frame is staged first because range
 boundaries are sampled and must not change between the two uses.
 
 ``with_previous`` pairs every row with the row before it in the same key by an
@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courierbook.session import staged
+
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -48,7 +50,7 @@ def global_index(df: DataFrame, order: list[str], name: str = "seq") -> DataFram
     """
     ranged = (df.repartitionByRange(*_cols(order)).sortWithinPartitions(*_cols(order))
               .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = staged(ranged, "indexed")
     part = F.shiftright(F.col("_mid"), _PART_BITS)
     stats = ranged.groupBy(part.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"),
                                                     F.min("_mid").alias("_first"))

@@ -127,47 +127,44 @@ def rounded_mean_rating(rating_sum: str = "rating_sum", rating_count: str = "rat
                   (hundredths.cast("decimal(20,0)") / F.lit(100)).cast(schemas.RATING_AVG))
 
 
-def apply_policy(totals: DataFrame, policy: PayoutPolicy = CODED_POLICY) -> DataFrame:
-    """Ledger amounts for aggregated courier-months.
-
-    Adds ``tier`` (name, NULL when unrated), ``commission`` (before any
-    minimum) and the ledger columns. Under the coded rules the minimum is
-    applied once to the month's commission and the reward uses the commission
-    before the minimum; under the written rules every order is paid at least
-    the minimum and the reward includes it.
+def policy_amounts(policy: PayoutPolicy = CODED_POLICY) -> dict[str, Column]:
+    """Ledger amounts as expressions over the columns of :func:`courier_month_totals`.
+
+    Besides the ledger columns there are ``tier`` (name, NULL when unrated),
+    ``commission`` (before any minimum) and ``tier_minimum``. Under the coded
+    rules the minimum is applied once to the month's commission and the reward
+    uses the commission before the minimum; under the written rules every order
+    is paid at least the minimum and the reward includes it.
     """
-    idx = tier_index(F.col("rating_sum"), F.col("rating_count"), policy)
-    total = F.col("total_per_order") if policy.count_each_order_once else F.col("total_per_delivery")
-    rate = _by_tier(F.col("_tier"), [F.lit(t.rate) for t in policy.tiers])
-    minimum = _by_tier(F.col("_tier"), [F.lit(t.minimum) for t in policy.tiers])
-    df = totals.withColumn("_tier", idx).withColumn("_total", total.cast(schemas.AMOUNT))
-    commission = (F.col("_total") * rate).cast(schemas.DERIVED_AMOUNT)
-    df = df.withColumn("commission", commission)
+    tier = tier_index(F.col("rating_sum"), F.col("rating_count"), policy)
+    total = F.col("total_per_order" if policy.count_each_order_once else "total_per_delivery").cast(schemas.AMOUNT)
+    minimum = _by_tier(tier, [F.lit(t.minimum) for t in policy.tiers])
+    commission = (total * _by_tier(tier, [F.lit(t.rate) for t in policy.tiers])).cast(schemas.DERIVED_AMOUNT)
     if policy.minimum_per_order:
-        pay = _by_tier(F.col("_tier"), [F.col(f"order_pay_{i}") for i in range(len(policy.tiers))])
+        pay = _by_tier(tier, [F.col(f"order_pay_{i}") for i in range(len(policy.tiers))])
     else:
-        pay = F.when(F.col("commission") < minimum, minimum).otherwise(F.col("commission"))
-    df = df.withColumn("courier_order_sum", pay.cast(schemas.DERIVED_AMOUNT))
+        pay = F.when(commission < minimum, minimum).otherwise(commission)
+    pay = pay.cast(schemas.DERIVED_AMOUNT)
     tips = F.col("tips").cast(schemas.AMOUNT)
-    reward_base = F.col("courier_order_sum") if policy.reward_includes_minimum else F.col("commission")
-    df = df.withColumn("courier_reward_sum",
-                       (reward_base + tips * F.lit(policy.tip_share)).cast(schemas.DERIVED_AMOUNT))
-    return df.select(
-        *KEY,
-        F.col("orders_count").cast("bigint").alias("orders_count"),
-        F.col("_total").alias("orders_total_sum"),
-        rounded_mean_rating().alias("rate_avg"),
-        (F.col("_total") * F.lit(policy.processing_fee)).cast(schemas.DERIVED_AMOUNT).alias("order_processing_fee"),
-        "courier_order_sum",
-        tips.alias("courier_tips_sum"),
-        "courier_reward_sum",
-        _by_tier(F.col("_tier"), [F.lit(t.name) for t in policy.tiers]).alias("tier"),
-        "commission",
-        _by_tier(F.col("_tier"), [F.lit(t.minimum) for t in policy.tiers]).alias("tier_minimum"),
-        "deliveries",
-        "rating_sum",
-        "rating_count",
-    )
+    reward_base = pay if policy.reward_includes_minimum else commission
+    return {
+        "orders_count": F.col("orders_count").cast("bigint"),
+        "orders_total_sum": total,
+        "rate_avg": rounded_mean_rating(),
+        "order_processing_fee": (total * F.lit(policy.processing_fee)).cast(schemas.DERIVED_AMOUNT),
+        "courier_order_sum": pay,
+        "courier_tips_sum": tips,
+        "courier_reward_sum": (reward_base + tips * F.lit(policy.tip_share)).cast(schemas.DERIVED_AMOUNT),
+        "tier": _by_tier(tier, [F.lit(t.name) for t in policy.tiers]),
+        "commission": commission,
+        "tier_minimum": minimum,
+    }
+
+
+def apply_policy(totals: DataFrame, policy: PayoutPolicy = CODED_POLICY) -> DataFrame:
+    """The amounts of :func:`policy_amounts` for aggregated courier-months, with their counts."""
+    amounts = [column.alias(name) for name, column in policy_amounts(policy).items()]
+    return totals.select(*KEY, *amounts, "deliveries", "rating_sum", "rating_count")
 
 
 def with_courier_names(ledger: DataFrame, couriers: DataFrame) -> DataFrame:

@@ -172,7 +172,7 @@ def upsert(spark: SparkSession, root: str) -> DataFrame:
     _, couriers = _window_records(spark, root)
     ok = core_loads.courier_candidates(couriers).where(F.size("reasons") == 0)
     latest = latest_by(ok, ["object_id"], fj.RECORD_ORDER, ["name"])
-    return merge.upsert(wh.couriers, latest, "object_id", ["name"])
+    return merge.keyed_changes(wh.couriers, latest, "object_id", ["name"])[1]
 
 
 def insert_missing(spark: SparkSession, root: str) -> DataFrame:
@@ -180,7 +180,7 @@ def insert_missing(spark: SparkSession, root: str) -> DataFrame:
     wh = read_stored_warehouse(spark, root)
     deliveries, _ = _window_records(spark, root)
     rows = core_loads.calendar_rows(core_loads.feed_timestamps(deliveries))
-    return merge.insert_missing(wh.calendar, rows, "timestamp")
+    return merge.new_rows(wh.calendar, rows, "timestamp", match=["year", "month"])[1]
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from courierbook import schemas
 from courierbook.functions import feed_json as fj
 from courierbook.operators.sequence import earliest_by, global_index, latest_by, with_previous
+from courierbook.session import staged
 from courierbook.sources.pages import live_pages
 from courierbook.sources.tables import read_pages, read_table
 
@@ -145,7 +146,8 @@ def rating_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries whose rating changed after first being loaded; NULL counts as a value."""
     facts = read_table(spark, root, "delivery_facts").select(
         F.col("object_id").alias("delivery_id"), F.col("rate").cast("int").alias("rate"))
-    seq = _stored_then_fed(facts, valid_delivery_records(spark, root), "rate")
+    # Staged: the pages are parsed once, though the sequence is read several times below.
+    seq = staged(_stored_then_fed(facts, valid_delivery_records(spark, root), "rate"), "ratings")
     # Only sequences holding two different values (NULL counted as one) can change;
     # finding them is a partial aggregate, so only those rows are ordered below.
     varied = seq.groupBy("delivery_id").agg(

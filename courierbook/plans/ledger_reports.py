@@ -48,21 +48,16 @@ def payouts_due(spark: SparkSession, root: str) -> DataFrame:
 def ledger_policy_diff_of(wh: Warehouse) -> DataFrame:
     """Coded against written pay per courier and settlement month.
 
-    Both policies are applied to one aggregation: the per-order pay of every
+    Both policies are columns of one aggregated row: the per-order pay of every
     written tier is computed in the same pass as the coded totals.
     """
     totals = settlement.courier_month_totals(settlement.settlement_facts(wh), WRITTEN_POLICY)
     totals = totals.join(wh.couriers.select(F.col("id").alias("courier_id")), "courier_id", "left_semi")
-    coded = settlement.apply_policy(totals, CODED_POLICY).select(
-        *KEY, F.col("courier_order_sum").alias("code_order_sum"),
-        F.col("courier_reward_sum").alias("code_reward_sum"))
-    written = settlement.apply_policy(totals, WRITTEN_POLICY).select(
-        *KEY, F.col("courier_order_sum").alias("prose_order_sum"),
-        F.col("courier_reward_sum").alias("prose_reward_sum"))
-    both = coded.join(written, KEY)
-    return both.withColumn(
-        "reward_gap",
-        (F.col("prose_reward_sum") - F.col("code_reward_sum")).cast("decimal(21,4)"))
+    coded, written = settlement.policy_amounts(CODED_POLICY), settlement.policy_amounts(WRITTEN_POLICY)
+    return totals.select(
+        *KEY, coded["courier_order_sum"].alias("code_order_sum"), coded["courier_reward_sum"].alias("code_reward_sum"),
+        written["courier_order_sum"].alias("prose_order_sum"), written["courier_reward_sum"].alias("prose_reward_sum"),
+        (written["courier_reward_sum"] - coded["courier_reward_sum"]).cast("decimal(21,4)").alias("reward_gap"))
 
 
 def ledger_policy_diff(spark: SparkSession, root: str) -> DataFrame:

@@ -6,13 +6,14 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from courierbook import schemas
 from courierbook.operators import settlement
 from courierbook.plans import integrity, ledger_reports
 from courierbook.plans.oracles import reference_sql
 from courierbook.policy import CODED_POLICY, WRITTEN_POLICY
-from courierbook.sources.tables import Warehouse
+from courierbook.sources.tables import Warehouse, read_stored_warehouse
 from conftest import assert_same_rows, duckdb_rows
 
 SQL = reference_sql()
@@ -92,7 +93,6 @@ def test_order_delivered_twice_counts_once_but_sums_twice(spark):
 
 
 def test_month_filter_reaches_the_scan(spark, sf01):
-    from courierbook.sources.tables import read_stored_warehouse
     df = settlement.courier_ledger(read_stored_warehouse(spark, sf01), order_months=[(2023, 5)])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(date,2023-05-01)" in plan
@@ -115,3 +115,45 @@ def test_ledger_restatement_marks_added_removed_and_changed_rows(spark):
     got = {(r.courier_id, r.change, r.old_reward, r.new_reward)
            for r in ledger_restatement_of(before, after).collect()}
     assert got == {(3, "changed", d(7), d(8)), (4, "removed", d(6), None), (5, "added", None, d(9))}
+
+
+def test_approximate_counts_stay_within_two_percent(spark, sf01):
+    month = ["settlement_year", "settlement_month"]
+    exact = settlement.settlement_facts(read_stored_warehouse(spark, sf01)).groupBy(*month).agg(
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("courier_id").alias("couriers"))
+    rows = ledger_reports.approx_monthly_activity(spark, sf01).join(exact, month).collect()
+    assert len(rows) == exact.count() > 0
+    for r in rows:
+        assert abs(r.approx_orders - r.orders) <= 0.02 * r.orders
+        assert abs(r.approx_couriers - r.couriers) <= 0.02 * r.couriers
+
+
+def test_delivery_time_quantiles_have_their_rank(spark, sf01):
+    times = ledger_reports._deliveries_with_times(read_stored_warehouse(spark, sf01)).select(
+        F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"),
+        (F.timestamp_diff("MICROSECOND", "order_ts", "delivery_ts") / 60_000_000.0).alias("minutes"))
+    found = ledger_reports.delivery_time_quantiles(spark, sf01)
+    ranks = times.join(found, ["order_year", "order_month"]).groupBy("order_year", "order_month").agg(*[
+        F.avg(F.expr(f"double(minutes {sign} p{q}_minutes)")).alias(f"{name}{q}")
+        for q in (50, 90) for name, sign in (("below", "<"), ("up_to", "<="))]).collect()
+    assert ranks
+    for r in ranks:
+        for q in (50, 90):
+            assert r[f"below{q}"] <= q / 100 + 0.002 and r[f"up_to{q}"] >= q / 100 - 0.002
+
+
+def test_tier_changes_compare_with_the_month_before(spark, tmp_path):
+    stamps = [dt.datetime(2023, month, 10, 12) for month in (5, 6, 8, 9)]
+    ratings = [5, 3, 3, None]
+    tables = {
+        "courier_dim": spark.createDataFrame([(1, "c1", "Courier One")], schemas.COURIERS),
+        "calendar_dim": spark.createDataFrame(
+            [(i, s.year, s.month, s.day, s.date(), s) for i, s in enumerate(stamps)], schemas.CALENDAR),
+        "order_facts": spark.createDataFrame([(i, f"o{i}", i, Decimal(100)) for i in range(4)], schemas.ORDERS),
+        "delivery_facts": spark.createDataFrame(
+            [(i, f"d{i}", i, "a", 1, r, i, Decimal(0)) for i, r in enumerate(ratings)], schemas.DELIVERIES)}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = ledger_reports.courier_tier_changes(spark, str(tmp_path)).orderBy("settlement_month").collect()
+    assert [r.changed for r in rows] == [False, True, False, True]
+    assert [r.previous_tier for r in rows] == [None, *(r.tier for r in rows[:-1])]

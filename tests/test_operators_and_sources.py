@@ -91,6 +91,13 @@ def test_checked_append_fail_and_quarantine_modes(spark, sf001):
     assert spark.read.parquet(store.path("quarantine/core_deliveries")).count() == 3
 
 
+def test_written_rows_are_checked_for_keys_that_the_table_has_already(spark):
+    table = spark.createDataFrame([(1, "a", "x"), (2, "b", "x"), (2, "c", "x"), (3, "b", "x")], schemas.COURIERS)
+    rules = quality.core_rules()["couriers"]
+    found = quality.table_violations(table.where("object_id = 'c'"), rules, {}, within=table).collect()
+    assert [tuple(r) for r in found] == [("couriers", "unique:id", 2)]
+
+
 def test_streaming_monitor_equals_daily_feed_volume(spark, sf01, tmp_path):
     from courierbook.streaming.monitor import run_monitor
     from courierbook.streaming.sources import page_stream
