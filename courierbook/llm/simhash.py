@@ -95,7 +95,8 @@ def bucket_keys(fingerprints: np.ndarray, errors: np.ndarray) -> tuple[np.ndarra
 
 
 def near(a: np.ndarray, b: np.ndarray, most_bits: int) -> np.ndarray:
-    return np.bitwise_count(a ^ b) <= most_bits
+    """Whether the fingerprints differ in few bits; of signed numbers NumPy would count the absolute value's bits."""
+    return np.bitwise_count((a ^ b).view(np.uint64)) <= most_bits
 
 
 def links_in_bucket(members: np.ndarray, most_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:

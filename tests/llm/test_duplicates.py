@@ -23,6 +23,20 @@ def test_any_two_fingerprints_within_three_bits_share_a_key():
     assert {owner for _, owner in keys[0] & keys[1]} == set(range(len(first)))
 
 
+def differing_bits(a: int, b: int) -> int:
+    return ((int(a) ^ int(b)) & (1 << 64) - 1).bit_count()
+
+
+def test_links_count_the_highest_bit_like_any_other(spark):
+    flips = [0, 1 << 63, 1 << 63 | 1, 1 << 63 | 1 << 40 | 1, 1 << 63 | 7, 7, 15]
+    for base in (0, 0x0123456789ABCDEF, 0xFEDCBA9876543210):
+        a, b = (np.array(v, dtype=np.uint64).view(np.int64) for v in ([base] * len(flips), [base ^ f for f in flips]))
+        assert simhash.near(a, b, 3).tolist() == [differing_bits(x, y) <= 3 for x, y in zip(a, b)]
+    pairs = [(5 << 32, 5 << 32 ^ 1 - 2 ** 63), (-1, 2 ** 63 - 1 - (1 << 40) - 1)]
+    prints = spark.createDataFrame([(p,) for pair in pairs for p in pair], "fingerprint bigint")
+    assert {frozenset(r) for r in simhash.link_fingerprints(prints).collect()} == {frozenset(p) for p in pairs}
+
+
 def test_groups_equal_a_comparison_of_all_pairs(make_docs):
     base = words(1, 400)
     texts = [base, base, base.replace(" ", "  ").upper(), base + " end", words(2, 300), None, "", " \n", "one", "one two"]
@@ -31,7 +45,7 @@ def test_groups_equal_a_comparison_of_all_pairs(make_docs):
     assert [r.fingerprint for r in rows] == prints.tolist()
     group = list(range(1, len(texts) + 1))
     for _ in texts:
-        group = [min(g for g, p in zip(group, prints) if np.bitwise_count(p ^ own) <= 3) for own in prints]
+        group = [min(g for g, p in zip(group, prints) if differing_bits(p, own) <= 3) for own in prints]
     assert [r.component_id for r in rows] == group
     assert group[:3] == [1, 1, 1] and group[5:8] == [6, 6, 6]
 
