@@ -6,7 +6,8 @@ next piece of a sequence is the one whose needs, as shares of the three limits,
 have the largest dot product with what is left of them; it fills the scarcest
 room with the piece that uses most of it. When none fits whole, the best one is
 cut and its rest goes on waiting, so sequences are full except where segments or
-loss tokens run out first.
+loss tokens run out first. However many short pieces wait, no sequence is closed
+before they reach one of its limits.
 
 What a task has left in the end goes into sequences whose lengths are powers of
 two, so that no padding is needed there either.
@@ -44,7 +45,7 @@ class Limits:
 
 
 class Packer:
-    """Packs a stream of documents; ``pool`` documents wait at a time."""
+    """Packs a stream of documents; ``pool`` documents wait at a time, or more if they are too short for a sequence."""
 
     def __init__(self, limits: Limits, first_sequence: int = 0, pool: int = 256):
         self.limits = np.array([limits.tokens, limits.segments, limits.loss_tokens], dtype=np.float64)
@@ -56,15 +57,20 @@ class Packer:
     def add(self, doc_id, ids: np.ndarray, loss_from: int) -> None:
         self._wait((doc_id, ids, 0, loss_from))
         self.tokens += len(ids)
-        while len(self.waiting) >= self.pool or self.tokens >= self.pool * self.limits[0]:
+        while (len(self.waiting) >= self.pool or self.tokens >= self.pool * self.limits[0]) and self._reaches_a_limit():
             self._fill(int(self.limits[0]))
 
     def finish(self) -> None:
         while self.waiting:
             self._fill(min(int(self.limits[0]), 1 << self.tokens.bit_length() - 1))
 
+    def _reaches_a_limit(self) -> bool:
+        return bool((self.needs[:len(self.waiting)].sum(axis=0) >= self.limits).any())
+
     def _wait(self, piece: tuple) -> None:
         _, ids, start, loss_from = piece
+        if len(self.waiting) == len(self.needs):
+            self.needs = np.concatenate([self.needs, np.zeros_like(self.needs)])
         self.needs[len(self.waiting)] = len(ids) - start, 1, len(ids) - max(start, loss_from)
         self.waiting.append(piece)
 

@@ -102,5 +102,20 @@ def test_packing_is_an_exact_partition_of_the_ids(make_docs):
         assert sum(n for _, n, _ in own) <= 256 and len(own) <= 8 and sum(x for _, _, x in own) <= 200
 
 
+def test_short_documents_fill_whole_sequences():
+    for length, limits in ((6, packing.Limits(segments=1000)), (3, packing.Limits(segments=4096)), (6, packing.Limits()),
+                           (6, packing.Limits(loss_tokens=2000))):
+        packer = packing.Packer(limits)
+        for doc_id in range(5000):
+            packer.add(doc_id, np.arange(length), 1)
+        closed = {}
+        for _, _, ids, _, sequence, _, loss in packer.placed:
+            closed.setdefault(sequence, []).append((len(ids), 1, loss))
+        packer.finish()
+        assert sum(len(p[2]) for p in packer.placed) == 5000 * length
+        most = (limits.tokens, limits.segments, limits.loss_tokens)
+        assert closed and all(any(np.sum(own, axis=0) == most) for own in closed.values())
+
+
 def test_tokenizer_file_is_named_by_the_environment():
     assert os.path.exists(packing.default_tokenizer())
