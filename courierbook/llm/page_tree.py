@@ -8,6 +8,8 @@ from html import unescape
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    # A self-closing svg has no content. A slash at the end of a value without quotes belongs to the value.
+    r"|<svg(?=[\s/])(?:\s++|/(?!>)|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+))?+)*+/>"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from courierbook.llm import decontamination, packing, page_text, quality_compression, quality_rules
 from courierbook.llm.boosted_trees import fit_trees
 from courierbook.llm.labelled_pages import labelled_pages
+from courierbook.llm.page_tree import parse_page
 
 
 def test_main_text_of_pages(spark):
@@ -26,6 +27,13 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in rows] == ["A & B\nOne two.\nThree four.", "One two.\nSee this.", "", "", ""]
 
 
+def test_text_after_a_self_closing_svg_stays():
+    text = lambda html: "".join(t for _, t in parse_page(html).texts)
+    for icon in ("<svg/>", "<svg class='i'/>", '<SVG a="x>y" b=1 />', "<svg\nhidden/>", "<svg><path d=''/>no</svg>",
+                 "<svg class=i/>no</svg>", "<svg viewBox='0 0 1 1'>no</svg>"):
+        assert text(f"<article><p>One {icon} two</p><p>three</p></article>") == "One  twothree", icon
+
+
 def test_page_model_on_its_labelled_pages():
     model = page_text.train_model(labelled_pages())
     wrong = [(p > 0.5) != label for tree, labels in labelled_pages() for p, label in zip(model.content(tree), labels)]
