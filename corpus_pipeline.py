@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from courierbook.llm.common import read_table, stage
+from courierbook.llm.common import read_table, stage, whole_text
 from courierbook.llm.decontamination import find_contamination, is_contaminated
 from courierbook.llm.packing import default_tokenizer, pack_documents
 from courierbook.llm.personal_data import learn_spans, mask_personal_data
@@ -28,13 +28,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group.
 
-    Rows that repeat an id are copies too, and one of them stays. Rows without an
-    id can't be told apart by it and all stay.
+    Rows are told apart by id and text, so different texts under one id are
+    documents of their own. A row without an id stays only if no copy has one,
+    and of rows that repeat both id and text one stays.
     """
-    groups = simhash_groups(docs.where(F.col("doc_id").isNotNull()))
-    first = stage(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept_ids")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    no_id = F.col("doc_id").isNull()
+    key = F.struct(no_id.alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.sha2(whole_text(), 256).alias("text_sha256"))
+    groups = simhash_groups(docs.select(key.alias("doc_id"), "text"))
+    first = stage(groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key")).distinct(), "kept_rows")
+    return (docs.withColumn("row_key", key).join(first, "row_key", "left_semi").dropDuplicates(["row_key"])
+            .select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -165,7 +165,8 @@ def link_fingerprints(fingerprints: DataFrame, most_bits: int = MOST_BITS) -> Da
 def simhash_groups(documents: DataFrame, shingle: int = 3, most_bits: int = MOST_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for each row; component_id is the smallest doc_id reachable by links.
 
-    Rows with a null id take part and get the component of the others.
+    Rows with a null id take part and get the component of the others. Ids may be of any type
+    that has an order.
     """
     prints = stage(map_rows(
         documents.select("doc_id", "text"),

@@ -7,6 +7,7 @@ import pytest
 from sample_texts import make_docs, words
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_near_copies
 from courierbook.llm import repeated_passages, simhash
 from courierbook.llm.components import connected_components
 from courierbook.llm.suffix_sorting import sort_strings
@@ -50,6 +51,13 @@ def test_groups_equal_a_comparison_of_all_pairs(make_docs):
     assert group[:3] == [1, 1, 1] and group[5:8] == [6, 6, 6]
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    a, b, c, d = (words(i, 300) for i in range(20, 24))
+    rows = [(1, a), (1, b), (None, a), (None, c), (None, c), (2, d), (2, d), (3, d.upper()), (4, None), (None, "")]
+    kept = keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (1, b), (None, c), (2, d), (4, None)], key=str)
+
+
 def test_no_documents(make_docs):
     none = make_docs("x").where("false")
     assert simhash.simhash_groups(none).count() == 0
