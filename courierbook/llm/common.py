@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -66,6 +67,12 @@ def slices(batch: pa.RecordBatch, most: int = SLICE_CHARS) -> Iterator[pa.Record
         yield batch.slice(start, rows)
 
 
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one run after another."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
 def whole_text(column: str = "text"):
     """The text column with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
