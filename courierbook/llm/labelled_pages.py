@@ -28,6 +28,16 @@ BODIES = [
     "<header><h1>Bridge opened</h1></header><p>{0}</p><table><tr><td>Length</td><td>90 m</td></tr></table>",
     "<h1>Bridge</h1><p><span>{0}</span> <em>{0}</em> <code>x</code></p><h3>After</h3><figure><figcaption>{0}</figcaption></figure>",
     "<h1>Bridge</h1><p><b>{0}</p><p>{0}</p><ol><li><p>{0}</p></li></ol>",
+    "{0}{0}<br>{0}<p>{0}</p>",
+]
+#: Pages that are hardly more than their text.
+BARE = [
+    "<x-content>{}</x-content>", "<html><body><x-content>{}</x-content></body></html>",
+    "<html><head><meta></head><body><x-content>{}</x-content></body></html>", "<body><x-content><p>{}</p></x-content></body>",
+    "<x-content><article><p>{}</p></article></x-content>", "<x-content><article><p>{}</p><p>Yes.</p></article></x-content>",
+    "<html><body><x-content><article><h1>Bridge</h1><p>{}</p><p>Yes.</p></article></x-content></body></html>",
+    "<html><body><nav>{menu}</nav><x-content>{}</x-content></body></html>",
+    "<html><body><x-content>{}</x-content><footer>{menu}</footer></body></html>",
 ]
 LINKS = "<a href='/a'>Home</a>", "<a href='/b'>News</a>", "<a href='/c'>About us</a>"
 MENU = "<ul>" + "".join(f"<li>{a}</li>" for a in LINKS) + "</ul>"
@@ -42,6 +52,8 @@ BEFORE = [
 AFTER = [
     "<footer>&copy; The Daily Page. All rights reserved.</footer>", f'<aside class="sidebar"><h3>More</h3>{MENU}</aside>',
     f'<div id="comments" class="comments"><h3>Comments</h3><div class="comment"><p>{SENTENCE}</p></div></div>',
+    f'<div class="reader-comments"><h4>Readers say</h4><p>{SENTENCE}</p><p>I liked it.</p></div>',
+    f'<div class="user-comments comment-list"><p>{SENTENCE}{SENTENCE}</p></div>',
     f'<section class="comments"><ol><li class="comment"><p>I was there. {SENTENCE}</p></li></ol></section>',
     f'<div class="footer bottom"><p>{SENTENCE}</p>{MENU}</div>', f'<div class="newsletter subscribe signup">{FORM}</div>',
     f'<div class="related recommended">{MENU}</div>', '<div class="advert advertisement sponsored promo ads"><p>Buy a lamp.</p></div>',
@@ -61,10 +73,13 @@ def labelled_pages() -> Iterator[tuple[PageTree, list[bool]]]:
         inside = AFTER[(5 * number + 1) % len(AFTER)] if number % 2 == 0 else ""
         marked = "<x-content>" + holder.format(body.format(SENTENCE) + f"<x-other>{inside}</x-other>") + "</x-content>"
         yield _without_marks(parse_page(f"<html><head><meta></head><body>{before}{marked}{after}</body></html>"))
+    for page, text in product(BARE, ("Yes.", "See <a href='/x'>this</a>", SENTENCE, SENTENCE * 3, f"{SENTENCE}<br>{SENTENCE}", f"{SENTENCE}<b>{SENTENCE}</b>")):
+        for _ in range(3):
+            yield _without_marks(parse_page(page.replace("{menu}", MENU).format(text)))
 
 
 def _without_marks(tree: PageTree) -> tuple[PageTree, list[bool]]:
-    """Take the marks' elements out and label what they hold."""
+    """Take the marks' elements out and label what they hold; an element with content right in it is content too."""
     number, content, plain = [0], [False], PageTree(texts=[])
     for i in range(1, len(tree.tag)):
         above = tree.parent[i]
@@ -79,4 +94,7 @@ def _without_marks(tree: PageTree) -> tuple[PageTree, list[bool]]:
         plain.parent.append(number[above])
     plain.texts = [(number[e] if e >= 0 else e, text) for e, text in tree.texts]
     kept = [False] + [content[i] for i in range(1, len(tree.tag)) if not tree.tag[i].startswith("x-")]
+    for element, text in tree.texts:
+        if element >= 0 and tree.tag[element] == "x-content" and text.strip():
+            kept[number[element]] = True
     return plain, kept

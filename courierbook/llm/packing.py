@@ -9,8 +9,8 @@ cut and its rest goes on waiting, so sequences are full except where segments or
 loss tokens run out first. However many short pieces wait, no sequence is closed
 before they reach one of its limits.
 
-What a task has left in the end goes into sequences whose lengths are powers of
-two, so that no padding is needed there either.
+A sequence that can't be full, because another limit was met or because a task has
+nothing left, ends at a power of two tokens, where no padding is needed either.
 
 A document is its token ids followed by one end id. With a ``prompt`` column the
 prompt's tokens come first and don't count in the loss. A null text or prompt is
@@ -50,12 +50,12 @@ class Packer:
     def __init__(self, limits: Limits, first_sequence: int = 0, pool: int = 256):
         self.limits = np.array([limits.tokens, limits.segments, limits.loss_tokens], dtype=np.float64)
         self.needs = np.zeros((2 * pool, 3))  # tokens, segments and loss tokens of each waiting piece
-        self.waiting: list[tuple] = []  # document, its ids, where the piece starts, where the loss starts
+        self.waiting: list[tuple] = []  # document and its length, its ids up to the piece's end, the piece's start, the loss's start
         self.pool, self.tokens, self.sequence = pool, 0, first_sequence
         self.placed: list[tuple] = []
 
     def add(self, doc_id, ids: np.ndarray, loss_from: int) -> None:
-        self._wait((doc_id, ids, 0, loss_from))
+        self._wait(((doc_id, len(ids)), ids, 0, loss_from))
         self.tokens += len(ids)
         while (len(self.waiting) >= self.pool or self.tokens >= self.pool * self.limits[0]) and self._reaches_a_limit():
             self._fill(int(self.limits[0]))
@@ -81,24 +81,41 @@ class Packer:
         return piece
 
     def _fill(self, tokens: int) -> None:
-        """Close one sequence of ``tokens`` tokens, or fewer if another limit is met first."""
+        """Close one sequence of ``tokens`` tokens; if another limit is met first, of the next lower power of two."""
         left, offset = np.array([tokens, *self.limits[1:]]), 0
+        chosen: list[tuple] = []
         while self.waiting and left.min() >= 1:
             needs = self.needs[:len(self.waiting)]
             worth = (needs / self.limits) @ (left / self.limits)
             fits = (needs <= left).all(axis=1)
             best = int(np.argmax(np.where(fits, worth, -1) if fits.any() else worth))
-            doc_id, ids, start, loss_from = self._take(best)
+            document, ids, start, loss_from = self._take(best)
             end = len(ids) if fits[best] else int(min(start + left[0], max(start, loss_from) + left[2]))
-            loss = max(0, end - max(start, loss_from))
-            self.placed.append((doc_id, start, ids[start:end], len(ids), self.sequence, offset, loss))
-            left -= end - start, 1, loss
+            chosen.append((document, ids, start, end, loss_from))
+            left -= end - start, 1, max(0, end - max(start, loss_from))
             offset += end - start
-            self.tokens -= end - start
             if end < len(ids):
-                self._wait((doc_id, ids, end, loss_from))
+                self._wait((document, ids, end, loss_from))
+        if offset < tokens:
+            self._give_back(chosen, offset - (1 << offset.bit_length() - 1))
+        offset = 0
+        for (doc_id, total), ids, start, end, loss_from in chosen:
+            loss = max(0, end - max(start, loss_from))
+            self.placed.append((doc_id, start, ids[start:end], total, self.sequence, offset, loss))
+            offset += end - start
+        self.tokens -= offset
         self.sequence += 1
 
+    def _give_back(self, chosen: list[tuple], tokens: int) -> None:
+        """Let the last ``tokens`` tokens of a sequence wait again, whole pieces or the end of one."""
+        while tokens:
+            document, ids, start, end, loss_from = chosen.pop()
+            cut = max(start, end - tokens)
+            self._wait((document, ids[:end], cut, loss_from))
+            tokens -= end - cut
+            if cut > start:
+                chosen.append((document, ids, start, cut, loss_from))
+
 
 def pack_documents(documents: DataFrame, tokenizer: str, limits: Limits = Limits(), with_ids: bool = True) -> DataFrame:
     """One row per piece of a document: where it comes from and its place in a sequence.

@@ -2,9 +2,10 @@
 
 Each element is either content or not. The model has a potential for each element,
 from its tag, the words in its class, id and role, how much text it holds and how
-much of that is links, and one for each pair of parent and child. Messages go up
-the tree and down again (sum-product), which gives every element's probability of
-being content given the whole page. The potentials are learnt from labelled pages.
+much of that is links, and one for each pair of parent and child. Text right in the
+page's body counts for the body. Messages go up the tree and down again
+(sum-product), which gives every element's probability of being content given the
+whole page. The potentials are learnt from labelled pages.
 
 The text of content elements is put together block by block: character references
 decoded, white space within a block one space, blocks joined by a line break.
@@ -27,6 +28,8 @@ from courierbook.llm.labelled_pages import labelled_pages
 from courierbook.llm.page_tree import INLINE, PageTree, parse_page
 
 WORD = re.compile(r"[a-z]+")
+#: Elements that hold everything; they are content only if text stands right in them.
+WHOLE = ("page", "html", "body")
 
 
 def element_features(tree: PageTree) -> list[set[str]]:
@@ -35,14 +38,16 @@ def element_features(tree: PageTree) -> list[set[str]]:
     size, linked = [0] * count, [0] * count
     for element, text in tree.texts:
         if element >= 0:
-            size[element] += len(text)
+            size[element] += len(text) if text.strip() else 0
+    direct = [min(n, 4000).bit_length() // 3 for n in size]
     for i in range(count - 1, 0, -1):  # children come after their parents
         if tree.tag[i] == "a":
             linked[i] = size[i]
         size[tree.parent[i]] += size[i]
         linked[tree.parent[i]] += linked[i]
     return [{f"tag {tree.tag[i]}", f"size {min(size[i], 4000).bit_length() // 3}",
-             f"links {2 * linked[i] > size[i]}", *WORD.findall(tree.names[i])} for i in range(count)]
+             f"links {2 * linked[i] > size[i]}", *WORD.findall(tree.names[i]),
+             *[f"direct {direct[i]}"] * (tree.tag[i] in WHOLE)} for i in range(count)]
 
 
 @dataclass(frozen=True)

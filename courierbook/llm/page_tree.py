@@ -6,12 +6,15 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
+# A quote opens a value only right after the equals sign; elsewhere it is a character like any other.
+ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+"
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--.*?(?:-->|(?P<open_comment>\Z))"
     # A self-closing svg has no content. A slash at the end of a value without quotes belongs to the value.
     r"|<svg(?=[\s/])(?:\s++|/(?!>)|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+))?+)*+/>"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)\b" + ATTRIBUTES +
+    r">.*?(?:</(?P=raw)\s*>|(?P<open_raw>\Z))"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>" + ATTRIBUTES + r")>"
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,10 +37,11 @@ class PageTree:
 
 def parse_page(html: str) -> PageTree:
     tree, open_elements, at = PageTree(), [0], 0
-    for found in MARKUP.finditer(html):
+    # No tag ends after the last ">", so none is looked for there.
+    for found in MARKUP.finditer(html, 0, html.rfind(">") + 1):
         if found.start() > at:
             tree.texts.append((open_elements[-1], unescape(html[at:found.start()])))
-        at = found.end()
+        at = len(html) if found["open_comment"] is not None or found["open_raw"] is not None else found.end()
         tag = (found["tag"] or "").lower()
         if not tag:
             continue

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -34,6 +35,29 @@ def test_text_after_a_self_closing_svg_stays():
         assert text(f"<article><p>One {icon} two</p><p>three</p></article>") == "One  twothree", icon
 
 
+def test_text_of_bare_and_careless_pages():
+    model = page_text.train_model(labelled_pages())
+    long = "The bridge across the river was opened after a long winter of work."
+    for html, text in {
+        "<html><body>text</body></html>": "text", "A page of plain text": "A page of plain text", "5 > 4 and 3 < 4": "5 > 4 and 3 < 4",
+        "<article><p title=it's>One of two.</p><p>Second it's here.</p></article>": "One of two.\nSecond it's here.",
+        f'<article><p>{long} See <a href="x"">this link</a></p></article>': f"{long} See this link",
+        f'<article><p>{long}</p><div class="reader-comments"><p>I liked it very much.</p></div></article>': long,
+        f"<body><nav><a href=/>Home</a></nav>{long}<p>{long}</p><!-- cut off <p>{long}</p>": f"{long}\n{long}",
+    }.items():
+        assert page_text.main_text(html, model) == text
+
+
+def test_parsing_takes_time_in_proportion_to_length():
+    for part in ("<svg ", "<svg a='", "<p <p ", "<!-- ", "<title>", "<a b=\"", "<a>"):
+        times = []
+        for count in (10_000, 80_000):
+            start = time.process_time()
+            parse_page(part * count)
+            times.append(time.process_time() - start)
+        assert times[1] < 20 * max(times[0], 0.02), part
+
+
 def test_page_model_on_its_labelled_pages():
     model = page_text.train_model(labelled_pages())
     wrong = [(p > 0.5) != label for tree, labels in labelled_pages() for p, label in zip(model.content(tree), labels)]
@@ -110,19 +134,26 @@ def test_packing_is_an_exact_partition_of_the_ids(make_docs):
         assert sum(n for _, n, _ in own) <= 256 and len(own) <= 8 and sum(x for _, _, x in own) <= 200
 
 
-def test_short_documents_fill_whole_sequences():
-    for length, limits in ((6, packing.Limits(segments=1000)), (3, packing.Limits(segments=4096)), (6, packing.Limits()),
-                           (6, packing.Limits(loss_tokens=2000))):
-        packer = packing.Packer(limits)
-        for doc_id in range(5000):
-            packer.add(doc_id, np.arange(length), 1)
-        closed = {}
-        for _, _, ids, _, sequence, _, loss in packer.placed:
-            closed.setdefault(sequence, []).append((len(ids), 1, loss))
-        packer.finish()
-        assert sum(len(p[2]) for p in packer.placed) == 5000 * length
-        most = (limits.tokens, limits.segments, limits.loss_tokens)
-        assert closed and all(any(np.sum(own, axis=0) == most) for own in closed.values())
+def test_short_documents_leave_no_padding():
+    """Whichever limit is met first, a sequence is full or ends at a power of two."""
+    for limits in (packing.Limits(), packing.Limits(segments=4096), packing.Limits(segments=7), packing.Limits(loss_tokens=2000)):
+        for length in (1, 2, 3, 5, 6, 7, 8, 700):
+            packer = packing.Packer(limits)
+            for doc_id in range(3000):
+                packer.add(doc_id, np.arange(length), 1)
+            packer.finish()
+            pieces = {}
+            for doc_id, start, ids, total, sequence, offset, loss in packer.placed:
+                pieces.setdefault(doc_id, []).append((start, ids.tolist()))
+                assert total == length
+            assert all(sum((ids for _, ids in sorted(own)), []) == list(range(length)) for own in pieces.values())
+            assert len(pieces) == 3000
+            for sequence in {p[4] for p in packer.placed}:
+                own = [p for p in packer.placed if p[4] == sequence]
+                tokens = sum(len(p[2]) for p in own)
+                assert tokens & (tokens - 1) == 0 and tokens <= limits.tokens
+                assert len(own) <= limits.segments and sum(p[6] for p in own) <= limits.loss_tokens
+                assert [p[5] for p in own] == [0, *np.cumsum([len(p[2]) for p in own])][:-1]
 
 
 def test_tokenizer_file_is_named_by_the_environment():
