@@ -83,4 +83,4 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Statistics of every document and whether it is kept."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     judged = apply_rules(documents, fit_rules(documents, read_table(spark, sf_dir, "labels")))
-    return judged.drop("text")
+    return judged.select(*[c for c in judged.columns if c not in ("text", "quality")], "quality")

@@ -23,10 +23,12 @@ import os
 import re
 from bisect import bisect_left
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from courierbook.llm.common import map_rows, read_table, runs, stage
@@ -34,7 +36,12 @@ from courierbook.llm.common import map_rows, read_table, runs, stage
 #: Fewer id pairs than this are sent to all executors: those that hold more than 1 / MOST_FREQUENT of all links.
 MOST_FREQUENT = 500_000
 #: A place before a single space, where both tokenizers start a new token.
-BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+BEFORE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+IRREGULAR = re.compile(r"\s\s")
+#: The pattern by which a byte-level vocabulary of this kind cuts texts before it merges bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer pieces go to the tokenizer whose time doesn't grow with the square of their length.
+LONG = 1000
 
 
 def gallop(shorter: list[int], longer: list[int]) -> list[int]:
@@ -48,7 +55,7 @@ def gallop(shorter: list[int], longer: list[int]) -> list[int]:
             step = 1
             while at + step < last and longer[at + step] < end:
                 step *= 2
-            at = bisect_left(longer, end, at + step // 2 + 1, min(at + step, last))
+            at = at + 1 if step == 1 else bisect_left(longer, end, at + step // 2 + 1, min(at + step, last))
         places.append(at)
     return places
 
@@ -64,36 +71,58 @@ class TokenizerPair:
     """A byte-level BPE file (``a``) and a sentence piece model (``b``), with the bytes of all their tokens."""
 
     def __init__(self, a: str, b: str):
-        self.a, self.b = Tokenizer.from_file(a), SentencePieceProcessor(model_file=b)
-        self.a.encode_special_tokens = True
-        signs, self.a_bytes = byte_signs(), [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
+        self.whole_a, self.b = Tokenizer.from_file(a), SentencePieceProcessor(model_file=b)
+        self.whole_a.encode_special_tokens = True
+        signs, self.a_bytes = byte_signs(), [b""] * self.whole_a.get_vocab_size()
+        special = set(self.whole_a.get_added_tokens_decoder())
+        for token, i in self.whole_a.get_vocab().items():
             self.a_bytes[i] = bytes(signs[c] for c in token)
+        # Ids rise in the order of merging, so they serve as ranks for a faster encoder of short pieces.
+        ranks = {token: i for i, token in enumerate(self.a_bytes) if i not in special}
+        self.a = Encoding("a", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("\u2581", " ").encode()
                         for i, p in enumerate(pieces)]
         self.independent = not any(re.search("[^\u2581]\u2581", p) for p in pieces)
 
     def pieces(self, text: str | None) -> list[str]:
-        """A text with a space before it, cut where the tokenizers certainly start anew."""
+        """A text cut where the tokenizers certainly start anew, without the space that belongs before each piece."""
         if not text:
             return []
-        return BEFORE_SPACE.split(" " + text) if self.independent else [" " + text]
+        if not self.independent:
+            return [text]
+        # Without other white space beside a space, all spaces are such places.
+        regular = not (text[0].isspace() or text[-1].isspace() or IRREGULAR.search(text))
+        return text.split(" ") if regular else BEFORE_SPACE.split(text)
+
+    def encode_a(self, pieces: list[str]) -> list[int]:
+        """The tokens of all pieces, each after a space, one after another."""
+        ids, short = [], []
+        for piece in [*pieces, None]:
+            if short and (piece is None or len(piece) > LONG or len(short) == 100):
+                ids += self.a.encode_ordinary(" " + " ".join(short))
+                short = []
+            if piece is not None and len(piece) > LONG:
+                ids += self.whole_a.encode(" " + piece, add_special_tokens=False).ids
+            elif piece is not None:
+                short.append(piece)
+        return ids
 
 
 class AlignedPieces:
     """The tokens, groups and links of different pieces of text; ``valid`` tells which pieces have any."""
 
     def __init__(self, pair: TokenizerPair, pieces: list[str]):
-        a = [e.ids for e in pair.a.encode_batch_fast(pieces, add_special_tokens=False)]
-        b = pair.b.encode([p[1:] for p in pieces], num_threads=1)
-        for i, piece in enumerate(pieces):
-            whole = piece.encode()
-            if b"".join([pair.a_bytes[t] for t in a[i]]) != whole or b"".join([pair.b_bytes[t] for t in b[i]]) != whole:
-                a[i], b[i] = [], []
-        self.n_a, self.n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
-        self.valid = self.n_a > 0
-        a, b = [t for ids in a for t in ids], [t for ids in b for t in ids]
+        b = pair.b.encode(pieces, num_threads=1)
+        texts = [f" {p}".encode() for p in pieces]
+        self.valid = np.ones(len(pieces), dtype=bool)
+        if b"".join([pair.b_bytes[t] for ids in b for t in ids]) != b"".join(texts):
+            self.valid = np.array([b"".join([pair.b_bytes[t] for t in ids]) == text for ids, text in zip(b, texts)])
+            pieces, b, texts = ([x for x, ok in zip(own, self.valid) if ok] for own in (pieces, b, texts))
+        a = pair.encode_a(pieces)
+        if b"".join([pair.a_bytes[t] for t in a]) != b"".join(texts):
+            raise ValueError("the byte-level tokenizer doesn't give back its input")
+        b = list(chain.from_iterable(b))
         a_ends = np.cumsum([len(pair.a_bytes[t]) for t in a], dtype=np.int64)
         b_ends = np.cumsum([len(pair.b_bytes[t]) for t in b], dtype=np.int64)
         a_shorter = len(a) <= len(b)
@@ -108,7 +137,12 @@ class AlignedPieces:
         a_at, b_at = (own, other) if a_shorter else (other, own)
         self.links = ids[0][a_at] * len(pair.b_bytes) + ids[1][b_at]
 
-        tokens = np.r_[0, np.cumsum(self.n_a if a_shorter else self.n_b)]
+        # Each piece ends where a token of either kind does; one without tokens ends where the piece before it does.
+        lengths = np.zeros(len(self.valid), dtype=np.int64)
+        lengths[self.valid] = [len(t) for t in texts]
+        piece_ends = np.cumsum(lengths)
+        self.n_a, self.n_b = (np.diff(np.searchsorted(ends, piece_ends, side="right"), prepend=0) for ends in (a_ends, b_ends))
+        tokens = np.r_[0, np.searchsorted(shorter, piece_ends, side="right")]
         self.link_starts = np.r_[0, np.cumsum(overlapped)][tokens]
         self.n_links = np.diff(self.link_starts)
         group_starts = np.r_[0, np.cumsum(common)][tokens]
@@ -116,7 +150,7 @@ class AlignedPieces:
         ends = np.flatnonzero(common) + 1, places[common] + 1
         a_cuts, b_cuts = ([0, *e.tolist()] for e in (ends if a_shorter else ends[::-1]))
         a, b = list(map(str, a)), list(map(str, b))
-        groups = [f"{','.join(a[i:j])}|{','.join(b[k:m])}"
+        groups = [f"{a[i]}|{b[k]}" if j - i == m - k == 1 else f"{','.join(a[i:j])}|{','.join(b[k:m])}"
                   for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
         self.groups = [";".join(groups[i:j]) for i, j in zip(group_starts.tolist(), group_starts[1:].tolist())]
 
