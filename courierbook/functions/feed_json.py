@@ -93,6 +93,23 @@ def with_page_kind(pages: DataFrame) -> DataFrame:
     return pages.withColumn("kind", page_kind(F.col("object_value")))
 
 
+# A number outside of strings, after anything that is not one; a string ends at a quote after an even number of backslashes.
+BEFORE_NUMBER = r'\G((?:[^"\-\d]++|(?>"(?s:.*?)(?<!\\)(?:\\\\)*"))*+)(-?\d[\d.eE+\-]*+)'
+NUMBER_MARK = r"\u0001number:"
+
+
+def marked_elements(object_value: Column) -> Column:
+    """The elements of a page as text in which every number is a marked string, and so keeps all its digits."""
+    mark = NUMBER_MARK.replace("\\", "\\\\")
+    return F.from_json(F.regexp_replace(object_value, BEFORE_NUMBER, f'$1"{mark}$2"'), T.ArrayType(T.StringType()))
+
+
+def without_marks(element: Column, quote: str = "") -> Column:
+    """An element of :func:`marked_elements` with its numbers as sent, or as strings if ``quote`` is a quote."""
+    mark = NUMBER_MARK.replace("\\", "\\\\")
+    return F.regexp_replace(F.regexp_replace(element, f'"{mark}([^"]*)"', f"{quote}$1{quote}"), "^\u0001number:", "")
+
+
 def explode_elements(pages: DataFrame, keep=("source", "update_ts", "page_offset", "batch_id")) -> DataFrame:
     """One row per element of every page that is a JSON array.
 
@@ -101,11 +118,13 @@ def explode_elements(pages: DataFrame, keep=("source", "update_ts", "page_offset
     decoded string for string elements) and ``is_object``. Pages that are not
     arrays yield nothing; report them with :func:`page_kind`.
     """
-    texts = F.from_json(F.col("object_value"), T.ArrayType(T.StringType()))
     # A page in which an object repeats a key is no VARIANT as a whole, but its other elements are.
-    variants = F.coalesce(F.try_variant_get(F.try_parse_json(F.col("object_value")), "$", "array<variant>"),
-                          F.transform(texts, F.try_parse_json))
-    texts = F.coalesce(texts, F.transform(variants, lambda e: F.to_json(e)))
+    whole = F.try_variant_get(F.try_parse_json(F.col("object_value")), "$", "array<variant>")
+    marked = marked_elements(F.col("object_value"))
+    variants = F.coalesce(whole, F.transform(marked, lambda e: F.try_parse_json(without_marks(e))))
+    texts = F.coalesce(F.when(whole.isNull(), F.transform(marked, lambda e: without_marks(e, '"'))),
+                       F.from_json(F.col("object_value"), T.ArrayType(T.StringType())),
+                       F.transform(variants, lambda e: F.to_json(e)))
     zipped = F.arrays_zip(variants.alias("elem"), texts.alias("text"))
     arrays = pages.where(page_kind(F.col("object_value")) == "array")
     exploded = arrays.select(*keep, F.posexplode(zipped).alias("position", "z"))

@@ -24,7 +24,9 @@ day still wins for every key because records are ordered by
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,12 +58,12 @@ def courier_candidates(records: DataFrame) -> DataFrame:
     return records.withColumn("reasons", reasons)
 
 
-def load_couriers(current: DataFrame, records: DataFrame):
+def load_couriers(current: DataFrame, records: DataFrame, claim=None):
     """New courier table, rejected records and each new courier's first loadable day."""
     cand = courier_candidates(records)
     ok = cand.where(F.size("reasons") == 0)
     latest = latest_by(ok, ["object_id"], ORDER, ["name"])
-    _, table = merge.keyed_changes(current, latest, "object_id", ["name"])
+    _, table = merge.keyed_changes(current, latest, "object_id", ["name"], claim)
     rejects = cand.where(F.size("reasons") > 0).select(*POSITION, "object_id", "reasons")
     return conform(table, schemas.COURIERS), rejects, first_loadable_day(ok, "object_id", current)
 
@@ -86,14 +88,14 @@ def calendar_rows(stamps: DataFrame) -> DataFrame:
                          F.dayofmonth(day).alias("day"), day.alias("date"), "timestamp")
 
 
-def load_calendar(current: DataFrame, records: DataFrame):
+def load_calendar(current: DataFrame, records: DataFrame, claim=None):
     """New calendar rows for unseen timestamps, and the calendar after adding them.
 
     The lookup matches (year, month, timestamp), so a calendar stored by year
     and month is only read in the months the records mention.
     """
     new, table = merge.new_rows(current, calendar_rows(feed_timestamps(records)), "timestamp",
-                                match=["year", "month"])
+                                match=["year", "month"], claim=claim)
     return conform(table, schemas.CALENDAR), conform(new, schemas.CALENDAR)
 
 
@@ -135,11 +137,11 @@ def order_rejects(candidates: DataFrame) -> DataFrame:
         *POSITION, F.col("order_id").alias("object_id"), "reasons")
 
 
-def load_orders(current: DataFrame, calendar: DataFrame, records: DataFrame):
+def load_orders(current: DataFrame, calendar: DataFrame, records: DataFrame, claim=None):
     """New order table, rejected order records and each new order's first loadable day."""
     cand = order_candidates(records)
     ok = cand.where(F.size("reasons") == 0)
-    changes, table = merge.keyed_changes(current, order_batch(calendar, ok), "object_id", ORDER_VALUES)
+    changes, table = merge.keyed_changes(current, order_batch(calendar, ok), "object_id", ORDER_VALUES, claim)
     return (conform(table, schemas.ORDERS), order_rejects(cand), first_loadable_day(ok, "order_id", current),
             conform(changes, schemas.ORDERS))
 
@@ -209,14 +211,14 @@ def delivery_rejects(resolved: DataFrame) -> DataFrame:
 
 def load_deliveries(current: DataFrame, orders: DataFrame, couriers: DataFrame, calendar: DataFrame,
                     records: DataFrame, order_known_from: DataFrame | None = None,
-                    courier_known_from: DataFrame | None = None):
+                    courier_known_from: DataFrame | None = None, claim=None):
     """The delivery table after the load, the quarantined records, and the changed rows.
 
     With ``*_known_from`` frames (object_id, known_from) an order or courier
     first loaded in this run only resolves records of that day or later.
     """
     recs = resolve_delivery_keys(records, orders, couriers, calendar, order_known_from, courier_known_from)
-    changes, table = merge.keyed_changes(current, delivery_batch(recs), "object_id", DELIVERY_VALUES)
+    changes, table = merge.keyed_changes(current, delivery_batch(recs), "object_id", DELIVERY_VALUES, claim)
     return conform(table, schemas.DELIVERIES), delivery_rejects(recs), conform(changes, schemas.DELIVERIES)
 
 
@@ -236,7 +238,8 @@ class LoadResult:
 
 
 def load_feed(base: Warehouse, delivery_records: DataFrame, courier_records: DataFrame,
-              day_by_day: bool = False, stage=None, order_records: DataFrame | None = None) -> LoadResult:
+              day_by_day: bool = False, stage=None, order_records: DataFrame | None = None,
+              claims: dict | None = None) -> LoadResult:
     """Load feed records onto ``base``: couriers and calendar, then orders, then deliveries.
 
     ``day_by_day`` resolves each delivery record against the couriers and
@@ -244,21 +247,28 @@ def load_feed(base: Warehouse, delivery_records: DataFrame, courier_records: Dat
     equal to loading the days one after another. ``stage`` (name, frame) ->
     frame may materialise each new table before the next load reads it. Orders
     come from ``order_records`` if given, else from the delivery records.
+
+    ``base`` needs only those orders and deliveries that the records name, with
+    the orders of these deliveries, and the calendar months that they fall in.
+    ``claims`` may give new ids per table (see :mod:`courierbook.operators.merge`).
     """
     stage = stage or (lambda name, df: df)
+    claims = claims or {}
     order_records = delivery_records if order_records is None else order_records
-    couriers, courier_rejects, courier_from = load_couriers(base.couriers, courier_records)
+    couriers, courier_rejects, courier_from = load_couriers(
+        base.couriers, courier_records, claims.get("couriers"))
     couriers = stage("couriers", couriers)
-    _, new_calendar = load_calendar(base.calendar, delivery_records)
+    _, new_calendar = load_calendar(base.calendar, delivery_records, claims.get("calendar"))
     new_calendar = stage("calendar-new", new_calendar)
     calendar = base.calendar.unionByName(new_calendar)
-    _, rejected_orders, order_from, order_changes = load_orders(base.orders, calendar, order_records)
+    _, rejected_orders, order_from, order_changes = load_orders(
+        base.orders, calendar, order_records, claims.get("orders"))
     order_changes = stage("orders-changed", order_changes)
     orders = base.orders.join(order_changes.select("object_id"), "object_id", "left_anti").unionByName(order_changes)
     _, quarantine, delivery_changes = load_deliveries(
         base.deliveries, orders, couriers, calendar, delivery_records,
         order_known_from=order_from if day_by_day else None,
-        courier_known_from=courier_from if day_by_day else None)
+        courier_known_from=courier_from if day_by_day else None, claim=claims.get("deliveries"))
     delivery_changes = stage("deliveries-changed", delivery_changes)
     deliveries = base.deliveries.join(delivery_changes.select("object_id"), "object_id", "left_anti").unionByName(
         delivery_changes)
@@ -289,87 +299,110 @@ def _without(table: DataFrame, *keys: DataFrame) -> DataFrame:
     return table
 
 
-def reload_days(base: Warehouse, start: Warehouse, received: tuple[DataFrame, DataFrame],
-                live: tuple[DataFrame, DataFrame], days: list, stage) -> LoadResult:
-    """Bring ``base`` to the state it would have, had the present fetches of ``days`` been loaded in their turn.
-
-    ``received`` are the (delivery, courier) records of every fetch of those
-    days, superseded ones included: only the couriers, orders and deliveries
-    they name can change. ``live`` are the records of the present fetches of
-    all days. Each named key gets the value of its last loadable live record,
-    else that of the ``start`` tables, else it is removed. A key keeps its id.
+@dataclass
+class ReloadedDays:
+    """What :func:`reload_days` needs to know about load days whose present fetches differ from those loaded."""
+
+    days: list
+    #: (delivery, courier) records of every fetch of the days, superseded ones included: only their keys can change.
+    received: tuple[DataFrame, DataFrame]
+    #: Delivery records of the present fetches of the days.
+    live: DataFrame
+    #: Courier records of the present fetches of all days.
+    snapshots: DataFrame
+    #: The couriers of the starting tables.
+    start_couriers: DataFrame
+    #: (column, keys) -> the delivery records of the present fetches of all days whose column is one of the keys.
+    records_of: Callable[[str, DataFrame], DataFrame]
+
+
+def reload_days(again: ReloadedDays, part_of: Callable[..., Warehouse], start_of: Callable[..., Warehouse], stage,
+                claims: dict | None = None) -> tuple[Warehouse, LoadResult]:
+    """Bring the tables to the state they would have, had the present fetches of some days been loaded in their turn.
+
+    Each key that any fetch of the days names gets the value of its last loadable
+    live record, else that of the starting tables, else it is removed. A key keeps
+    its id. ``part_of`` and ``start_of`` give the part of the present and of the
+    starting tables that delivery records can touch. Returns the present part and
+    the load.
 
     A courier or order that is new since the start resolves deliveries from its
     first day on. Where that day can have moved, the deliveries that name the
     courier or order are loaded again as well. Calendar rows are never removed.
     """
-    got_deliveries, got_couriers = received
-    deliveries, snapshots = live
-    first_day = F.lit(min(days))
+    got_deliveries, got_couriers = again.received
+    claims, first_day = claims or {}, F.lit(min(again.days))
+    in_days = F.col("update_ts").isin(again.days)
 
     def keys(records: DataFrame, column: str) -> DataFrame:
         return records.select(F.col(column).alias("object_id")).where("object_id IS NOT NULL").distinct()
 
+    def loadable(candidates: DataFrame) -> DataFrame:
+        return candidates.where(F.size("reasons") == 0)
+
+    # The records that matter: those of the orders and deliveries named, and of deliveries that may resolve otherwise now.
     courier_keys = stage("reload-courier-keys", keys(got_couriers, "object_id"))
     order_keys = stage("reload-order-keys", keys(got_deliveries, "order_id"))
+    courier_records = courier_candidates(again.snapshots)
+    ok_couriers = loadable(courier_records)
+    late_couriers = stage("reload-late-couriers", _without(
+        courier_keys, again.start_couriers, keys(ok_couriers.where(F.col("update_ts") < first_day), "object_id")))
+    named = stage("reload-named", again.records_of("order_id", order_keys))
+    late_orders = _without(order_keys, keys(loadable(order_candidates(named)).where(
+        F.col("update_ts") < first_day), "order_id")).withColumnRenamed("object_id", "order_id")
+    delivery_keys = stage("reload-delivery-keys", keys(got_deliveries, "delivery_id").unionByName(
+        keys(named.join(late_orders, "order_id", "left_semi"), "delivery_id")).unionByName(
+        keys(again.records_of("courier_id", late_couriers), "delivery_id")).distinct())
+    reloaded = stage("reload-deliveries", again.records_of("delivery_id", delivery_keys).unionByName(
+        again.live.where(F.col("delivery_id").isNull())))
+    other_orders = stage("reload-other-orders", _without(keys(reloaded, "order_id"), order_keys))
+    ok_orders = loadable(order_candidates(named.unionByName(again.records_of("order_id", other_orders))))
+
+    touched = ["delivery_id", "order_id", "order_ts", "delivery_ts"]
+    touched = stage("reload-touched", reduce(DataFrame.unionByName, [
+        r.select(*touched) for r in (got_deliveries, named, reloaded)]).distinct())
+    start = start_of(touched)
+    base = part_of(touched, start.orders)
 
     # couriers
-    courier_records = courier_candidates(snapshots)
-    ok_couriers = courier_records.where(F.size("reasons") == 0)
     names = latest_by(ok_couriers.join(courier_keys, "object_id", "left_semi"), ["object_id"], ORDER, ["name"])
     names = stage("reload-names", _with_start_rows(names, start.couriers, courier_keys))
     gone = courier_keys.join(names, "object_id", "left_anti")
-    _, couriers = merge.keyed_changes(base.couriers, names, "object_id", ["name"])
+    _, couriers = merge.keyed_changes(base.couriers, names, "object_id", ["name"], claims.get("couriers"))
     couriers = stage("couriers", conform(_without(couriers, gone), schemas.COURIERS))
 
     # calendar
-    _, new_calendar = load_calendar(base.calendar, deliveries.where(F.col("update_ts").isin(days)))
+    _, new_calendar = load_calendar(base.calendar, again.live, claims.get("calendar"))
     new_calendar = stage("calendar-new", new_calendar)
     calendar = base.calendar.unionByName(new_calendar)
 
     # orders
-    order_records = order_candidates(deliveries)
-    ok_orders = order_records.where(F.size("reasons") == 0)
-    named = ok_orders.join(order_keys.withColumnRenamed("object_id", "order_id"), "order_id", "left_semi")
-    batch = stage("reload-orders", _with_start_rows(order_batch(calendar, named), start.orders, order_keys))
+    own = ok_orders.join(order_keys.withColumnRenamed("object_id", "order_id"), "order_id", "left_semi")
+    batch = stage("reload-orders", _with_start_rows(order_batch(calendar, own), start.orders, order_keys))
     removed_orders = stage("orders-removed", base.orders.select("object_id").join(
         order_keys, "object_id", "left_semi").join(batch, "object_id", "left_anti"))
     order_changes, _ = merge.keyed_changes(
-        base.orders, _differing(base.orders, batch, ORDER_VALUES), "object_id", ORDER_VALUES)
+        base.orders, _differing(base.orders, batch, ORDER_VALUES), "object_id", ORDER_VALUES, claims.get("orders"))
     order_changes = stage("orders-changed", conform(order_changes, schemas.ORDERS))
     orders = _without(base.orders, order_changes, removed_orders).unionByName(order_changes)
 
     # deliveries
-    def moved(named_keys: DataFrame, loadable: DataFrame, column: str, known: DataFrame) -> DataFrame:
-        earlier = keys(loadable.where(F.col("update_ts") < first_day), column)
-        return _without(named_keys, known, earlier).withColumnRenamed("object_id", "_moved")
-
-    late_orders = moved(order_keys, ok_orders, "order_id", start.orders)
-    late_couriers = moved(courier_keys, ok_couriers, "object_id", start.couriers)
-    delivery_keys = keys(got_deliveries, "delivery_id").unionByName(
-        keys(deliveries.join(late_orders, F.col("order_id") == F.col("_moved"), "left_semi"), "delivery_id")
-    ).unionByName(
-        keys(deliveries.join(late_couriers, F.col("courier_id") == F.col("_moved"), "left_semi"), "delivery_id"))
-    delivery_keys = stage("reload-delivery-keys", delivery_keys.distinct())
-    in_days = F.col("update_ts").isin(days)
-    reloaded = deliveries.join(delivery_keys.withColumnRenamed("object_id", "_key"),
-                               F.col("delivery_id") == F.col("_key"), "left_semi").unionByName(
-        deliveries.where(F.col("delivery_id").isNull() & in_days))
     resolved = stage("reload-resolved", resolve_delivery_keys(
         reloaded, orders, couriers, calendar, first_loadable_day(ok_orders, "order_id", start.orders),
         first_loadable_day(ok_couriers, "object_id", start.couriers)))
-    batch = stage("reload-deliveries", _with_start_rows(delivery_batch(resolved), start.deliveries, delivery_keys))
+    batch = stage("reload-batch", _with_start_rows(delivery_batch(resolved), start.deliveries, delivery_keys))
     removed_deliveries = stage("deliveries-removed", base.deliveries.select("object_id").join(
         delivery_keys, "object_id", "left_semi").join(batch, "object_id", "left_anti"))
     delivery_changes, _ = merge.keyed_changes(
-        base.deliveries, _differing(base.deliveries, batch, DELIVERY_VALUES), "object_id", DELIVERY_VALUES)
+        base.deliveries, _differing(base.deliveries, batch, DELIVERY_VALUES), "object_id", DELIVERY_VALUES,
+        claims.get("deliveries"))
     delivery_changes = stage("deliveries-changed", conform(delivery_changes, schemas.DELIVERIES))
 
     loaded = Warehouse(couriers, calendar, orders,
                        _without(base.deliveries, delivery_changes, removed_deliveries).unionByName(delivery_changes))
-    return LoadResult(
+    return base, LoadResult(
         loaded, courier_records.where(in_days & (F.size("reasons") > 0)).select(*POSITION, "object_id", "reasons"),
-        order_rejects(order_records.where(in_days)), delivery_rejects(resolved.where(in_days)),
+        order_rejects(order_candidates(again.live)), delivery_rejects(resolved.where(in_days)),
         order_changes.select("object_id").unionByName(removed_orders),
         delivery_changes.select("object_id").unionByName(removed_deliveries),
         {"couriers": couriers, "calendar": new_calendar, "orders": order_changes, "deliveries": delivery_changes},

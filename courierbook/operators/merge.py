@@ -1,6 +1,6 @@
 """Keyed merges and surrogate keys for the core tables.
 
-* :func:`assign_ids` numbers new natural keys after the current maximum id in
+* :func:`assign_ids` numbers new natural keys after a given id in
   natural-key order. The numbering is a distributed global index (see
   :mod:`courierbook.operators.sequence`), so the same set of new keys always
   gets the same ids whatever the partitioning.
@@ -9,12 +9,17 @@
   with new ids and never deletes. The batch must hold one row per key.
 * :func:`new_rows` adds only keys the table lacks.
 
+New ids follow the largest one of the table, or come from ``claim``: a function
+that takes a number of ids for this run alone and returns the id before the first.
+
 Both look the batch up once and stage the outcome, since it is read several
 times: for the rows themselves, and to number the new ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +33,18 @@ def max_id(table: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
+def number_new(fresh: DataFrame, key: str, current: DataFrame, claim: Callable[[int], int] | None) -> DataFrame:
+    return assign_ids(fresh, key, claim(fresh.count()) if claim else max_id(current))
+
+
 def assign_ids(new_rows: DataFrame, key: str, after: int) -> DataFrame:
     """Give each row an ``id`` above ``after``, consecutive in the order of ``key``."""
     indexed = global_index(new_rows, [key], "_seq")
     return indexed.withColumn("id", (F.col("_seq") + F.lit(after + 1)).cast("bigint")).drop("_seq")
 
 
-def keyed_changes(current: DataFrame, batch: DataFrame, key: str, columns: list[str]):
+def keyed_changes(current: DataFrame, batch: DataFrame, key: str, columns: list[str],
+                  claim: Callable[[int], int] | None = None):
     """Rows an upsert of ``batch`` (one row per key) writes, and the table after it.
 
     Returns ``(changes, view)``: ``changes`` are the batch rows with their ids
@@ -46,13 +56,14 @@ def keyed_changes(current: DataFrame, batch: DataFrame, key: str, columns: list[
     ids = current.select("id", key)
     joined = staged(batch.select(key, *columns).join(ids, key, "left"), "looked-up")
     existing = joined.where(F.col("id").isNotNull())
-    fresh = assign_ids(joined.where(F.col("id").isNull()).drop("id"), key, max_id(current))
+    fresh = number_new(joined.where(F.col("id").isNull()).drop("id"), key, current, claim)
     changes = existing.unionByName(fresh).select("id", key, *columns)
     view = current.select("id", key, *columns).join(joined.select(key), key, "left_anti").unionByName(changes)
     return changes, view
 
 
-def new_rows(current: DataFrame, batch: DataFrame, key: str, match: list[str] | None = None):
+def new_rows(current: DataFrame, batch: DataFrame, key: str, match: list[str] | None = None,
+             claim: Callable[[int], int] | None = None):
     """Batch rows whose key the table lacks, with new ids; repeats collapse.
 
     ``match`` adds columns that are functions of the key (such as a partition
@@ -61,7 +72,7 @@ def new_rows(current: DataFrame, batch: DataFrame, key: str, match: list[str] |
     """
     on = [*(match or []), key]
     fresh = staged(batch.dropDuplicates([key]).join(current.select(*on), on, "left_anti"), "new-rows")
-    fresh = assign_ids(fresh, key, max_id(current)).select(*current.columns)
+    fresh = number_new(fresh, key, current, claim).select(*current.columns)
     return fresh, current.unionByName(fresh)
 
 

@@ -77,6 +77,12 @@ class TableRules:
     references: dict = field(default_factory=dict)      # column -> parent table name
 
 
+def row_faults(rules: TableRules) -> list[Column]:
+    """How many rows break each not-null and range rule, as aggregates named after the rules."""
+    return ([F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in rules.required]
+            + [F.count_if(~F.coalesce(f(), F.lit(True))).alias(f"range:{c}") for c, f in rules.ranges.items()])
+
+
 def core_rules() -> dict[str, TableRules]:
     """Constraints of the four core tables."""
     return {

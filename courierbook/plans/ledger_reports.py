@@ -127,17 +127,16 @@ def unrated_courier_months(spark: SparkSession, root: str) -> DataFrame:
 
 # -- delivery-level analytics -------------------------------------------------
 
-def approx_monthly_activity(spark: SparkSession, root: str, rsd: float = 0.004) -> DataFrame:
-    """Approximate distinct orders and couriers per settlement month (HyperLogLog++).
+def approx_monthly_activity(spark: SparkSession, root: str, sketch_bits: int = 17) -> DataFrame:
+    """Approximate distinct orders and couriers per settlement month, from one small sketch per month and task.
 
-    ``rsd`` is the relative standard deviation of the sketch. At 0.004 an error of
-    2 % is five standard deviations away, so no month of many comes near it. A
-    sketch has about 50 KB per month and task, which stays cheap to shuffle.
+    A sketch has 2 to the power of ``sketch_bits`` registers; with 17 bits its
+    standard error is about 0.3 %.
     """
     facts = settlement.settlement_facts(read_stored_warehouse(spark, root))
     return facts.groupBy(*MONTH).agg(
-        F.approx_count_distinct("order_id", rsd).alias("approx_orders"),
-        F.approx_count_distinct("courier_id", rsd).alias("approx_couriers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", sketch_bits)).alias("approx_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("courier_id", sketch_bits)).alias("approx_couriers"),
         F.count(F.lit(1)).alias("deliveries"),
     )
 

@@ -24,7 +24,6 @@ RECOVERY_ORDER = ["update_ts", "source", "restaurant_id", "page_offset", "positi
 
 def missing_deliveries(wh: Warehouse, records: DataFrame) -> DataFrame:
     """The last record of each delivery that ``wh`` lacks and whose courier it knows."""
-    records = records.drop("elem", "text")
     known = wh.couriers.select(F.col("object_id").alias("courier_id"))
     loaded = wh.deliveries.select(F.col("object_id").alias("delivery_id"))
     lost = records.join(loaded, "delivery_id", "left_anti").join(known, "courier_id", "left_semi")
@@ -39,14 +38,15 @@ def recover_into(store: TableStore, records: DataFrame) -> DataFrame:
     """
     spark = store.spark
     stale = store.finish_interrupted()
-    base = store.core()
+    records = store.stage("restaurant-records", records.drop("elem", "text"))
+    base = jobs.touched_part(store, records)
     folder = scratch_path(spark, "recovered")
     missing_deliveries(base, records).write.parquet(folder)
     found = spark.read.parquet(folder)
     new_orders = found.join(base.orders.select(F.col("object_id").alias("order_id")), "order_id", "left_anti")
     no_couriers = fj.snapshot_records(fj.explode_elements(store.raw_pages().limit(0)))
     result = core_loads.load_feed(base, found, no_couriers, order_records=new_orders,
-                                  stage=lambda name, df: store.stage(name, df))
+                                  stage=jobs.checked_stage(store), claims=store.claims())
     wh, months, renamed = jobs.write_result(store, base, result, store.raw_pages().limit(0), "recovered", stale)
     jobs.refresh_ledger(store, wh, months, renamed)
     order_month = F.trunc("order_ts", "month")

@@ -8,8 +8,8 @@
 
 Each job writes through a :class:`~courierbook.sources.store.TableStore`:
 new table versions are staged and validated before any target is replaced,
-rejected records are appended to quarantine tables, and rerunning a job with
-the same input leaves the same tables.
+each run's rejected records are kept in a quarantine folder of their own, and
+rerunning a job with the same input leaves the same tables.
 """
 
 from __future__ import annotations
@@ -45,42 +45,59 @@ def feed_records(pages: DataFrame):
 
 # -- validation before writing -------------------------------------------------------------
 
-def validate_loaded(result: LoadResult) -> None:
-    """Check the rows a load writes against the core constraints; raise if any fails.
+#: The staged frames with the rows that a load writes, and the column that is unique besides the id.
+CHANGES = {"couriers": ("couriers", "object_id"), "calendar": ("calendar-new", "timestamp"),
+           "orders": ("orders-changed", "object_id"), "deliveries": ("deliveries-changed", "object_id")}
 
-    Only the rows of this load's keys are checked (not-null, ranges and
-    references to the new parent tables), so a daily load does not rescan
-    history. The loads reject bad records before this point, so a failure here
-    means a defect, and nothing is replaced.
-    """
-    wh = result.warehouse
-    tables = wh.as_dict()
-    rules = quality.core_rules()
-    batches = {
-        "orders": wh.orders.join(result.order_keys, "object_id", "left_semi"),
-        "deliveries": wh.deliveries.join(result.delivery_keys, "object_id", "left_semi"),
-    }
-    for name, rows in batches.items():
-        r = rules[name]
-        checks = quality.TableRules(r.table, r.required, r.ranges, [], r.references)
-        bad = quality.table_violations(rows, checks, tables).limit(5).collect()
-        if bad:
-            raise quality.ValidationError(f"{name}: {[tuple(b) for b in bad]}")
 
+def checked_stage(store: TableStore):
+    """A function (name, frame) that stages a load's frames and checks rows of core tables on the way."""
+    rules = {frame: quality.core_rules()[table] for table, (frame, _) in CHANGES.items()}
 
-def _quarantine(store: TableStore, result: LoadResult, pages: DataFrame, run: str) -> None:
-    """Set aside what this run could not load: unreadable pages and rejected records.
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        return store.stage_checked(name, df, rules[name]) if name in rules else store.stage(name, df)
+    return stage
+
+
+def validate_loaded(store: TableStore, result: LoadResult) -> None:
+    """Check the rows a load writes against the core constraints; raise if any fails.
+
+    Missing values and values out of range were counted while the rows were
+    staged. Repeated keys and missing parents are looked for among these rows
+    alone, so a daily load does not rescan history. The loads reject bad records
+    before this point, so a failure here means a defect, and nothing is replaced.
+    """
+    tables = result.warehouse.as_dict()
+    bad = []
+    for table, rows in result.changes.items():
+        frame, natural = CHANGES[table]
+        bad += [(table, rule, n) for rule, n in store.faults.get(frame, {}).items()]
+        references = quality.core_rules()[table].references
+        checks = [quality.check_unique(rows, table, column) for column in ("id", natural)]
+        checks += [quality.check_reference(rows, table, column, tables[parent]) for column, parent in references.items()]
+        bad += [tuple(r) for r in reduce(DataFrame.unionByName, checks).limit(5).collect()]
+    if bad:
+        raise quality.ValidationError(f"a load would break these rules: {bad}")
+
+
+def set_aside(store: TableStore, run: str, rejects: dict[str, DataFrame]) -> None:
+    """Keep what a run could not load, by kind of record.
 
     Each run has its own partition, which a rerun replaces, so nothing is kept twice.
     """
+    for name, rows in rejects.items():
+        rows.write.mode("overwrite").parquet(store.path(f"quarantine/{name}/run={run}"))
+
+
+def _quarantine(store: TableStore, result: LoadResult, pages: DataFrame, run: str) -> None:
+    """Set aside a whole load's unreadable pages and rejected records."""
     unreadable = fj.with_page_kind(live_feed_pages(pages)).where(F.col("kind") != "array").select(
         "feed", "source", "update_ts", "page_offset", "batch_id", "kind", "object_value")
-    for name, rows in {"pages": unreadable, "couriers": result.courier_rejects, "orders": result.order_rejects,
-                       "deliveries": result.delivery_quarantine}.items():
-        rows.write.mode("overwrite").parquet(store.path(f"quarantine/{name}/run={run}"))
+    set_aside(store, run, {"pages": unreadable, "couriers": result.courier_rejects, "orders": result.order_rejects,
+                           "deliveries": result.delivery_quarantine})
 
 
-def write_loaded(store: TableStore, base: Warehouse, result: LoadResult, months=(), renamed: bool = False) -> Warehouse:
+def write_loaded(store: TableStore, result: LoadResult, months=(), renamed: bool = False) -> Warehouse:
     """Write a load's changes into the store, touching only what changed.
 
     Couriers (small) are replaced whole; the calendar, orders and deliveries
@@ -91,11 +108,6 @@ def write_loaded(store: TableStore, base: Warehouse, result: LoadResult, months=
     months whose ledger rows the load makes stale.
     """
     wh, ch = result.warehouse, result.changes
-    # A store that still reads its starting tables stores the ones to be changed, laid out by partition.
-    changed = [k for k in ("calendar", "orders", "deliveries") if k in ch or (k == "deliveries" and "orders" in ch)]
-    for key in changed:
-        if not store.is_stored(key):
-            store.write_core(key, laid_out(key, getattr(base, key), base))
     writes = []
     if "couriers" in ch:
         writes.append(store.staged_write("couriers", ch["couriers"]))
@@ -103,10 +115,12 @@ def write_loaded(store: TableStore, base: Warehouse, result: LoadResult, months=
         writes.append(store.staged_write("calendar", *store.partition_upsert("calendar", ch["calendar"], "timestamp")))
     if "orders" in ch:
         orders = store.stage("orders-tagged", with_order_month(ch["orders"], wh.calendar))
-        previous = store.stored_core("orders").select("object_id", F.col("order_month").alias("_was"))
-        moved = orders.join(previous, "object_id").where(F.col("_was") != F.col("order_month")).select(
-            F.col("id").alias("order_id"), "order_month")
-        followers = store.stored_core("deliveries").drop("order_month").join(moved, "order_id")
+        previous = store.stored_rows("orders", orders).select("object_id", F.col("order_month").alias("_was"))
+        moved = store.stage("orders-moved", orders.join(previous, "object_id").where(
+            F.col("_was") != F.col("order_month")).select(F.col("id").alias("order_id"), "order_month", "_was"))
+        left = [r[0] for r in moved.select("_was").distinct().collect()]
+        followers = store.stored_core("deliveries").where(F.col("order_month").isin(left)).drop("order_month").join(
+            moved.drop("_was"), "order_id")
         gone = result.removed.get("deliveries")
         if gone is not None:
             followers = followers.join(gone, "object_id", "left_anti")
@@ -116,6 +130,7 @@ def write_loaded(store: TableStore, base: Warehouse, result: LoadResult, months=
             followers = followers.join(tagged.select("object_id"), "object_id", "left_anti")
             followers = followers.unionByName(tagged.select(*followers.columns))
         deliveries = store.stage("deliveries-tagged", followers)
+        writes += [store.staged_index("orders", orders), store.staged_index("deliveries", deliveries)]
         writes.append(store.staged_write("orders", *store.partition_upsert(
             "orders", orders, "object_id", result.removed.get("orders"))))
         writes.append(store.staged_write("deliveries", *store.partition_upsert(
@@ -140,22 +155,28 @@ def _load(store: TableStore, pages: DataFrame, day_by_day: bool, run: str):
     every ledger month).
     """
     stale = store.finish_interrupted()
-    base = store.core()
     deliveries, couriers = staged_feed_records(store, pages)
-    result = core_loads.load_feed(base, deliveries, couriers, day_by_day=day_by_day,
-                                  stage=lambda name, df: store.stage(name, df))
+    base = touched_part(store, deliveries)
+    result = core_loads.load_feed(base, deliveries, couriers, day_by_day=day_by_day, stage=checked_stage(store),
+                                  claims=store.claims())
     return write_result(store, base, result, pages, run, stale)
 
 
+def touched_part(store: TableStore, deliveries: DataFrame) -> Warehouse:
+    """The rows of the store's core tables that delivery records can touch."""
+    store.lay_out(store.core(), ["calendar", "orders", "deliveries"])
+    return store.part_for(deliveries)
+
+
 def write_result(store: TableStore, base: Warehouse, result: LoadResult, pages: DataFrame, run: str, stale=([], False)):
     """Validate a load, set aside what it could not use, and write it; returns as :func:`_load` does."""
-    validate_loaded(result)
+    validate_loaded(store, result)
     touched = {(r.year, r.month) for r in core_loads.touched_order_months(base, result).collect()}
     months = sorted(touched | set(stale[0]))
     renamed = stale[1] or not merge.changed_keys(
         base.couriers, result.warehouse.couriers, "object_id", ["name"]).isEmpty()
     _quarantine(store, result, pages, run)
-    loaded = write_loaded(store, base, result, months, renamed)
+    loaded = write_loaded(store, result, months, renamed)
     store.cleanup()
     return loaded, months, renamed
 
@@ -244,40 +265,50 @@ def _in_months(ledger: DataFrame, months) -> DataFrame:
 
 def load_courier_dim_of(store: TableStore, pages: DataFrame) -> DataFrame:
     _, couriers = staged_feed_records(store, pages)
-    table, rejects, _ = core_loads.load_couriers(store.core().couriers, couriers)
-    store.append("quarantine/couriers", rejects.select(F.lit("couriers").alias("run"), "*"))
+    table, rejects, _ = core_loads.load_couriers(store.core().couriers, couriers, store.claims()["couriers"])
+    set_aside(store, "courier-load", {"couriers": rejects})
     return store.replace("core/couriers", table)
 
 
 def load_calendar_dim_of(store: TableStore, pages: DataFrame) -> DataFrame:
     deliveries, _ = staged_feed_records(store, pages)
+    return _load_calendar(store, deliveries)
+
+
+def _load_calendar(store: TableStore, deliveries: DataFrame) -> DataFrame:
+    store.lay_out(store.core(), ["calendar"])
     base = store.core()
-    _, new = core_loads.load_calendar(base.calendar, deliveries)
-    result = LoadResult(base, None, None, None, None, None, {"calendar": store.stage("calendar-new", new)})
-    return write_loaded(store, base, result).calendar
+    _, new = core_loads.load_calendar(base.calendar, deliveries, store.claims()["calendar"])
+    new = checked_stage(store)("calendar-new", new)
+    return _write_changes(store, base, {"calendar": new}).calendar
 
 
 def load_order_facts_of(store: TableStore, pages: DataFrame) -> DataFrame:
     deliveries, _ = staged_feed_records(store, pages)
-    calendar = load_calendar_dim_of(store, pages)
-    base = store.core()
-    _, rejects, _, changes = core_loads.load_orders(base.orders, calendar, deliveries)
-    store.append("quarantine/orders", rejects.select(F.lit("orders").alias("run"), "*"))
-    changes = store.stage("orders-changed", changes)
+    _load_calendar(store, deliveries)
+    base = touched_part(store, deliveries)
+    _, rejects, _, changes = core_loads.load_orders(base.orders, base.calendar, deliveries, store.claims()["orders"])
+    set_aside(store, "order-load", {"orders": rejects})
+    changes = checked_stage(store)("orders-changed", changes)
     orders = base.orders.join(changes.select("object_id"), "object_id", "left_anti").unionByName(changes)
-    result = LoadResult(Warehouse(base.couriers, calendar, orders, base.deliveries), None, None, None, None, None,
-                        {"orders": changes})
-    return write_loaded(store, base, result).orders
+    return _write_changes(store, Warehouse(base.couriers, base.calendar, orders, base.deliveries), {"orders": changes}).orders
+
+
+def _write_changes(store: TableStore, loaded: Warehouse, changes: dict[str, DataFrame]) -> Warehouse:
+    """Validate and write the changed rows of single tables; ``loaded`` holds the rows that they refer to."""
+    result = LoadResult(loaded, None, None, None, None, None, changes)
+    validate_loaded(store, result)
+    return write_loaded(store, result)
 
 
 def load_delivery_facts_of(store: TableStore, pages: DataFrame) -> DataFrame:
     deliveries, couriers = staged_feed_records(store, pages)
-    base = store.core()
-    result = core_loads.load_feed(base, deliveries, couriers, day_by_day=False,
-                                  stage=lambda name, df: store.stage(name, df))
-    store.append("quarantine/deliveries",
-                 result.delivery_quarantine.select(F.lit("deliveries").alias("run"), "*"))
-    return write_loaded(store, base, result).deliveries
+    base = touched_part(store, deliveries)
+    result = core_loads.load_feed(base, deliveries, couriers, day_by_day=False, stage=checked_stage(store),
+                                  claims=store.claims())
+    validate_loaded(store, result)
+    _quarantine(store, result, pages, "delivery-load")
+    return write_loaded(store, result).deliveries
 
 
 # -- jobs over a folder of stored tables ---------------------------------------------------------------

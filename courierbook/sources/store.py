@@ -5,7 +5,9 @@ Layout below ``root``::
     raw/<feed>/update_ts=.../source=.../   fetched pages, one row per page
     core/<table>/                          couriers, calendar, orders, deliveries
     mart/ledger/settlement_year=.../settlement_month=.../
-    quarantine/<name>/                     rejected records, appended per run
+    quarantine/<name>/run=.../             rejected records of each run
+    index/<table>/bucket=.../              order months that orders and deliveries are stored under
+    state/<name>/                          small notes, each in a file of its own
 
 Parquet has no in-place update, and overwriting a path that the same plan
 reads fails. Every replacement therefore writes the new rows to a fresh
@@ -13,9 +15,14 @@ staging folder first and overwrites the target from there; the staging folder
 is removed once the overwrite has succeeded. One writer per table is assumed.
 
 A load that changes several tables stages all of their new content first and
-then notes what it is about to do in ``state/pending``. If it is interrupted,
+then notes what it is about to do. If it is interrupted,
 :meth:`TableStore.finish_interrupted` repeats the noted writes, so the tables
 never stay half changed. Staging folders of an interrupted run are left behind.
+
+A load finds the stored rows of its keys through the index, so it reads only the
+order months that these keys are in. It takes new ids from a counter, which is
+raised before any of them is used: an interrupted load leaves a gap, and no id
+is given twice.
 """
 
 from __future__ import annotations
@@ -23,13 +30,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierbook import schemas
+from courierbook.operators import merge
+from courierbook.operators.quality import TableRules, row_faults
+from courierbook.sources import key_index
 from courierbook.sources.pages import live_feed_pages
 from courierbook.sources.tables import Warehouse, conform
 
@@ -41,6 +51,8 @@ LEDGER_PARTITIONS = ["settlement_year", "settlement_month"]
 # and a daily load rewrites only the months it touches.
 CORE_PARTITIONS = {"couriers": [], "calendar": ["year", "month"], "orders": ["order_month"],
                    "deliveries": ["order_month"]}
+# Tables whose keys are indexed by the order months they are stored under.
+INDEXED = ["orders", "deliveries"]
 
 
 def with_order_month(orders: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -76,6 +88,8 @@ class TableStore:
         self.root = root.rstrip("/")
         self.seed = seed
         self._staged: list[str] = []
+        #: Broken rules and their number of rows, per frame staged by :meth:`stage_checked`.
+        self.faults: dict[str, dict[str, int]] = {}
 
     # -- paths and files ------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -111,6 +125,13 @@ class TableStore:
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def stage_checked(self, name: str, df: DataFrame, rules: TableRules) -> DataFrame:
+        """Stage ``df`` and count, while it is written, the rows that break the rules for single rows."""
+        counts = Observation()
+        staged = self.stage(name, df.observe(counts, *row_faults(rules)))
+        self.faults[name] = {rule: n for rule, n in counts.get.items() if n}
+        return staged
+
     # -- tables ----------------------------------------------------------------------
     def read(self, name: str, schema=None) -> DataFrame:
         df = self.spark.read.parquet(self.path(name))
@@ -207,23 +228,110 @@ class TableStore:
             self.replace(f"core/{key}", rows, CORE_PARTITIONS[key] or None)
         else:
             self.write_new(f"core/{key}", rows, CORE_PARTITIONS[key] or None)
+        if key in INDEXED:
+            self._write_index(key)
+
+    def _write_index(self, key: str) -> None:
+        index = key_index.index_rows(self.stored_core(key), "object_id", "order_month")
+        self.write_new(f"index/{key}", index.hint("rebalance", "bucket"), ["bucket"])
+
+    def lay_out(self, base: Warehouse, keys) -> None:
+        """Store those core tables that are still read from the starting tables ``base``."""
+        for key in keys:
+            if not self.is_stored(key):
+                self.write_core(key, laid_out(key, getattr(base, key), base))
+
+    # -- rows of given keys ------------------------------------------------------------------
+    def months_of(self, key: str, keys: DataFrame) -> list[dt.date]:
+        """The order months under which table ``key`` may hold the keys (column ``object_id``)."""
+        if not self.exists(f"index/{key}"):
+            self._write_index(key)
+        index = self.spark.read.schema("key string, place date, bucket int").parquet(self.path(f"index/{key}"))
+        return key_index.places(index, keys, "object_id")
+
+    def stored_rows(self, key: str, keys: DataFrame) -> DataFrame:
+        """The stored rows of the keys, with their order month; only months that hold any of them are read."""
+        rows = self.stored_core(key).where(F.col("order_month").isin(self.months_of(key, keys)))
+        return rows.join(keys.select("object_id"), "object_id", "left_semi")
+
+    def part_for(self, records: DataFrame, more_orders: DataFrame | None = None) -> Warehouse:
+        """The part of the core tables that delivery records can touch, for :func:`core_loads.load_feed`.
+
+        It has all couriers, the orders and deliveries that the records name, the
+        orders of these deliveries, and the calendar months of all of them. The
+        ``object_id`` of further orders may be given.
+        """
+        def named(column: str) -> DataFrame:
+            keys = records.select(F.col(column).alias("object_id"))
+            if column == "order_id" and more_orders is not None:
+                keys = keys.unionByName(more_orders.select("object_id"))
+            return self.stage(f"named-{column}", keys.where("object_id IS NOT NULL").distinct())
+
+        deliveries = self.stage("named-deliveries", self.stored_rows("deliveries", named("delivery_id")))
+        months = [r[0] for r in deliveries.select("order_month").distinct().collect()]
+        of_deliveries = self.stored_core("orders").where(F.col("order_month").isin(months)).join(
+            deliveries.select(F.col("order_id").alias("id")), "id", "left_semi")
+        orders = self.stored_rows("orders", named("order_id"))
+        orders = self.stage("named-orders", orders.unionByName(of_deliveries).dropDuplicates(["id"]))
+        times = records.select(F.explode(F.array("order_ts", "delivery_ts")).alias("time"))
+        months = times.select(F.trunc("time", "month").alias("order_month")).unionByName(
+            orders.select("order_month")).where("order_month IS NOT NULL").distinct().collect()
+        calendar = self.stored_core("calendar").where(
+            self._partition_filter(["year", "month"], [(m[0].year, m[0].month) for m in months]))
+        return Warehouse(self.core_table("couriers"), conform(calendar, schemas.CALENDAR),
+                         conform(orders, schemas.ORDERS), conform(deliveries, schemas.DELIVERIES))
+
+    # -- new ids -------------------------------------------------------------------------------
+    def claim_ids(self, key: str, count: int) -> int:
+        """Take ``count`` new ids of a core table; returns the id before the first."""
+        noted = self._note_of(f"ids-{key}")
+        last = merge.max_id(self.core_table(key)) if noted is None else noted
+        if count or noted is None:
+            self._note(f"ids-{key}", last + count)
+        return last
+
+    def claims(self) -> dict:
+        """Per core table a function that claims new ids."""
+        return {key: partial(self.claim_ids, key) for key in schemas.CORE_SCHEMAS}
+
+    # -- notes -----------------------------------------------------------------------------------
+    def _notes(self, name: str) -> list[str]:
+        fs, folder = self._fs(self.path(f"state/{name}"))
+        return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+    def _note_of(self, name: str):
+        """The last value noted under ``name``, or None."""
+        notes = [n for n in self._notes(name) if n.endswith(".json")]
+        return json.loads(self.spark.read.text(self.path(f"state/{name}/{notes[-1]}"), wholetext=True).first()[0]) if notes else None
+
+    def _note(self, name: str, value) -> None:
+        """Note a value. It gets a new file, which appears whole, so there is always a last value to read."""
+        number = int(self._notes(name)[-1].split(".")[0]) + 1 if self._notes(name) else 0
+        path = self.path(f"state/{name}/{number:012d}")
+        fs, unfinished = self._fs(path + ".part")
+        out = fs.create(unfinished, True)
+        out.write(bytearray(json.dumps(value).encode()))
+        out.close()
+        if not fs.rename(unfinished, self._fs(path + ".json")[1]):
+            raise OSError(f"{path}.json was written by another load")
 
     def partition_upsert(self, key: str, changes: DataFrame, natural: str, removed: DataFrame | None = None):
         """New content of the partitions an upsert touches, and which these are.
 
         ``changes`` are the new versions of rows (with partition columns) and
         ``removed`` the keys that go. The partitions touched are those of the
-        changes and those the changed and removed keys were stored in before;
-        only the key and partition columns of the table are scanned to find the
-        latter. Returns ``(content, touched)``.
+        changes and those that the changed and removed keys were stored in
+        before, which the index tells. Returns ``(content, touched)``.
         """
         parts = CORE_PARTITIONS[key]
         stored = self.stored_core(key)
         keys = changes.select(natural)
         if removed is not None:
             keys = keys.unionByName(removed.select(natural))
-        before = stored.select(natural, *parts).join(keys, natural, "left_semi")
-        touched = [tuple(r) for r in changes.select(*parts).unionByName(before.select(*parts)).distinct().collect()]
+        touched = changes.select(*parts)
+        if key in INDEXED:
+            touched = touched.unionByName(self.stored_rows(key, keys).select(*parts))
+        touched = [tuple(r) for r in touched.distinct().collect()]
         kept = stored.where(self._partition_filter(parts, touched)).join(keys, natural, "left_anti")
         return kept.unionByName(changes.select(*stored.columns)), touched
 
@@ -254,29 +362,33 @@ class TableStore:
             staged = self.stage(f"core-{key}", others.unionByName(staged.select(*others.columns)), parts)
             whole = True
         return {"table": f"core/{key}", "staged": self._staged[-1], "schema": staged.schema.json(),
-                "partitions": parts, "whole": whole}
+                "partitions": parts, "mode": "whole" if whole else "partitions"}
+
+    def staged_index(self, key: str, rows: DataFrame) -> dict:
+        """Stage what the index must gain for changed rows of a core table, as :meth:`staged_write` does."""
+        staged = self.stage(f"index-{key}", key_index.index_rows(rows, "object_id", "order_month"), ["bucket"])
+        return {"table": f"index/{key}", "staged": self._staged[-1], "schema": staged.schema.json(),
+                "partitions": ["bucket"], "mode": "append"}
 
     def _put_in_place(self, write: dict) -> None:
         staged = self.spark.read.schema(T.StructType.fromJson(json.loads(write["schema"]))).parquet(write["staged"])
-        if write["whole"]:
+        if write["mode"] == "whole":
             self.write_new(write["table"], staged, write["partitions"] or None)
+        elif write["mode"] == "append":
+            staged.write.mode("append").partitionBy(*write["partitions"]).parquet(self.path(write["table"]))
         else:
             (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*write["partitions"]).parquet(self.path(write["table"])))
 
-    def _note(self, pending: dict) -> None:
-        self.spark.createDataFrame([(json.dumps(pending),)], "value string").coalesce(1).write.mode(
-            "overwrite").text(self.path("state/pending"))
-
     def write_together(self, writes: list[dict], months: list[tuple[int, int]], renamed: bool = False) -> None:
         """Put staged writes in place; ``months`` are the order months whose ledger rows they make stale.
 
         The note stays until :meth:`ledger_is_current`.
         """
-        self._note({"writes": writes, "months": months, "renamed": renamed})
+        self._note("pending", {"writes": writes, "months": months, "renamed": renamed})
         for write in writes:
             self._put_in_place(write)
-        self._note({"writes": [], "months": months, "renamed": renamed})
+        self._note("pending", {"writes": [], "months": months, "renamed": renamed})
 
     def finish_interrupted(self) -> tuple[list[tuple[int, int]], bool]:
         """Repeat the writes of an interrupted load.
@@ -284,17 +396,16 @@ class TableStore:
         Returns the order months whose ledger rows are still stale, and whether
         courier names in the ledger are.
         """
-        if not self.exists("state/pending/_SUCCESS"):
+        pending = self._note_of("pending")
+        if pending is None:
             return [], False
-        row = self.spark.read.text(self.path("state/pending")).first()
-        pending = json.loads(row[0])
         for write in pending["writes"]:
             self._put_in_place(write)
         return [tuple(m) for m in pending["months"]], pending["renamed"]
 
     def ledger_is_current(self) -> None:
         """Note that the ledger reflects every write."""
-        self._note({"writes": [], "months": [], "renamed": False})
+        self._note("pending", {"writes": [], "months": [], "renamed": False})
 
     def core_for_order_months(self, months) -> Warehouse:
         """Core tables restricted to orders of the given (year, month) pairs, by partition pruning."""

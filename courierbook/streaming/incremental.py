@@ -10,7 +10,9 @@ and no page is applied twice. Then:
 * otherwise (more pages of a loaded day, a late day, or a re-fetch that
   supersedes an earlier fetch) only the couriers, orders and deliveries that
   any fetch of those days names are worked out again, from the typed records
-  kept of every page received. Other rows and order months stay as they are.
+  kept of every page received. An index from order, courier and delivery ids to
+  the load days that name them tells which days' records to read. Other rows and
+  order months stay as they are.
 
 Either way the ledger equals the ledger over the loaded tables after every
 micro-batch, whatever the batch sizes or the arrival order. State is the
@@ -23,18 +25,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courierbook import schemas
 from courierbook.functions import feed_json as fj
 from courierbook.operators import core_loads, settlement
 from courierbook.plans import warehouse_jobs as jobs
 from courierbook.policy import CODED_POLICY, PayoutPolicy
+from courierbook.sources import key_index
 from courierbook.sources.pages import keep_batches, live_batches
 from courierbook.sources.store import LEDGER_PARTITIONS, TableStore
-from courierbook.sources.tables import Warehouse, conform
+from courierbook.sources.tables import Warehouse
 from courierbook.streaming.sources import all_page_streams
 
 PAGE_KEY = ["source", "update_ts", "page_offset"]
+#: Ids of delivery records by which the days that name them are found.
+INDEXED_IDS = ["order_id", "courier_id", "delivery_id"]
 
 
 class IncrementalLoader:
@@ -44,42 +50,60 @@ class IncrementalLoader:
         self.spark = spark
         self.store = TableStore(spark, root)
         self.policy = policy
-        if not self.store.exists("start/couriers"):
-            for key, schema in schemas.CORE_SCHEMAS.items():
-                self.store.write_new(f"start/{key}", conform(getattr(start, key), schema))
-        self.store.create_missing(self._start())
+        # The starting tables stay as they are: a key that no fetch has any more gets its row in them back.
+        self.start = TableStore(spark, self.store.path("start"))
+        self.start.lay_out(start, schemas.CORE_SCHEMAS)
+        self.store.create_missing(self.start.core())
         if not self.store.exists("state/ledger_initialised"):
             self.store.replace("mart/ledger", settlement.courier_ledger(self.store.core(), policy),
                                LEDGER_PARTITIONS)
             self.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
                 self.store.path("state/ledger_initialised"))
 
-    def _start(self) -> Warehouse:
-        return Warehouse(**{k: self.store.read(f"start/{k}", s) for k, s in schemas.CORE_SCHEMAS.items()})
-
     def _loaded_until(self):
         pages = [self.store.raw(feed) for feed in schemas.FEEDS]
         days = [p.agg(F.max("update_ts")).first()[0] for p in pages if p is not None]
         days = [d for d in days if d is not None]
         return max(days) if days else None
 
-    def _keep_records(self, arrived: DataFrame, epoch_id: int) -> None:
-        """Keep the typed records of an epoch's pages, so that no page is parsed again for a late day."""
-        elements = fj.explode_elements(arrived, keep=("feed", *PAGE_KEY, "batch_id"))
+    @staticmethod
+    def _typed(pages: DataFrame) -> dict[str, DataFrame]:
+        elements = fj.explode_elements(pages, keep=("feed", *PAGE_KEY, "batch_id"))
         deliveries = fj.delivery_records(elements.where(F.col("feed") == "deliveries"))
         couriers = fj.snapshot_records(elements.where((F.col("feed") == "couriers") & F.col("is_object")))
-        for name, records in {"deliveries": deliveries, "couriers": couriers}.items():
-            records.drop("feed", "elem", "text").write.mode("overwrite").parquet(
-                self.store.path(f"records/{name}/epoch={epoch_id}"))
+        return {name: records.drop("feed", "elem", "text") for name, records in
+                {"deliveries": deliveries, "couriers": couriers}.items()}
 
-    def _records(self) -> tuple[DataFrame, DataFrame]:
-        return tuple(self.spark.read.parquet(self.store.path(f"records/{name}")).drop("epoch")
-                     for name in ("deliveries", "couriers"))
-
-    def _live_records(self) -> tuple[DataFrame, DataFrame]:
-        """The kept records that belong to the latest fetch of their source and day."""
-        return tuple(keep_batches(records, live_batches(self.store.raw(feed)))
-                     for feed, records in zip(("deliveries", "couriers"), self._records()))
+    def _keep_records(self, arrived: DataFrame, epoch_id: int) -> None:
+        """Keep the typed records of an epoch's pages by load day, and index the days by the ids they name."""
+        for name, records in self._typed(arrived).items():
+            records.hint("rebalance", "update_ts").write.mode("overwrite").partitionBy("update_ts").parquet(
+                self.store.path(f"records/{name}/epoch={epoch_id}"))
+        deliveries = self._records("deliveries").where(F.col("epoch") == epoch_id)
+        for column in INDEXED_IDS:
+            rows = key_index.index_rows(deliveries, column, "update_ts")
+            rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+                self.store.path(f"index/days-by-{column}/epoch={epoch_id}"))
+
+    def _records(self, name: str) -> DataFrame:
+        """The kept records of all pages received, with the epoch that brought them."""
+        schema = self._typed(self.spark.createDataFrame([], schemas.RAW_PAGES))[name].schema
+        return self.spark.read.schema(schema.add("epoch", T.IntegerType())).parquet(self.store.path(f"records/{name}"))
+
+    def _live(self, name: str, days=None) -> DataFrame:
+        """The kept records, of some days or all, that belong to the latest fetch of their source and day."""
+        records, pages = self._records(name).drop("epoch"), self.store.raw(name)
+        if days is not None:
+            records, pages = (df.where(F.col("update_ts").isin(days)) for df in (records, pages))
+        return keep_batches(records, live_batches(pages))
+
+    def _live_records_of(self, column: str, keys: DataFrame) -> DataFrame:
+        """The live delivery records that name one of the ids ``keys``; reads only the days that do."""
+        index = self.spark.read.schema("key string, place date, bucket int, epoch int").parquet(
+            self.store.path(f"index/days-by-{column}"))
+        days = key_index.places(index, keys, "object_id")
+        return self._live("deliveries", days).join(
+            keys.select(F.col("object_id").alias(column)), column, "left_semi")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         pages = batch.select(*[f.name for f in schemas.RAW_PAGES.fields])
@@ -100,10 +124,13 @@ class IncrementalLoader:
         store = self.store
         store.land_pages(arrived)
         stale = store.finish_interrupted()
-        base = store.core()
-        received = tuple(r.where(F.col("update_ts").isin(days)) for r in self._records())
-        result = core_loads.reload_days(base, self._start(), received, self._live_records(), days,
-                                        stage=lambda name, df: store.stage(name, df))
+        store.lay_out(store.core(), schemas.CORE_SCHEMAS)
+        received = tuple(self._records(name).drop("epoch").where(F.col("update_ts").isin(days))
+                         for name in ("deliveries", "couriers"))
+        again = core_loads.ReloadedDays(days, received, self._live("deliveries", days), self._live("couriers"),
+                                        self.start.core_table("couriers"), self._live_records_of)
+        base, result = core_loads.reload_days(again, store.part_for, self.start.part_for, jobs.checked_stage(store),
+                                              store.claims())
         # Each page is reported by the epoch that brought it.
         for name, feed in {"courier_rejects": "couriers", "order_rejects": "deliveries",
                            "delivery_quarantine": "deliveries"}.items():
