@@ -13,12 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 64
+#: Up to so many keys, of some 30 bytes each, are sent to the rows looked up, which then need no shuffle.
+MOST_SENT = 1_000_000
 
 
 def bucket_of(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
+def sent_if_few(keys: DataFrame) -> DataFrame:
+    """Keys for a semi join: broadcast if they are few, else Spark picks the join."""
+    return F.broadcast(keys) if keys.limit(MOST_SENT + 1).count() <= MOST_SENT else keys
+
+
 def index_rows(rows: DataFrame, key: str, place: str) -> DataFrame:
     """The different (bucket, key, place) of ``rows``; null keys are left out."""
     return rows.where(F.col(key).isNotNull()).select(
@@ -28,7 +35,8 @@ def index_rows(rows: DataFrame, key: str, place: str) -> DataFrame:
 def look_up(index: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The index rows of the values in column ``key`` of ``keys``; reads only their buckets."""
     buckets = [r[0] for r in keys.where(F.col(key).isNotNull()).select(bucket_of(F.col(key))).distinct().collect()]
-    return index.where(F.col("bucket").isin(buckets)).join(keys.select(F.col(key).alias("key")), "key", "left_semi")
+    return index.where(F.col("bucket").isin(buckets)).join(
+        sent_if_few(keys.select(F.col(key).alias("key"))), "key", "left_semi")
 
 
 def places(index: DataFrame, keys: DataFrame, key: str) -> list:

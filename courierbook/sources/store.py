@@ -252,7 +252,7 @@ class TableStore:
     def stored_rows(self, key: str, keys: DataFrame) -> DataFrame:
         """The stored rows of the keys, with their order month; only months that hold any of them are read."""
         rows = self.stored_core(key).where(F.col("order_month").isin(self.months_of(key, keys)))
-        return rows.join(keys.select("object_id"), "object_id", "left_semi")
+        return rows.join(key_index.sent_if_few(keys.select("object_id")), "object_id", "left_semi")
 
     def part_for(self, records: DataFrame, more_orders: DataFrame | None = None) -> Warehouse:
         """The part of the core tables that delivery records can touch, for :func:`core_loads.load_feed`.
