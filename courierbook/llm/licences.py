@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from courierbook.llm.common import read_table, whole_text
+from courierbook.llm.spans import once
 
 #: ASCII characters that are neither letters nor digits separate words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -60,6 +61,11 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, SEPARATORS), lambda w: w != "")
 
 
+def without_repeats(values: Column) -> Column:
+    """The different values in order; unlike ``array_distinct``, it doesn't compare each with all others."""
+    return once(F.array_sort(values), lambda v: F.filter(v, lambda x, i: (i == 0) | (F.get(v, i - 1) != x)))
+
+
 def word_rarity(documents: DataFrame) -> dict[str, float]:
     """Inverse document frequency of each template word over all texts."""
     vocabulary = sorted({w for t in TEMPLATES for w in t.words})
@@ -90,7 +96,7 @@ def find_licences(documents: DataFrame, rarity: dict[str, float], rare_words: in
     index = F.create_map(*[c for word in entries for c in (F.lit(word), starts(word))])
     placed = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("i"))),
                       lambda x: F.array_contains(indexed, x["word"]))
-    begins = F.array_distinct(F.flatten(F.transform(placed, lambda x: F.transform(
+    begins = without_repeats(F.flatten(F.transform(placed, lambda x: F.transform(
         F.element_at(index, x["word"]),
         lambda e: F.struct(e["template"].alias("template"), (x["i"] - e["at"]).alias("start"))))))
 

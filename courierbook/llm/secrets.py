@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from courierbook.llm.common import read_table, whole_text
-from courierbook.llm.spans import count_kind, digest, find_spans, listed
+from courierbook.llm.spans import count_kind, digest, find_spans, lies_within, listed, with_neighbours
 
 SCOPE = 400
 #: name, pattern, group that must be long enough, its least length
@@ -51,18 +51,19 @@ def find_secrets(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
 
 
 def linked(weak: Column, strong: Column, scope: int) -> Column:
-    """The weak spans that lie apart from strong ones and have a complement within ``scope`` characters."""
-    apart = F.filter(weak, lambda w: ~F.exists(strong, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
-
-    def complete(w: Column) -> Column:
-        def joins(other: Column) -> Column:
-            in_scope = (other["start"] <= w["end"] + scope) & (w["start"] <= other["end"] + scope)
-            fitting = [(w["kind"] == kind) & other["kind"].isin(others) for kind, others in COMPLEMENTS.items()]
-            return in_scope & reduce(Column.__or__, fitting)
-
-        return F.exists(F.concat(strong, apart), joins)
-
-    return F.when(F.size(weak) > 0, F.filter(apart, complete)).otherwise(weak)
+    """The weak spans that lie apart from strong ones and have a complement within ``scope`` characters.
+
+    Each span is compared with its nearest neighbours of each kind alone, so many finds in one text take little time.
+    """
+    is_strong = lambda s: s["rank"] < len(STRONG)
+    apart = F.transform(F.filter(with_neighbours(F.concat(strong, weak), {"strong": is_strong}),
+                                 lambda n: is_strong(n["span"]) | ~lies_within(n, "strong", -1)), lambda n: n["span"])
+    kinds = sorted({kind for others in COMPLEMENTS.values() for kind in others})
+    placed = with_neighbours(apart, {kind: lambda s, kind=kind: s["kind"] == kind for kind in kinds})
+    complete = F.filter(placed, lambda n: reduce(Column.__or__, [
+        (n["span"]["kind"] == kind) & reduce(Column.__or__, [lies_within(n, other, scope) for other in others])
+        for kind, others in COMPLEMENTS.items()]))
+    return F.when(F.size(weak) > 0, F.transform(complete, lambda n: n["span"])).otherwise(weak)
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:

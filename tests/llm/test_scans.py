@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from courierbook.llm import licences, personal_data, secrets
@@ -27,6 +28,38 @@ def test_strong_secrets_and_linked_parts(make_docs):
     assert [r.linked for r in rows[2:4]] == ["key:23:63", ""]  # a key counts beside an identifier, not alone
 
 
+def linked_plainly(text: str) -> list[str]:
+    """Weak finds apart from strong ones that have a complement in scope, by comparing all pairs."""
+    strong, weak = [], []
+    for kind, pattern, group, least in secrets.STRONG:
+        strong += [(m.start(), m.end(), kind) for m in re.finditer(pattern, text, re.ASCII) if len(m[group]) >= least]
+    for kind, pattern in secrets.WEAK:
+        weak += [(m.start(), m.end(), kind) for m in re.finditer(pattern, text, re.ASCII)]
+    apart = [w for w in weak if not any(a < w[1] and w[0] < b for a, b, _ in strong)]
+    return sorted(f"{kind}:{a}:{b}" for a, b, kind in apart
+                  if any(c <= b + secrets.SCOPE and a <= d + secrets.SCOPE and other in secrets.COMPLEMENTS[kind]
+                         for c, d, other in strong + apart))
+
+
+def test_linked_parts_equal_a_comparison_of_all_pairs(make_docs):
+    # Invented parts in random order and distance.
+    rng = random.Random(4)
+    parts = ["token=abcdefg1", "AKIA" + "Z9" * 9, "Ab3/" * 10, "username: ann_b", "https://host.example", "0123456789abcdef" * 2,
+             "secret=" + "Ab3/" * 10]
+    texts = ["".join(rng.choice(parts) + " " * rng.choice((1, 30, 390, 401, 900)) for _ in range(rng.randint(1, 40))) for _ in range(60)]
+    rows = secrets.find_secrets(make_docs(*texts, parts[4])).select(listed(F.col("linked_spans")).alias("linked")).collect()
+    assert [sorted(filter(None, r.linked.split(","))) for r in rows] == [linked_plainly(t) for t in [*texts, parts[4]]]
+
+
+def test_many_finds_in_one_text(make_docs):
+    text = "https://a.example token=abcdefgh " * 5000
+    row = secrets.find_secrets(make_docs(text)).select(F.size("strong_spans").alias("strong"), F.size("linked_spans").alias("linked")).first()
+    assert (row.strong, row.linked) == (5000, 5000)
+    docs = make_docs("mit license " * 5000)
+    rarity = {w: 9.0 if w == "license" else 1.0 for t in licences.TEMPLATES for w in t.words}
+    assert licences.find_licences(docs, rarity).select(F.size("licences").alias("n")).first().n == 5000
+
+
 PERSONAL = ["a@b.c_d@e.f.g 1.2.3.4.5.6.7.8.9 300.1.1.1 001.002.3.4", "9" * 30_000 + " 1.2.3.4@5.6.7",
             "4111 1111 1111 1111 and 4111-1111-1111-1112", "+7 (495) 123-45-67, +1-2 +" + "1" * 20, None, "",
             "call phone (495) 555-1234, order no 123 456 7890"]
