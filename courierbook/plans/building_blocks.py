@@ -193,14 +193,6 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     return merge.assign_ids(new, "object_id", merge.max_id(wh.orders))
 
 
-def upsert_periods(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger of all months upserted with a fresh computation of the latest order month."""
-    wh = read_stored_warehouse(spark, root)
-    ledger = settlement.courier_ledger(wh)
-    fresh = settlement.courier_ledger(wh, order_months=[latest_order_month(wh)])
-    return jobs.upsert_ledger_rows(ledger, fresh)
-
-
 # -- table checks ------------------------------------------------------------------------------------------
 
 def _checks(spark: SparkSession, root: str, check) -> DataFrame:

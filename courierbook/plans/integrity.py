@@ -87,6 +87,9 @@ def checked_append(store: TableStore, name: str, batch: DataFrame, rules: qualit
 
 
 def _append(store: TableStore, name: str, rows: DataFrame, partition_by=None) -> None:
+    key = name.removeprefix("core/")
+    if key in CORE_PARTITIONS and name != key:
+        store.track_appended(key, rows)
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -218,3 +218,41 @@ SELECT courier_id, settlement_year, settlement_month, coalesce(tier, 'unrated')
                 <> coalesce(tier, 'unrated'), FALSE) AS changed
 FROM ledger
 """
+
+# Distinct couriers and orders per settlement month, quarter and year.
+ACTIVITY_BY_PERIOD_SQL = """
+WITH facts AS (
+    SELECT d.courier_id, d.order_id, date_trunc('month', cal.date + INTERVAL 1 MONTH) AS month
+    FROM delivery_facts d
+    JOIN order_facts o ON d.order_id = o.id
+    JOIN calendar_dim cal ON o.calendar_id = cal.id
+)
+SELECT period, CAST(date_trunc(period, month) AS DATE) AS period_start,
+       count(DISTINCT courier_id) AS couriers, count(DISTINCT order_id) AS orders
+FROM facts CROSS JOIN (VALUES ('month'), ('quarter'), ('year')) AS periods(period)
+GROUP BY ALL
+"""
+
+# Deliveries open at each moment that something changes, and at each midnight; the highest of each day.
+PEAK_OPEN_DELIVERIES_SQL = """
+WITH times AS (
+    SELECT ordered.timestamp AS ordered, delivered.timestamp AS delivered
+    FROM delivery_facts d
+    JOIN order_facts o ON d.order_id = o.id
+    JOIN calendar_dim ordered ON o.calendar_id = ordered.id
+    JOIN calendar_dim delivered ON d.calendar_id = delivered.id
+), changes AS (
+    SELECT ordered AS time, 1 AS change FROM times WHERE ordered < delivered
+    UNION ALL
+    SELECT delivered, -1 FROM times WHERE ordered < delivered
+    UNION ALL
+    SELECT unnest(generate_series(least(min(ordered), min(delivered))::DATE::TIMESTAMP,
+                                  greatest(max(ordered), max(delivered))::DATE::TIMESTAMP, INTERVAL 1 DAY)), 0
+    FROM times
+), levels AS (
+    SELECT time, sum(sum(change)) OVER (ORDER BY time) AS level FROM changes GROUP BY time
+)
+SELECT time::DATE AS day, max(level)::BIGINT AS peak, arg_min(time, (-level, time)) AS peak_at
+FROM levels
+GROUP BY ALL
+"""

@@ -397,7 +397,7 @@ def upsert_ledger_rows(ledger: DataFrame, fresh: DataFrame) -> DataFrame:
     """Fresh rows replace rows of the same (courier, year, month); other rows stay."""
     key = schemas.LEDGER_KEY
     kept = ledger.join(fresh.select(*key), key, "left_anti")
-    return kept.unionByName(fresh.select(*schemas.LEDGER_COLUMNS))
+    return kept.select(*schemas.LEDGER_COLUMNS).unionByName(fresh.select(*schemas.LEDGER_COLUMNS))
 
 
 def refresh_ledger_month(store: TableStore, wh: Warehouse, year: int, month: int,

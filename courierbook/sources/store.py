@@ -249,6 +249,16 @@ class TableStore:
         index = self.spark.read.schema("key string, place date, bucket int").parquet(self.path(f"index/{key}"))
         return key_index.places(index, keys, "object_id")
 
+    def track_appended(self, key: str, rows: DataFrame) -> None:
+        """Index rows that are about to be appended to a core table, and keep new ids above theirs."""
+        if key in INDEXED:
+            if not self.exists(f"index/{key}"):
+                self._write_index(key)
+            self._put_in_place(self.staged_index(key, rows))
+        noted, top = self._note_of(f"ids-{key}"), merge.max_id(rows)
+        if noted is not None and top > noted:
+            self._note(f"ids-{key}", top)
+
     def stored_rows(self, key: str, keys: DataFrame) -> DataFrame:
         """The stored rows of the keys, with their order month; only months that hold any of them are read."""
         rows = self.stored_core(key).where(F.col("order_month").isin(self.months_of(key, keys)))

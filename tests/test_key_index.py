@@ -54,6 +54,31 @@ def test_ids_are_given_once(loaded):
     assert J.open_store(loaded.spark, loaded.root).claim_ids("deliveries", 1) == top + 7
 
 
+def test_appended_rows_are_found_by_later_loads(spark, loaded):
+    from courierbook.operators import quality
+    from courierbook.plans.integrity import checked_append
+
+    row = loaded.core_table("deliveries").where("object_id = 'd1'")
+    batch = row.withColumn("id", F.lit(5000).cast("bigint")).withColumn("object_id", F.lit("d50"))
+    assert not checked_append(loaded, "core/deliveries", batch, quality.core_rules()["deliveries"], loaded.core().as_dict()).rejected
+    J.run_days(loaded, day_pages(spark, SECOND, [delivery(50, "2023-05-10", rate=2, order="o1"), delivery(51, "2023-05-10")], batch=2), [SECOND])
+    assert {r.object_id: (r.id, r.rate) for r in loaded.core_table("deliveries").where("object_id >= 'd50'").collect()} == {
+        "d50": (5000, 2), "d51": (5001, 5)}
+
+
+def test_upserted_ledger_rows_replace_add_and_keep(spark):
+    from courierbook import schemas
+
+    def ledger(*rows):
+        values = [(c, "x", y, m, 1, *[None] * 6) for c, y, m in rows]
+        return spark.createDataFrame(values, schemas.LEDGER)
+
+    merged = J.upsert_ledger_rows(ledger((1, 2023, 1), (1, 2023, 2), (2, 2023, 2)),
+                                  ledger((1, 2023, 2), (3, 2023, 2)).withColumn("courier_name", F.lit("fresh")))
+    assert {(r.courier_id, r.settlement_month, r.courier_name) for r in merged.collect()} == {
+        (1, 1, "x"), (1, 2, "fresh"), (2, 2, "x"), (3, 2, "fresh")}
+
+
 def with_more(function, place, row_of):
     """``function`` with an additional row, made from its first, in the frame at ``place`` of its result."""
     def changed(*args, **options):
@@ -82,7 +107,7 @@ def test_a_fault_in_any_table_leaves_all_unchanged(spark, loaded, monkeypatch, f
     before = content(loaded)
     monkeypatch.setattr(core_loads, name, with_more(getattr(core_loads, name), place, row_of))
     with pytest.raises(ValidationError, match=rule):
-        J.run_days(loaded, day_pages(spark, SECOND, [delivery(4, "2023-06-14", rate=4)], batch=2), [SECOND])
+        J.run_days(loaded, day_pages(spark, SECOND, [delivery(4, "2023-06-14", rate=4)], batch=3), [SECOND])
     assert content(loaded) == before
 
 
