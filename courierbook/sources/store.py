@@ -8,6 +8,7 @@ Layout below ``root``::
     quarantine/<name>/run=.../             rejected records of each run
     index/<table>/bucket=.../              order months that orders and deliveries are stored under
     state/<name>/                          small notes, each in a file of its own
+    fetching/                              pages of fetches that may not have ended yet
 
 Parquet has no in-place update, and overwriting a path that the same plan
 reads fails. Every replacement therefore writes the new rows to a fresh
@@ -165,6 +166,12 @@ class TableStore:
         self._remove_staged(staged_path)
         return self.spark.read.schema(staged.schema).parquet(self.path(name))
 
+    def write_part(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a new folder below ``name``, which appears whole or not at all; returns it read back."""
+        path = self.path(f"{name}/part-{uuid.uuid4().hex[:12]}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
