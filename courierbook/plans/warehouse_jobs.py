@@ -27,7 +27,7 @@ from courierbook.operators.core_loads import LoadResult
 from courierbook.policy import CODED_POLICY, PayoutPolicy
 from courierbook.session import scratch_path
 from courierbook.sources.pages import all_feed_pages, live_feed_pages
-from courierbook.sources.store import LEDGER_PARTITIONS, TableStore, laid_out, with_order_month
+from courierbook.sources.store import LEDGER_PARTITIONS, TableStore, with_order_month
 from courierbook.sources.tables import Warehouse, read_stored_warehouse
 
 CORE = list(schemas.CORE_SCHEMAS)
