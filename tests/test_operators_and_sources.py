@@ -124,6 +124,16 @@ def test_streaming_monitor_equals_daily_feed_volume(spark, sf01, tmp_path):
     assert got == expected
 
 
+def test_streaming_monitor_reads_tables_of_several_files(spark, sf001, tmp_path):
+    from courierbook.streaming.monitor import streaming_feed_monitor
+
+    pages = spark.read.parquet(os.path.join(sf001, "delivery_pages.parquet"))
+    pages.repartition(3).write.parquet(str(tmp_path / "delivery_pages.parquet"))
+    volume = feed_reports.daily_feed_volume(spark, sf001).where(F.col("feed") == "deliveries").drop("feed")
+    got = streaming_feed_monitor(spark, str(tmp_path))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, volume.select(*got.columns).collect()))
+
+
 def test_refresh_ledger_month_rewrites_only_that_month(spark, sf01):
     wh = read_stored_warehouse(spark, sf01)
     cal = wh.calendar.where(F.col("date") < F.lit(dt.date(2023, 6, 1))).select(F.col("id").alias("calendar_id"))
