@@ -223,9 +223,8 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 def check_references(spark: SparkSession, root: str) -> DataFrame:
     """Foreign keys that match no parent row."""
-    wh = read_stored_warehouse(spark, root)
-    tables = wh.as_dict()
-    rules = quality.core_rules()
-    parts = [quality.check_reference(tables[name], r.table, c, tables[parent])
-             for name, r in rules.items() for c, parent in r.references.items()]
+    tables = read_stored_warehouse(spark, root).as_dict()
+    sizes = quality.table_sizes(tables)
+    parts = [quality.check_reference(tables[name], r.table, c, tables[parent], rows=(sizes[name], sizes[parent]))
+             for name, r in quality.core_rules().items() for c, parent in r.references.items()]
     return reduce(DataFrame.unionByName, parts)

@@ -98,6 +98,17 @@ def test_written_rows_are_checked_for_keys_that_the_table_has_already(spark):
     assert [tuple(r) for r in found] == [("couriers", "unique:id", 2)]
 
 
+def test_whole_table_reference_check_spreads_keys_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEYS_A_TASK", 100)
+    parent = spark.range(0, 1000)
+    child = spark.range(0, 1000).select("id", F.when(F.col("id") > 1, F.col("id") + 2).alias("order_id"))
+    for most_sent in (0, 10_000):
+        monkeypatch.setattr(quality, "MOST_SENT", most_sent)
+        found = quality.check_reference(child, "deliveries", "order_id", parent, rows=(1000, 1000))
+        assert sorted(map(tuple, found.collect())) == [("deliveries", "reference:order_id", i) for i in (998, 999)]
+        assert most_sent or found.rdd.getNumPartitions() == 21
+
+
 def test_streaming_monitor_equals_daily_feed_volume(spark, sf01, tmp_path):
     from courierbook.streaming.monitor import run_monitor
     from courierbook.streaming.sources import page_stream
