@@ -109,6 +109,13 @@ def test_whole_table_reference_check_spreads_keys_over_tasks(spark, monkeypatch)
         assert most_sent or found.rdd.getNumPartitions() == 21
 
 
+def test_integrity_report_spreads_large_tables_over_tasks(spark, sf001, monkeypatch):
+    tables = read_stored_warehouse(spark, sf001).as_dict()
+    few = quality.integrity_report(tables).rdd.getNumPartitions()
+    monkeypatch.setattr(quality, "KEYS_A_TASK", 100)
+    assert quality.integrity_report(tables).rdd.getNumPartitions() > few + tables["orders"].count() // 100
+
+
 def test_streaming_monitor_equals_daily_feed_volume(spark, sf01, tmp_path):
     from courierbook.streaming.monitor import run_monitor
     from courierbook.streaming.sources import page_stream
