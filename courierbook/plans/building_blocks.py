@@ -217,8 +217,11 @@ def check_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Rows sharing a unique key value with another row."""
-    return _checks(spark, root, lambda df, r, t: reduce(
-        DataFrame.unionByName, [quality.check_unique(df, r.table, c) for c in r.unique]))
+    tables = read_stored_warehouse(spark, root).as_dict()
+    sizes = quality.table_sizes(tables)
+    parts = [quality.check_unique(tables[name], r.table, c, rows=sizes[name])
+             for name, r in quality.core_rules().items() for c in r.unique]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def check_references(spark: SparkSession, root: str) -> DataFrame:

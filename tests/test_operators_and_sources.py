@@ -116,6 +116,14 @@ def test_integrity_report_spreads_large_tables_over_tasks(spark, sf001, monkeypa
     assert quality.integrity_report(tables).rdd.getNumPartitions() > few + tables["orders"].count() // 100
 
 
+def test_whole_table_uniqueness_check_spreads_keys_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEYS_A_TASK", 100)
+    key = F.when(F.col("id") < 2, F.lit("same")).when(F.col("id") > 3, F.col("id").cast("string"))
+    found = quality.check_unique(spark.range(0, 1000).select("id", key.alias("object_id")), "orders", "object_id", rows=1000)
+    assert sorted(map(tuple, found.collect())) == [("orders", "unique:object_id", i) for i in (0, 1)]
+    assert found.rdd.getNumPartitions() == 11
+
+
 def test_streaming_monitor_equals_daily_feed_volume(spark, sf01, tmp_path):
     from courierbook.streaming.monitor import run_monitor
     from courierbook.streaming.sources import page_stream
