@@ -32,12 +32,17 @@ import sys
 import urllib.parse
 import urllib.request
 
+import pyarrow as pa
 from pyspark import cloudpickle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "entity string, load_day date, page_offset bigint, fetched_at timestamp_ntz, object_value string"
+ARROW_SCHEMA = pa.schema([("entity", pa.string()), ("load_day", pa.date32()), ("page_offset", pa.int64()),
+                          ("fetched_at", pa.timestamp("us")), ("object_value", pa.string())])
+#: Pages are handed to Spark together up to about so many characters; by rows alone, a task would hold thousands of pages.
+MOST_CHARS = 4_000_000
 PASS_THROUGH = ("from", "to", "sort_field", "sort_direction", "restaurant_id")
 
 
@@ -83,14 +88,25 @@ class PagedFeedReader(DataSourceReader):
         size = int(self.options.get("page_size", 50))
         day = self.options.get("load_day")
         load_day = dt.date.fromisoformat(day) if day else None
-        page = partition.index
+        page, rows, chars = partition.index, [], 0
         while True:
             offset = page * size
             text = fetch_page(self.options, offset)
             if not json.loads(text):
-                return
-            yield (self.options["entity"], load_day, offset, dt.datetime.now(), text)
+                break
+            rows.append((self.options["entity"], load_day, offset, dt.datetime.now(), text))
+            chars += len(text)
+            if chars > MOST_CHARS:
+                yield self.together(rows)
+                rows, chars = [], 0
             page += partition.stride
+        if rows:
+            yield self.together(rows)
+
+    @staticmethod
+    def together(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*rows), ARROW_SCHEMA)],
+                               schema=ARROW_SCHEMA)
 
 
 class PagedFeedSource(DataSource):

@@ -124,6 +124,17 @@ def test_whole_table_uniqueness_check_spreads_keys_over_tasks(spark, monkeypatch
     assert found.rdd.getNumPartitions() == 11
 
 
+def test_paged_reader_hands_over_few_pages_at_once(monkeypatch):
+    from courierbook.sources import paged_source
+
+    monkeypatch.setattr(paged_source, "MOST_CHARS", 10)
+    monkeypatch.setattr(paged_source, "fetch_page", lambda options, offset: '["page"]' if offset < 500 else "[]")
+    reader = paged_source.PagedFeedReader({"entity": "deliveries"})
+    batches = list(reader.read(paged_source.StridePartition(0, 2)))
+    assert [b.num_rows for b in batches] == [2, 2, 1]
+    assert [o for b in batches for o in b.column("page_offset").to_pylist()] == [0, 100, 200, 300, 400]
+
+
 def test_streaming_monitor_equals_daily_feed_volume(spark, sf01, tmp_path):
     from courierbook.streaming.monitor import run_monitor
     from courierbook.streaming.sources import page_stream
