@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from courierbook import schemas
 from courierbook.operators import settlement
-from courierbook.plans import integrity, ledger_reports
+from courierbook.plans import activity_reports, integrity, ledger_reports
 from courierbook.plans.oracles import reference_sql
 from courierbook.policy import CODED_POLICY, WRITTEN_POLICY
 from courierbook.sources.tables import Warehouse, read_stored_warehouse
@@ -19,7 +19,7 @@ from conftest import assert_same_rows, duckdb_rows
 SQL = reference_sql()
 
 
-REPORTS = {**{n: getattr(ledger_reports, n) for n in SQL if hasattr(ledger_reports, n)},
+REPORTS = {**{n: getattr(module, n) for module in (ledger_reports, activity_reports) for n in SQL if hasattr(module, n)},
            "core_integrity_report": integrity.core_integrity_report}
 
 
