@@ -1,8 +1,8 @@
 """From a feed endpoint to the raw layer: fetch whole days, land each of them whole or not at all.
 
 A *fetch* asks one source for one feed's pages of one load day, from offset 0
-until an empty array. Fetches are spread over tasks; each task keeps one page
-at a time. An answer that is not a JSON array makes the fetch fail: nothing of
+until an empty array. Fetches are spread over tasks; each task keeps a few
+pages at a time. An answer that is not a JSON array makes the fetch fail: nothing of
 it is landed, and it is reported with its feed, source, day and offset.
 """
 
@@ -23,6 +23,11 @@ FETCH_KEY = ["feed", "source", "update_ts", "batch_id"]
 FETCHED = "feed string, source string, update_ts date, batch_id bigint, page_offset bigint, object_value string, failed boolean"
 
 
+#: Pages are handed over together up to about so many characters.
+MOST_CHARS = 4_000_000
+MOST_TASKS = 1_000
+
+
 def _refuse(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
@@ -52,6 +57,27 @@ def fetch_pages(request: tuple, fetch_page: Callable[..., str], page_size: int =
         offset += page_size
 
 
+def spread(requests: DataFrame) -> DataFrame:
+    """Deal requests out to a task each, as far as there are tasks.
+
+    The number of tasks is given, since Spark would else put these few small rows into one.
+    """
+    return requests.repartitionByRange(max(1, min(MOST_TASKS, requests.count())), *requests.columns)
+
+
+def handed_over(pages: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Rows of pages, whose texts are in ``object_value``, in frames of bounded size."""
+    text = columns.index("object_value")
+    rows, size = [], 0
+    for page in pages:
+        rows.append(page)
+        size += len(page[text] or "")
+        if size > MOST_CHARS:
+            yield pd.DataFrame(rows, columns=columns)
+            rows, size = [], 0
+    yield pd.DataFrame(rows, columns=columns)
+
+
 def fetch_days(requests: DataFrame, fetch_page: Callable[..., str], page_size: int = 50) -> DataFrame:
     """Fetch every row of ``requests`` (feed, source, update_ts, batch_id).
 
@@ -60,12 +86,11 @@ def fetch_days(requests: DataFrame, fetch_page: Callable[..., str], page_size: i
     fails the task, which Spark repeats.
     """
     def run(batches):
-        for batch in batches:
-            for request in batch.itertuples(index=False, name=None):
-                for page in fetch_pages(request, fetch_page, page_size):
-                    yield pd.DataFrame([(*request, *page)], columns=[*FETCH_KEY, "page_offset", "object_value", "failed"])
+        pages = ((*request, *page) for batch in batches for request in batch.itertuples(index=False, name=None)
+                 for page in fetch_pages(request, fetch_page, page_size))
+        return handed_over(pages, [*FETCH_KEY, "page_offset", "object_value", "failed"])
 
-    return requests.select(*FETCH_KEY).repartition(*FETCH_KEY).mapInPandas(run, FETCHED)
+    return spread(requests.select(*FETCH_KEY)).mapInPandas(run, FETCHED)
 
 
 def land_days(store: TableStore, requests: DataFrame, fetch_page: Callable[..., str], page_size: int = 50) -> DataFrame:
