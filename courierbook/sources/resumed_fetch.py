@@ -15,47 +15,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierbook import schemas
-from courierbook.sources.fetch_days import FETCH_KEY, page_records
+from courierbook.sources.fetch_days import FETCH_KEY, handed_over, page_records, spread
 from courierbook.sources.store import TableStore
 
 KEPT = ("feed string, source string, update_ts date, batch_id bigint, run int, page_offset bigint, "
         "object_value string, outcome string")
-#: Pages are handed over together up to about so many characters.
-MOST_CHARS = 4_000_000
+#: So many pages of a fetch are kept together; a task that is lost asks for no more than these again.
+MOST_PAGES = 2_000
 
 
-def fetch_from(request: tuple, offset: int, fetch_page: Callable[..., str], page_size: int) -> Iterator[tuple]:
-    """(offset, text, outcome) of the pages from ``offset`` on, until the end or a lost connection."""
-    while True:
+def fetch_from(request: tuple, run: int, last_run: int, offset: int, fetch_page: Callable[..., str],
+               page_size: int) -> Iterator[tuple]:
+    """(run, offset, text, outcome) of the pages from ``offset`` on, until the end or ``MOST_PAGES``.
+
+    A lost connection ends a run. The next one follows at once if this one got
+    any page and wasn't the last allowed.
+    """
+    began = offset
+    for _ in range(MOST_PAGES):
         try:
             text = fetch_page(*request, offset)
         except ConnectionError:
-            yield offset, None, "broken"
-            return
+            yield run, offset, None, "broken"
+            if offset == began or run >= last_run:
+                return
+            run, began = run + 1, offset
+            continue
         if page_records(text) == []:
-            yield offset, text if offset == 0 else None, "complete"
+            yield run, offset, text if offset == 0 else None, "complete"
             return
-        yield offset, text, "page"
+        yield run, offset, text, "page"
         offset += page_size
 
 
 def fetch_open(requests: DataFrame, fetch_page: Callable[..., str], page_size: int) -> DataFrame:
-    """One run of every request (the fetch's key, its ``run`` and ``page_offset`` to start at)."""
-    columns = [*FETCH_KEY, "run", "page_offset", "object_value", "outcome"]
+    """Go on with every request (the fetch's key, its ``run``, ``last_run`` and ``page_offset`` to start at)."""
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pages = ((*request, *page) for batch in batches
+                 for *request, run, last_run, start in batch.itertuples(index=False, name=None)
+                 for page in fetch_from(tuple(request), run, last_run, start, fetch_page, page_size))
+        return handed_over(pages, [*FETCH_KEY, "run", "page_offset", "object_value", "outcome"])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, size = [], 0
-        for batch in batches:
-            for *request, number, start in batch.itertuples(index=False, name=None):
-                for page in fetch_from(tuple(request), start, fetch_page, page_size):
-                    rows.append((*request, number, *page))
-                    size += len(page[1] or "")
-                    if size > MOST_CHARS:
-                        yield pd.DataFrame(rows, columns=columns)
-                        rows, size = [], 0
-        yield pd.DataFrame(rows, columns=columns)
-
-    return requests.select(*FETCH_KEY, "run", "page_offset").repartition(*FETCH_KEY).mapInPandas(run, KEPT)
+    return spread(requests.select(*FETCH_KEY, "run", "last_run", "page_offset")).mapInPandas(fetch, KEPT)
 
 
 def kept_pages(store: TableStore) -> DataFrame:
@@ -65,6 +66,13 @@ def kept_pages(store: TableStore) -> DataFrame:
             else spark.createDataFrame([], KEPT))
 
 
+def fetches_reached(store: TableStore, page_size: int) -> DataFrame:
+    """Per fetch the next offset to ask for, how often it broke off, and whether it is complete."""
+    return kept_pages(store).groupBy(*FETCH_KEY).agg(
+        F.max(F.when(F.col("outcome") == "page", F.col("page_offset") + page_size)).alias("next"),
+        F.count_if(F.col("outcome") == "broken").alias("breaks"), F.bool_or(F.col("outcome") == "complete").alias("complete"))
+
+
 def resume_fetches(store: TableStore, requests: DataFrame, fetch_page: Callable[..., str], page_size: int = 50,
                    most_runs: int | None = None) -> DataFrame:
     """Bring the fetches in ``requests`` (feed, source, update_ts, batch_id) to their end; returns their pages.
@@ -72,18 +80,18 @@ def resume_fetches(store: TableStore, requests: DataFrame, fetch_page: Callable[
     ``fetch_page(feed, source, update_ts, batch_id, offset)`` returns a page's text and
     raises ConnectionError if the connection is lost. That ends the fetch's run; the
     next one goes on at that offset. Runs follow each other until all fetches are
-    complete, ``most_runs`` is reached, or a run gets no further. A later call
+    complete, each has had ``most_runs``, or none gets further. A later call
     goes on from there, and changes nothing once all are complete.
     """
-    requests, runs = requests.select(*FETCH_KEY).distinct(), 0
-    while most_runs is None or runs < most_runs:
-        reached = kept_pages(store).groupBy(*FETCH_KEY).agg(
-            F.max(F.when(F.col("outcome") == "page", F.col("page_offset") + page_size)).alias("next"),
-            F.count_if(F.col("outcome") == "broken").alias("breaks"), F.bool_or(F.col("outcome") == "complete").alias("complete"))
-        still_open = requests.join(reached, FETCH_KEY, "left").where("complete IS NULL OR NOT complete").select(
-            *FETCH_KEY, (F.coalesce("breaks", F.lit(0)) + 1).cast("int").alias("run"),
-            F.coalesce("next", F.lit(0)).cast("bigint").alias("page_offset"))
-        still_open = store.stage("open-fetches", still_open)
+    breaks = F.coalesce("breaks", F.lit(0))
+    last_run = F.lit(2 ** 31 - 1) if most_runs is None else breaks + most_runs
+    requests = store.write_part("state/fetches", requests.select(*FETCH_KEY).distinct().join(
+        fetches_reached(store, page_size), FETCH_KEY, "left").select(*FETCH_KEY, last_run.cast("int").alias("last_run")))
+    while True:
+        still_open = requests.join(fetches_reached(store, page_size), FETCH_KEY, "left").select(
+            "*", (breaks + 1).cast("int").alias("run"), F.coalesce("next", F.lit(0)).cast("bigint").alias("page_offset"))
+        still_open = store.stage("open-fetches", still_open.where(
+            "(complete IS NULL OR NOT complete) AND run <= last_run").drop("next", "breaks", "complete"))
         if still_open.isEmpty():
             break
         got = store.write_part("fetching", fetch_open(still_open, fetch_page, page_size))
@@ -92,7 +100,6 @@ def resume_fetches(store: TableStore, requests: DataFrame, fetch_page: Callable[
             break
         ended = kept_pages(store).where("object_value IS NOT NULL").join(complete, FETCH_KEY, "left_semi")
         store.land_pages(ended.select(*[f.name for f in schemas.RAW_PAGES.fields]))
-        runs += 1
     store.cleanup()
     pages = kept_pages(store).where("object_value IS NOT NULL").join(requests, FETCH_KEY, "left_semi")
     return pages.select(*FETCH_KEY, "page_offset", "object_value", "run")

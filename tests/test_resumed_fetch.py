@@ -6,9 +6,12 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from courierbook.plans import warehouse_jobs as J
 from courierbook.session import scratch_path
-from courierbook.sources.resumed_fetch import resume_fetches
+from courierbook.sources.fetch_days import spread
+from courierbook.sources.resumed_fetch import fetch_from, resume_fetches
 
 DAY = dt.date(2023, 7, 1)
 
@@ -41,3 +44,28 @@ def test_broken_fetches_resume_at_the_missing_page(spark):
     assert rows(resume_fetches(store, requests, fetch_page)) == expected
     assert sorted(f for f in os.listdir(log) if f[0] != "d") == asked            # nothing kept is asked for again
     assert len(asked) == sum(map(len, answers.values())) - 1 + len(breaks) + 2   # each page once, breaks, closing answers
+
+
+def test_a_fetch_goes_on_after_each_break_within_one_task():
+    broken = set()
+
+    def fetch_page(feed, source, day, batch_id, offset):
+        if offset % 100 == 50 and offset not in broken:      # made up: every second page breaks off once
+            broken.add(offset)
+            raise ConnectionError
+        return "[1]" if offset < 1000 else "[]"
+
+    def pages(last_run):
+        broken.clear()
+        return list(fetch_from(("couriers", "a", DAY, 1), 1, last_run, 0, fetch_page, 50))
+
+    every = pages(last_run=100)
+    assert [(run, offset) for run, offset, _, outcome in every if outcome == "page"] == [
+        (1 + (i + 1) // 2, i * 50) for i in range(20)]
+    assert every[-1] == (11, 1000, None, "complete")
+    assert pages(last_run=2)[-1] == (2, 150, None, "broken")
+
+
+def test_each_request_has_a_task_of_its_own(spark):
+    requests = spark.range(6).distinct()
+    assert spread(requests).select(F.spark_partition_id()).distinct().count() == 6
