@@ -97,48 +97,75 @@ def _quarantine(store: TableStore, result: LoadResult, pages: DataFrame, run: st
                            "deliveries": result.delivery_quarantine})
 
 
-def write_loaded(store: TableStore, result: LoadResult, months=(), renamed: bool = False) -> Warehouse:
+def write_loaded(store: TableStore, base: Warehouse, result: LoadResult, months=(), renamed: bool = False) -> Warehouse:
     """Write a load's changes into the store, touching only what changed.
 
     Couriers (small) are replaced whole; the calendar, orders and deliveries
     are rewritten only in the months their changed rows are in now or were in
     before, and the deliveries of an order that moved to another month move
-    with it. All new content is staged before the first table is written, and
-    an interrupted write is finished by the next load. ``months`` are the order
-    months whose ledger rows the load makes stale.
+    with it. Tables still read from the starting tables are written once, with
+    the changes in them. All new content is staged before the first table is written, and
+    an interrupted write is finished by the next load. ``base`` is the part of
+    the tables that was loaded onto, and ``months`` are the order months whose
+    ledger rows the load makes stale.
     """
     wh, ch = result.warehouse, result.changes
     writes = []
     if "couriers" in ch:
         writes.append(store.staged_write("couriers", ch["couriers"]))
     if "calendar" in ch:
-        writes.append(store.staged_write("calendar", *store.partition_upsert("calendar", ch["calendar"], "timestamp")))
+        writes.append(store.staged_write("calendar", *store.partition_upsert("calendar", ch["calendar"], "timestamp"))
+                      if store.is_stored("calendar") else
+                      store.staged_first("calendar", store.core_table("calendar").unionByName(ch["calendar"])))
     if "orders" in ch:
         orders = store.stage("orders-tagged", with_order_month(ch["orders"], wh.calendar))
-        previous = store.stored_rows("orders", orders).select("object_id", F.col("order_month").alias("_was"))
-        moved = store.stage("orders-moved", orders.join(previous, "object_id").where(
-            F.col("_was") != F.col("order_month")).select(F.col("id").alias("order_id"), "order_month", "_was"))
-        left = [r[0] for r in moved.select("_was").distinct().collect()]
-        followers = store.stored_core("deliveries").where(F.col("order_month").isin(left)).drop("order_month").join(
-            moved.drop("_was"), "order_id")
-        gone = result.removed.get("deliveries")
-        if gone is not None:
-            followers = followers.join(gone, "object_id", "left_anti")
+        deliveries = None
         if "deliveries" in ch:
             month_of = with_order_month(wh.orders, wh.calendar).select(F.col("id").alias("order_id"), "order_month")
-            tagged = store.stage("deliveries-months", ch["deliveries"].join(month_of, "order_id"))
-            followers = followers.join(tagged.select("object_id"), "object_id", "left_anti")
-            followers = followers.unionByName(tagged.select(*followers.columns))
-        deliveries = store.stage("deliveries-tagged", followers)
-        writes += [store.staged_index("orders", orders), store.staged_index("deliveries", deliveries)]
-        writes.append(store.staged_write("orders", *store.partition_upsert(
-            "orders", orders, "object_id", result.removed.get("orders"))))
-        writes.append(store.staged_write("deliveries", *store.partition_upsert(
-            "deliveries", deliveries, "object_id", gone)))
+            deliveries = store.stage("deliveries-months", ch["deliveries"].join(month_of, "order_id"))
+        write = _upserts if store.is_stored("orders") else _first_writes
+        writes += write(store, base, orders, deliveries, result.removed)
     store.write_together(writes, list(months), renamed)
     return store.core()
 
 
+def _upserts(store: TableStore, base: Warehouse, orders: DataFrame, changed: DataFrame | None, removed: dict) -> list[dict]:
+    """Writes of changed orders and deliveries, with their order months, into the stored tables."""
+    previous = store.stored_rows("orders", orders).select("object_id", F.col("order_month").alias("_was"))
+    moved = store.stage("orders-moved", orders.join(previous, "object_id").where(
+        F.col("_was") != F.col("order_month")).select(F.col("id").alias("order_id"), "order_month", "_was"))
+    left = [r[0] for r in moved.select("_was").distinct().collect()]
+    followers = store.stored_core("deliveries").where(F.col("order_month").isin(left)).drop("order_month").join(
+        moved.drop("_was"), "order_id")
+    gone = removed.get("deliveries")
+    if gone is not None:
+        followers = followers.join(gone, "object_id", "left_anti")
+    if changed is not None:
+        followers = followers.join(changed.select("object_id"), "object_id", "left_anti")
+        followers = followers.unionByName(changed.select(*followers.columns))
+    deliveries = store.stage("deliveries-tagged", followers)
+    tables = [store.staged_write("orders", *store.partition_upsert("orders", orders, "object_id", removed.get("orders"))),
+              store.staged_write("deliveries", *store.partition_upsert("deliveries", deliveries, "object_id", gone))]
+    # An index made after these writes has their rows from the tables.
+    return [store.staged_index(key, rows) for key, rows in (("orders", orders), ("deliveries", deliveries))
+            if store.is_indexed(key)] + tables
+
+
+def _first_writes(store: TableStore, base: Warehouse, orders: DataFrame, changed: DataFrame | None, removed: dict) -> list[dict]:
+    """Writes that store the starting orders and deliveries by order month, with the changes in them.
+
+    Without changed deliveries these stay in the starting tables.
+    """
+    kept = merge.rows_left(store.core_table("orders"), base.orders, orders)
+    all_orders = with_order_month(kept, store.core_table("calendar")).unionByName(orders)
+    writes = [store.staged_first("orders", all_orders)]
+    if changed is not None:
+        month_of = store.staged_content(writes[0]).select(F.col("id").alias("order_id"), "order_month")
+        kept = merge.rows_left(store.core_table("deliveries"), base.deliveries, changed)
+        writes.append(store.staged_first("deliveries", kept.join(month_of, "order_id").unionByName(changed)))
+    return writes
+
+
 def staged_feed_records(store: TableStore, pages: DataFrame):
     """Parse the pages once and keep the typed records for all four loads."""
     deliveries, couriers = feed_records(pages)
@@ -164,7 +191,8 @@ def _load(store: TableStore, pages: DataFrame, day_by_day: bool, run: str):
 
 def touched_part(store: TableStore, deliveries: DataFrame) -> Warehouse:
     """The rows of the store's core tables that delivery records can touch."""
-    store.lay_out(store.core(), ["calendar", "orders", "deliveries"])
+    if store.is_stored("orders") or store.is_stored("deliveries"):
+        store.lay_out(store.core(), ["calendar", "orders", "deliveries"])
     return store.part_for(deliveries)
 
 
@@ -176,7 +204,7 @@ def write_result(store: TableStore, base: Warehouse, result: LoadResult, pages:
     renamed = stale[1] or not merge.changed_keys(
         base.couriers, result.warehouse.couriers, "object_id", ["name"]).isEmpty()
     _quarantine(store, result, pages, run)
-    loaded = write_loaded(store, result, months, renamed)
+    loaded = write_loaded(store, base, result, months, renamed)
     store.cleanup()
     return loaded, months, renamed
 
@@ -276,11 +304,10 @@ def load_calendar_dim_of(store: TableStore, pages: DataFrame) -> DataFrame:
 
 
 def _load_calendar(store: TableStore, deliveries: DataFrame) -> DataFrame:
-    store.lay_out(store.core(), ["calendar"])
     base = store.core()
     _, new = core_loads.load_calendar(base.calendar, deliveries, store.claims()["calendar"])
     new = checked_stage(store)("calendar-new", new)
-    return _write_changes(store, base, {"calendar": new}).calendar
+    return _write_changes(store, base, base, {"calendar": new}).calendar
 
 
 def load_order_facts_of(store: TableStore, pages: DataFrame) -> DataFrame:
@@ -291,14 +318,15 @@ def load_order_facts_of(store: TableStore, pages: DataFrame) -> DataFrame:
     set_aside(store, "order-load", {"orders": rejects})
     changes = checked_stage(store)("orders-changed", changes)
     orders = base.orders.join(changes.select("object_id"), "object_id", "left_anti").unionByName(changes)
-    return _write_changes(store, Warehouse(base.couriers, base.calendar, orders, base.deliveries), {"orders": changes}).orders
+    return _write_changes(store, base, Warehouse(base.couriers, base.calendar, orders, base.deliveries),
+                          {"orders": changes}).orders
 
 
-def _write_changes(store: TableStore, loaded: Warehouse, changes: dict[str, DataFrame]) -> Warehouse:
+def _write_changes(store: TableStore, base: Warehouse, loaded: Warehouse, changes: dict[str, DataFrame]) -> Warehouse:
     """Validate and write the changed rows of single tables; ``loaded`` holds the rows that they refer to."""
     result = LoadResult(loaded, None, None, None, None, None, changes)
     validate_loaded(store, result)
-    return write_loaded(store, result)
+    return write_loaded(store, base, result)
 
 
 def load_delivery_facts_of(store: TableStore, pages: DataFrame) -> DataFrame:
@@ -308,7 +336,7 @@ def load_delivery_facts_of(store: TableStore, pages: DataFrame) -> DataFrame:
                                   claims=store.claims())
     validate_loaded(store, result)
     _quarantine(store, result, pages, "delivery-load")
-    return write_loaded(store, result).deliveries
+    return write_loaded(store, base, result).deliveries
 
 
 # -- jobs over a folder of stored tables ---------------------------------------------------------------

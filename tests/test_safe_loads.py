@@ -70,3 +70,17 @@ def test_fetching_a_day_again_replaces_its_effects_and_leaves_other_months_alone
     assert _month_files(loader.store, "2023-05-01") == may
     loader.process(again, 2)       # a repeated epoch changes nothing
     assert _state(loader.store) == (orders, deliveries, ledger)
+
+
+def test_starting_tables_are_stored_once_with_the_changes_in_them(spark, monkeypatch):
+    """A new rating and an order that moves to June replace starting rows; no table is written twice."""
+    start = J.open_store(spark, scratch_path(spark, "start"))
+    J.load_delivery_facts_of(start, day_pages(spark, FIRST, [delivery(1, "2023-05-10"), delivery(2, "2023-05-11")]))
+    store = J.open_store(spark, scratch_path(spark, "first"), start.core())
+    written = []
+    monkeypatch.setattr(store, "write_core", lambda key, rows: written.append(key))
+    J.load_delivery_facts_of(store, day_pages(
+        spark, SECOND, [delivery(2, "2023-05-11", rate=2), delivery(3, "2023-06-10", order="o1")], batch=2))
+    orders, deliveries, _ = _state(store)
+    assert not written and len(orders) == 2
+    assert {(d, rate, month.month) for d, rate, month in deliveries} == {("d1", 5, 6), ("d2", 2, 5), ("d3", 5, 6)}
