@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierbook import schemas
-from courierbook.operators import core_loads, settlement
-from courierbook.plans.warehouse_jobs import feed_records, next_month
+from courierbook.operators import core_loads, merge, settlement
+from courierbook.plans.warehouse_jobs import next_month, staged_feed_records
 from courierbook.policy import CODED_POLICY, PayoutPolicy
 from courierbook.session import scratch_path
 from courierbook.sources.pages import all_feed_pages
+from courierbook.sources.store import TableStore
 from courierbook.sources.tables import Warehouse, read_stored_warehouse
 
 PAYOUT_DAY = 10
@@ -65,17 +66,25 @@ def rewards(wh: Warehouse, order_months=None) -> DataFrame:
 
 
 def loaded_warehouse(base: Warehouse, pages: DataFrame) -> Warehouse:
-    """The tables after loading every day of ``pages`` onto ``base``, without writing them to a store."""
-    folder = scratch_path(base.orders.sparkSession, "as-known")
+    """The tables after loading every day of ``pages`` onto ``base``, without writing them to a store.
 
-    def stage(name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
-
-    deliveries, couriers = feed_records(pages)
-    return core_loads.load_feed(base, stage("records", deliveries.drop("elem", "text")),
-                                stage("snapshots", couriers.drop("elem", "text")), day_by_day=True,
-                                stage=stage).warehouse
+    Only the rows that the pages name take part in the load; the others join its result.
+    """
+    spark = base.orders.sparkSession
+    store = TableStore(spark, scratch_path(spark, "as-known"), base)
+    deliveries, couriers = staged_feed_records(store, pages)
+    part = store.part_for(deliveries)
+    loaded = core_loads.load_feed(part, deliveries, couriers, day_by_day=True, stage=store.stage,
+                                  claims={key: partial(_after_largest, getattr(base, key)) for key in schemas.CORE_SCHEMAS})
+    changes = loaded.changes
+    orders, facts = (merge.rows_left(getattr(base, key), getattr(part, key), changes[key]).unionByName(changes[key])
+                     for key in ("orders", "deliveries"))
+    return Warehouse(loaded.warehouse.couriers, base.calendar.unionByName(changes["calendar"]), orders, facts)
+
+
+def _after_largest(table: DataFrame, count: int) -> int:
+    """New ids of a table that is loaded once follow its largest."""
+    return merge.max_id(table)
 
 
 def payout_corrections_of(base: Warehouse, pages: DataFrame) -> DataFrame:
