@@ -35,11 +35,13 @@ from courierbook import schemas
 from courierbook.functions import feed_json as fj
 from courierbook.operators import merge
 from courierbook.operators.sequence import latest_by
+from courierbook.session import staged
 from courierbook.sources.tables import Warehouse, conform
 
 ORDER = fj.RECORD_ORDER
 POSITION = ["source", "update_ts", "page_offset", "position"]
 ORDER_VALUES = ["calendar_id", "sum"]
+DELIVERY_TEXTS = ["delivery_id", "order_id", "courier_id", "address"]
 DELIVERY_VALUES = ["order_id", "address", "courier_id", "rate", "calendar_id", "tip_sum"]
 
 
@@ -183,17 +185,20 @@ def resolve_delivery_keys(records: DataFrame, orders: DataFrame, couriers: DataF
     reason, so nothing is dropped. ``reasons`` lists every rule the record
     breaks; an empty list means it loads.
     """
-    recs = records.where("is_object")
+    # What the joins move is kept small: the flags of each field become reasons before them.
+    recs = records.where("is_object").select(
+        *POSITION, *DELIVERY_TEXTS, "rate", "delivery_ts", "tip_sum", "present_order_id", "present_courier_id",
+        _reasons(*delivery_field_checks()).alias("_own_reasons"))
     recs = recs.join(_lookup(orders, "object_id", "order_id", order_known_from), "order_id", "left")
     recs = recs.join(_lookup(couriers, "object_id", "courier_id", courier_known_from), "courier_id", "left")
     recs = _with_calendar_id(recs, calendar, "delivery_ts", "left")
     reasons = _reasons(
-        *delivery_field_checks(),
         F.when(F.col("present_order_id") & ~_resolves("order_id"), F.lit("unknown_order")),
         F.when(F.col("present_courier_id") & ~_resolves("courier_id"), F.lit("unknown_courier")),
         F.when(F.col("delivery_ts").isNotNull() & F.col("delivery_ts_key").isNull(), F.lit("unknown_time")),
     )
-    return recs.withColumn("reasons", reasons)
+    return recs.withColumn("reasons", F.concat("_own_reasons", reasons)).select(
+        *POSITION, "delivery_id", "address", "rate", "tip_sum", "order_id_key", "courier_id_key", "delivery_ts_key", "reasons")
 
 
 def delivery_batch(resolved: DataFrame) -> DataFrame:
@@ -217,7 +222,8 @@ def load_deliveries(current: DataFrame, orders: DataFrame, couriers: DataFrame,
     With ``*_known_from`` frames (object_id, known_from) an order or courier
     first loaded in this run only resolves records of that day or later.
     """
-    recs = resolve_delivery_keys(records, orders, couriers, calendar, order_known_from, courier_known_from)
+    recs = staged(resolve_delivery_keys(records, orders, couriers, calendar, order_known_from, courier_known_from),
+                  "resolved")
     changes, table = merge.keyed_changes(current, delivery_batch(recs), "object_id", DELIVERY_VALUES, claim)
     return conform(table, schemas.DELIVERIES), delivery_rejects(recs), conform(changes, schemas.DELIVERIES)
 
