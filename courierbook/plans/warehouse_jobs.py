@@ -118,19 +118,19 @@ def write_loaded(store: TableStore, base: Warehouse, result: LoadResult, months=
                       if store.is_stored("calendar") else
                       store.staged_first("calendar", store.core_table("calendar").unionByName(ch["calendar"])))
     if "orders" in ch:
-        orders = store.stage("orders-tagged", with_order_month(ch["orders"], wh.calendar))
-        deliveries = None
-        if "deliveries" in ch:
-            month_of = with_order_month(wh.orders, wh.calendar).select(F.col("id").alias("order_id"), "order_month")
-            deliveries = store.stage("deliveries-months", ch["deliveries"].join(month_of, "order_id"))
-        write = _upserts if store.is_stored("orders") else _first_writes
-        writes += write(store, base, orders, deliveries, result.removed)
+        writes += _upserts(store, result) if store.is_stored("orders") else _first_writes(store, base, ch)
     store.write_together(writes, list(months), renamed)
     return store.core()
 
 
-def _upserts(store: TableStore, base: Warehouse, orders: DataFrame, changed: DataFrame | None, removed: dict) -> list[dict]:
+def _upserts(store: TableStore, result: LoadResult) -> list[dict]:
     """Writes of changed orders and deliveries, with their order months, into the stored tables."""
+    wh, ch, removed = result.warehouse, result.changes, result.removed
+    orders = store.stage("orders-tagged", with_order_month(ch["orders"], wh.calendar))
+    changed = None
+    if "deliveries" in ch:
+        month_of = with_order_month(wh.orders, wh.calendar).select(F.col("id").alias("order_id"), "order_month")
+        changed = store.stage("deliveries-months", ch["deliveries"].join(month_of, "order_id"))
     previous = store.stored_rows("orders", orders).select("object_id", F.col("order_month").alias("_was"))
     moved = store.stage("orders-moved", orders.join(previous, "object_id").where(
         F.col("_was") != F.col("order_month")).select(F.col("id").alias("order_id"), "order_month", "_was"))
@@ -151,18 +151,21 @@ def _upserts(store: TableStore, base: Warehouse, orders: DataFrame, changed: Dat
             if store.is_indexed(key)] + tables
 
 
-def _first_writes(store: TableStore, base: Warehouse, orders: DataFrame, changed: DataFrame | None, removed: dict) -> list[dict]:
+def _first_writes(store: TableStore, base: Warehouse, changes: dict[str, DataFrame]) -> list[dict]:
     """Writes that store the starting orders and deliveries by order month, with the changes in them.
 
     Without changed deliveries these stay in the starting tables.
     """
-    kept = merge.rows_left(store.core_table("orders"), base.orders, orders)
-    all_orders = with_order_month(kept, store.core_table("calendar")).unionByName(orders)
-    writes = [store.staged_first("orders", all_orders)]
-    if changed is not None:
+    def with_changes(key: str) -> DataFrame:
+        return merge.rows_left(store.core_table(key), getattr(base, key), changes[key]).unionByName(changes[key])
+
+    calendar = store.core_table("calendar")
+    if "calendar" in changes:
+        calendar = calendar.unionByName(changes["calendar"])
+    writes = [store.staged_first("orders", with_order_month(with_changes("orders"), calendar))]
+    if "deliveries" in changes:
         month_of = store.staged_content(writes[0]).select(F.col("id").alias("order_id"), "order_month")
-        kept = merge.rows_left(store.core_table("deliveries"), base.deliveries, changed)
-        writes.append(store.staged_first("deliveries", kept.join(month_of, "order_id").unionByName(changed)))
+        writes.append(store.staged_first("deliveries", with_changes("deliveries").join(month_of, "order_id")))
     return writes
 
 
@@ -193,7 +196,7 @@ def touched_part(store: TableStore, deliveries: DataFrame) -> Warehouse:
     """The rows of the store's core tables that delivery records can touch."""
     if store.is_stored("orders") or store.is_stored("deliveries"):
         store.lay_out(store.core(), ["calendar", "orders", "deliveries"])
-    return store.part_for(deliveries)
+    return store.with_named_times(store.part_for(deliveries), deliveries)
 
 
 def write_result(store: TableStore, base: Warehouse, result: LoadResult, pages: DataFrame, run: str, stale=([], False)):
@@ -300,10 +303,6 @@ def load_courier_dim_of(store: TableStore, pages: DataFrame) -> DataFrame:
 
 def load_calendar_dim_of(store: TableStore, pages: DataFrame) -> DataFrame:
     deliveries, _ = staged_feed_records(store, pages)
-    return _load_calendar(store, deliveries)
-
-
-def _load_calendar(store: TableStore, deliveries: DataFrame) -> DataFrame:
     base = store.core()
     _, new = core_loads.load_calendar(base.calendar, deliveries, store.claims()["calendar"])
     new = checked_stage(store)("calendar-new", new)
@@ -312,14 +311,18 @@ def _load_calendar(store: TableStore, deliveries: DataFrame) -> DataFrame:
 
 def load_order_facts_of(store: TableStore, pages: DataFrame) -> DataFrame:
     deliveries, _ = staged_feed_records(store, pages)
-    _load_calendar(store, deliveries)
-    base = touched_part(store, deliveries)
-    _, rejects, _, changes = core_loads.load_orders(base.orders, base.calendar, deliveries, store.claims()["orders"])
+    # No deliveries are loaded, so the stored ones aren't looked up.
+    base = touched_part(store, deliveries.withColumn("delivery_id", F.lit(None).cast("string")))
+    stage, claims = checked_stage(store), store.claims()
+    _, new_calendar = core_loads.load_calendar(base.calendar, deliveries, claims["calendar"])
+    new_calendar = stage("calendar-new", new_calendar)
+    calendar = base.calendar.unionByName(new_calendar)
+    _, rejects, _, changes = core_loads.load_orders(base.orders, calendar, deliveries, claims["orders"])
     set_aside(store, "order-load", {"orders": rejects})
-    changes = checked_stage(store)("orders-changed", changes)
+    changes = stage("orders-changed", changes)
     orders = base.orders.join(changes.select("object_id"), "object_id", "left_anti").unionByName(changes)
-    return _write_changes(store, base, Warehouse(base.couriers, base.calendar, orders, base.deliveries),
-                          {"orders": changes}).orders
+    return _write_changes(store, base, Warehouse(base.couriers, calendar, orders, base.deliveries),
+                          {"calendar": new_calendar, "orders": changes}).orders
 
 
 def _write_changes(store: TableStore, base: Warehouse, loaded: Warehouse, changes: dict[str, DataFrame]) -> Warehouse:

@@ -8,7 +8,8 @@ import os
 import pytest
 
 from courierbook.plans import warehouse_jobs as J
-from courierbook.session import scratch_path
+from courierbook.session import scratch_path, staged
+from courierbook.sources import key_index
 from courierbook.sources.tables import Warehouse
 from courierbook.streaming.incremental import IncrementalLoader
 from made_up_feed import day_pages, delivery
@@ -84,3 +85,41 @@ def test_starting_tables_are_stored_once_with_the_changes_in_them(spark, monkeyp
     orders, deliveries, _ = _state(store)
     assert not written and len(orders) == 2
     assert {(d, rate, month.month) for d, rate, month in deliveries} == {("d1", 5, 6), ("d2", 2, 5), ("d3", 5, 6)}
+
+
+def _staged_rows(store, monkeypatch):
+    """The number of rows of every frame that the store stages from now on."""
+    rows, stage = {}, store.stage
+
+    def counted(name, df, *args, **kwargs):
+        staged = stage(name, df, *args, **kwargs)
+        rows[name] = staged.count()
+        return staged
+
+    monkeypatch.setattr(store, "stage", counted)
+    return rows
+
+
+def test_loads_look_up_only_the_rows_that_they_need(spark, monkeypatch):
+    """Of the starting tables, an order load takes the named orders and times, and no deliveries."""
+    start = J.open_store(spark, scratch_path(spark, "start"))
+    known = [delivery(n, f"2023-05-{n + 9}") for n in range(1, 9)]
+    J.load_delivery_facts_of(start, day_pages(spark, FIRST, known))
+    pages = day_pages(spark, SECOND, [delivery(2, "2023-05-11", rate=2)], batch=2)
+    for load, deliveries in ((J.load_order_facts_of, 0), (J.load_delivery_facts_of, 1)):
+        store = J.open_store(spark, scratch_path(spark, "part"), start.core())
+        rows = _staged_rows(store, monkeypatch)
+        load(store, pages)
+        assert (rows["named-orders"], rows["named-deliveries"]) == (1, deliveries)
+        assert 1 <= rows["named-calendar"] <= 2
+        assert store.core().orders.count() == store.core().deliveries.count() == 8
+        assert "orders-tagged" not in rows and "deliveries-months" not in rows
+
+
+def test_many_keys_are_found_without_sending_them(spark, monkeypatch):
+    monkeypatch.setattr(key_index, "MOST_SENT", 3)
+    table = spark.createDataFrame([(f"k{n}" if n else None, n) for n in range(20)] + [("k4", 40)], "key string, n int")
+    for wanted in (["k4", "k4", "other", "k7", "none"], [f"k{n}" for n in range(1, 15)]):
+        keys = spark.createDataFrame([(k,) for k in wanted], "key string")
+        found = key_index.rows_with(table, "key", keys, lambda name, df: staged(df, name))
+        assert sorted(r.n for r in found.collect()) == sorted(r.n for r in table.collect() if r.key in wanted)
