@@ -43,6 +43,12 @@ def orders_with_dates(orders: DataFrame, calendar: DataFrame) -> DataFrame:
                          F.col("sum").alias("order_sum"), "calendar_id").join(cal, "calendar_id")
 
 
+def orders_with_months(orders: DataFrame) -> DataFrame:
+    """Orders stored by month, with the first day of that month as their date."""
+    return orders.select(F.col("id").alias("order_id"), F.col("object_id").alias("order_object_id"),
+                         F.col("sum").alias("order_sum"), F.col("order_month").alias("order_date"))
+
+
 def month_range_filter(date_col: Column, months) -> Column:
     """Half-open date ranges for a set of (year, month) pairs, pushed to the scan."""
     cond = F.lit(False)
@@ -58,12 +64,16 @@ def settlement_facts(wh: Warehouse, order_months=None) -> DataFrame:
 
     Inner joins to the order and the order's calendar row. ``order_months``
     restricts to orders dated in the given (year, month) pairs; the range
-    predicate reaches the calendar scan.
+    predicate reaches the calendar scan. Orders that come with their
+    ``order_month`` aren't looked up in the calendar, and their ``order_date`` is
+    the first day of that month.
     """
-    calendar = wh.calendar
+    if "order_month" in wh.orders.columns:
+        orders = orders_with_months(wh.orders)
+    else:
+        orders = orders_with_dates(wh.orders, wh.calendar)
     if order_months is not None:
-        calendar = calendar.where(month_range_filter(F.col("date"), order_months))
-    orders = orders_with_dates(wh.orders, calendar)
+        orders = orders.where(month_range_filter(F.col("order_date"), order_months))
     deliveries = wh.deliveries.select(F.col("id").alias("delivery_id"), F.col("object_id").alias("delivery_object_id"),
                                       "order_id", "courier_id", "rate", "tip_sum")
     settle = F.add_months(F.col("order_date"), 1)

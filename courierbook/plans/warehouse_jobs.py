@@ -279,8 +279,9 @@ def run_backfill(store: TableStore, pages: DataFrame, policy: PayoutPolicy = COD
     Returns the whole ledger, recomputed over all settlement months.
     """
     store.land_pages(pages)
-    wh, _, _ = _load(store, store.raw_pages(), day_by_day=True, run="backfill")
-    ledger = store.replace("mart/ledger", settlement.courier_ledger(wh, policy), LEDGER_PARTITIONS)
+    _load(store, store.raw_pages(), day_by_day=True, run="backfill")
+    fresh = settlement.courier_ledger(store.core_for_order_months(), policy)
+    ledger = store.replace("mart/ledger", fresh, LEDGER_PARTITIONS)
     store.ledger_is_current()
     return ledger.select(*schemas.LEDGER_COLUMNS)
 

@@ -35,6 +35,7 @@ def test_month_reads_prune_order_month_partitions(spark, sf01):
     wh = store.core_for_order_months([(2023, 7)])
     plan = _plan(settlement.courier_ledger(wh, order_months=[(2023, 7)]))
     assert "PartitionFilters: [isnotnull(order_month" in plan and "2023-07-01" in plan
+    assert "calendar" not in plan
 
 
 def test_table_check_steps_find_planted_defects(spark, sf001, tmp_path):
