@@ -116,6 +116,18 @@ def test_loads_look_up_only_the_rows_that_they_need(spark, monkeypatch):
         assert "orders-tagged" not in rows and "deliveries-months" not in rows
 
 
+def test_pages_of_new_days_are_landed_without_a_staging_copy(spark, monkeypatch):
+    """A page that comes twice is landed once; the day's second fetch replaces the first through a staging copy."""
+    store = J.open_store(spark, scratch_path(spark, "landing"))
+    rows = _staged_rows(store, monkeypatch)
+    first, other = (day_pages(spark, day, [delivery(1, "2023-05-10")]) for day in (FIRST, SECOND))
+    store.land_pages(first.unionByName(first))
+    store.land_pages(other)
+    assert not rows and store.raw_pages().count() == first.count() + other.count()
+    store.land_pages(day_pages(spark, FIRST, [delivery(2, "2023-05-10")], batch=2))
+    assert rows["raw/deliveries"] == 1 and store.raw_pages().count() == first.count() + other.count()
+
+
 def test_many_keys_are_found_without_sending_them(spark, monkeypatch):
     monkeypatch.setattr(key_index, "MOST_SENT", 3)
     table = spark.createDataFrame([(f"k{n}" if n else None, n) for n in range(20)] + [("k4", 40)], "key string, n int")
