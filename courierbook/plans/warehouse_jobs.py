@@ -35,11 +35,14 @@ CORE = list(schemas.CORE_SCHEMAS)
 
 # -- records of landed pages ---------------------------------------------------------
 
-def feed_records(pages: DataFrame):
-    """Delivery records and courier snapshot records of the live pages of a multi-feed frame."""
-    live = live_feed_pages(pages)
-    deliveries = fj.delivery_records(fj.explode_elements(live.where(F.col("feed") == "deliveries")))
-    couriers = fj.snapshot_records(fj.explode_elements(live.where(F.col("feed") == "couriers")).where("is_object"))
+def feed_records(pages: DataFrame, every_fetch: bool = False):
+    """Delivery records and courier snapshot records of the live pages of a multi-feed frame.
+
+    With ``every_fetch`` those of superseded pages are among them.
+    """
+    pages = pages if every_fetch else live_feed_pages(pages)
+    deliveries = fj.delivery_records(fj.explode_elements(pages.where(F.col("feed") == "deliveries")))
+    couriers = fj.snapshot_records(fj.explode_elements(pages.where(F.col("feed") == "couriers")).where("is_object"))
     return deliveries, couriers
 
 
@@ -156,36 +159,42 @@ def _first_writes(store: TableStore, base: Warehouse, changes: dict[str, DataFra
 
     Without changed deliveries these stay in the starting tables.
     """
-    def with_changes(key: str) -> DataFrame:
-        return merge.rows_left(store.core_table(key), getattr(base, key), changes[key]).unionByName(changes[key])
+    def kept(key: str, table: DataFrame) -> DataFrame:
+        return merge.rows_left(table, getattr(base, key), changes[key])
 
-    calendar = store.core_table("calendar")
+    by_month = store.starting_orders_by_month()
+    calendar = store.core_table("calendar") if by_month is None else base.calendar
     if "calendar" in changes:
         calendar = calendar.unionByName(changes["calendar"])
-    writes = [store.staged_first("orders", with_order_month(with_changes("orders"), calendar))]
+    if by_month is None:
+        orders = with_order_month(kept("orders", store.core_table("orders")).unionByName(changes["orders"]), calendar)
+    else:
+        orders = kept("orders", by_month).unionByName(with_order_month(changes["orders"], calendar))
+    writes = [store.staged_first("orders", orders)]
     if "deliveries" in changes:
         month_of = store.staged_content(writes[0]).select(F.col("id").alias("order_id"), "order_month")
-        writes.append(store.staged_first("deliveries", with_changes("deliveries").join(month_of, "order_id")))
+        writes.append(store.staged_first("deliveries", kept("deliveries", store.core_table("deliveries")).unionByName(
+            changes["deliveries"]).join(month_of, "order_id")))
     return writes
 
 
-def staged_feed_records(store: TableStore, pages: DataFrame):
-    """Parse the pages once and keep the typed records for all four loads."""
-    deliveries, couriers = feed_records(pages)
+def staged_feed_records(store: TableStore, pages: DataFrame, parsed: tuple[DataFrame, DataFrame] | None = None):
+    """Parse the pages once and keep the typed records for all four loads; ``parsed`` records are kept instead if given."""
+    deliveries, couriers = parsed or feed_records(pages)
     deliveries = store.stage("records-deliveries", deliveries.drop("elem", "text"))
     couriers = store.stage("records-couriers", couriers.drop("elem", "text"))
     return deliveries, couriers
 
 
-def _load(store: TableStore, pages: DataFrame, day_by_day: bool, run: str):
-    """Load pages onto the store's core tables.
+def _load(store: TableStore, pages: DataFrame, day_by_day: bool, run: str, parsed=None):
+    """Load pages onto the store's core tables; ``parsed`` may give their live records.
 
     Returns the new tables, the order months whose ledger rows are stale and
     whether any courier was renamed (a rename changes that courier's name in
     every ledger month).
     """
     stale = store.finish_interrupted()
-    deliveries, couriers = staged_feed_records(store, pages)
+    deliveries, couriers = staged_feed_records(store, pages, parsed)
     base = touched_part(store, deliveries)
     result = core_loads.load_feed(base, deliveries, couriers, day_by_day=day_by_day, stage=checked_stage(store),
                                   claims=store.claims())
@@ -225,15 +234,17 @@ def open_store(spark: SparkSession, root: str, seed: Warehouse | None = None) ->
 
 
 def run_days(store: TableStore, pages: DataFrame, days=None, policy: PayoutPolicy = CODED_POLICY,
-             run: str = "load") -> DataFrame:
+             run: str = "load", parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Land ``pages`` and load their days (or ``days``) on top of the store's tables.
 
     The days are loaded in one run that equals loading them one after another.
+    If the (delivery, courier) records that are live after landing are at hand,
+    ``parsed`` saves parsing the pages again.
     The ledger rows of every settlement month following a touched order month
     are replaced; those rows are returned.
     """
     store.land_pages(pages)
-    wh, months, renamed = _load(store, store.raw_pages(days=days), day_by_day=True, run=run)
+    wh, months, renamed = _load(store, store.raw_pages(days=days), day_by_day=True, run=run, parsed=parsed)
     return refresh_ledger(store, wh, months, renamed, policy)
 
 

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierbook import schemas
-from courierbook.functions import feed_json as fj
 from courierbook.operators import core_loads, settlement
 from courierbook.plans import warehouse_jobs as jobs
 from courierbook.policy import CODED_POLICY, PayoutPolicy
@@ -53,9 +52,9 @@ class IncrementalLoader:
         # The starting tables stay as they are: a key that no fetch has any more gets its row in them back.
         self.start = TableStore(spark, self.store.path("start"))
         self.start.lay_out(start, schemas.CORE_SCHEMAS)
-        self.store.create_missing(self.start.core())
+        self.store.create_missing(self.start.core_for_order_months())
         if not self.store.exists("state/ledger_initialised"):
-            self.store.replace("mart/ledger", settlement.courier_ledger(self.store.core(), policy),
+            self.store.replace("mart/ledger", settlement.courier_ledger(self.store.core_for_order_months(), policy),
                                LEDGER_PARTITIONS)
             self.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
                 self.store.path("state/ledger_initialised"))
@@ -68,11 +67,8 @@ class IncrementalLoader:
 
     @staticmethod
     def _typed(pages: DataFrame) -> dict[str, DataFrame]:
-        elements = fj.explode_elements(pages, keep=("feed", *PAGE_KEY, "batch_id"))
-        deliveries = fj.delivery_records(elements.where(F.col("feed") == "deliveries"))
-        couriers = fj.snapshot_records(elements.where((F.col("feed") == "couriers") & F.col("is_object")))
-        return {name: records.drop("feed", "elem", "text") for name, records in
-                {"deliveries": deliveries, "couriers": couriers}.items()}
+        deliveries, couriers = jobs.feed_records(pages, every_fetch=True)
+        return {"deliveries": deliveries.drop("elem", "text"), "couriers": couriers.drop("elem", "text")}
 
     def _keep_records(self, arrived: DataFrame, epoch_id: int) -> None:
         """Keep the typed records of an epoch's pages by load day, and index the days by the ids they name."""
@@ -90,6 +86,13 @@ class IncrementalLoader:
         schema = self._typed(self.spark.createDataFrame([], schemas.RAW_PAGES))[name].schema
         return self.spark.read.schema(schema.add("epoch", T.IntegerType())).parquet(self.store.path(f"records/{name}"))
 
+    def _parsed(self, arrived: DataFrame, epoch_id: int) -> tuple[DataFrame, DataFrame] | None:
+        """The live records kept of an epoch whose days are all new, or None if a page came twice and is landed once."""
+        if not arrived.groupBy("feed", *PAGE_KEY, "batch_id").count().where("count > 1").isEmpty():
+            return None
+        return tuple(keep_batches(self._records(name).where(F.col("epoch") == epoch_id).drop("epoch"),
+                                  live_batches(arrived.where(F.col("feed") == name))) for name in ("deliveries", "couriers"))
+
     def _live(self, name: str, days=None) -> DataFrame:
         """The kept records, of some days or all, that belong to the latest fetch of their source and day."""
         records, pages = self._records(name).drop("epoch"), self.store.raw(name)
@@ -115,7 +118,7 @@ class IncrementalLoader:
         self._keep_records(arrived, epoch_id)
         loaded_until = self._loaded_until()
         if loaded_until is None or days[0] > loaded_until:
-            jobs.run_days(self.store, arrived, days, self.policy, run=f"epoch-{epoch_id}")
+            jobs.run_days(self.store, arrived, days, self.policy, f"epoch-{epoch_id}", self._parsed(arrived, epoch_id))
         else:
             self.reload(arrived, days, epoch_id)
 

@@ -135,3 +135,50 @@ def test_many_keys_are_found_without_sending_them(spark, monkeypatch):
         keys = spark.createDataFrame([(k,) for k in wanted], "key string")
         found = key_index.rows_with(table, "key", keys, lambda name, df: staged(df, name))
         assert sorted(r.n for r in found.collect()) == sorted(r.n for r in table.collect() if r.key in wanted)
+
+
+def test_rows_of_several_keys_are_found_in_one_scan(spark, monkeypatch):
+    """Null and repeated keys and rows that both columns name change nothing; rows that repeat stay."""
+    values = [(1, "a"), (2, "b"), (3, None), (4, "d"), (4, "d"), (None, "e"), (6, None)]
+    table = spark.createDataFrame(values, "id int, name string")
+    ids = spark.createDataFrame([(3,), (4,), (4,), (None,), (9,)], "id int")
+    names = spark.createDataFrame([("a",), ("d",), ("e",), ("e",), (None,), ("x",)], "name string")
+    for most_sent in (key_index.MOST_SENT, 2):
+        monkeypatch.setattr(key_index, "MOST_SENT", most_sent)
+        found = key_index.rows_with_any(table, {"name": names, "id": ids}, lambda name, df: staged(df, name))
+        assert found.columns == table.columns
+        assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [values[i] for i in (0, 2, 3, 4, 5)]))
+
+
+def _plans_staged(store, monkeypatch) -> dict[str, str]:
+    """The physical plan of every frame that the store stages from now on."""
+    plans, stage = {}, store.stage
+
+    def noted(name, df, *args, **kwargs):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(name, df, *args, **kwargs)
+
+    monkeypatch.setattr(store, "stage", noted)
+    return plans
+
+
+def test_new_days_are_parsed_once_and_starting_orders_keep_their_months(spark, monkeypatch):
+    """A second fetch in the same batch counts alone, and a page that came twice reports its rejects once."""
+    start = J.open_store(spark, scratch_path(spark, "start"))
+    J.load_delivery_facts_of(start, day_pages(spark, FIRST, [delivery(1, "2023-05-10"), delivery(2, "2023-05-11")]))
+    old = day_pages(spark, SECOND, [delivery(4, "2023-06-10")], batch=2)
+    new = day_pages(spark, SECOND, [delivery(2, "2023-05-11", rate=2), delivery(3, "2023-06-10", order="o1"),
+                                    delivery(5, "2023-06-10", rate=9)], batch=3)
+    states = []
+    for pages, parsed_again in ((old.unionByName(new), False), (old.unionByName(new).unionByName(new), True)):
+        loader = IncrementalLoader(spark, scratch_path(spark, "stream"), start.core())
+        assert {r.settlement_month for r in loader.ledger().collect()} == {6}
+        plans = _plans_staged(loader.store, monkeypatch)
+        loader.process(pages, 0)
+        assert ("from_json" in plans["records-deliveries"]) == parsed_again
+        assert "start/core/calendar" not in plans["core-orders"]
+        rejects = spark.read.parquet(loader.store.path("quarantine/deliveries")).collect()
+        assert [(r.delivery_id, *r.reasons) for r in rejects] == [("d5", "range:rate")]
+        states.append(_state(loader.store))
+    assert states[0] == states[1]
+    assert {(d, rate, month.month) for d, rate, month in states[0][1]} == {("d1", 5, 6), ("d2", 2, 5), ("d3", 5, 6)}
