@@ -6,6 +6,8 @@ their couriers unpaid. The per-restaurant feed may hold them as well.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from courierbook.operators.sequence import latest_by
 from courierbook.plans import warehouse_jobs as jobs
 from courierbook.plans.restaurant_reports import restaurant_delivery_records
 from courierbook.session import scratch_path
+from courierbook.sources import key_index
 from courierbook.sources.pages import all_feed_pages
 from courierbook.sources.store import TableStore
 from courierbook.sources.tables import Warehouse, read_stored_warehouse
@@ -40,10 +43,13 @@ def recover_into(store: TableStore, records: DataFrame) -> DataFrame:
     spark = store.spark
     stale = store.finish_interrupted()
     records = store.stage("restaurant-records", records.drop("elem", "text"))
-    base = jobs.touched_part(store, records)
+    named = records.select(F.col("delivery_id").alias("object_id"))
+    loaded = key_index.rows_with(store.core_table("deliveries").select("object_id"), "object_id", named, store.stage)
     folder = scratch_path(spark, "recovered")
-    missing_deliveries(base, records).write.parquet(folder)
+    missing_deliveries(replace(store.core(), deliveries=loaded), records).write.parquet(folder)
     found = spark.read.parquet(folder)
+    # The store lacks these deliveries, so only their orders and times are looked up in it.
+    base = jobs.touched_part(store, found.withColumn("delivery_id", F.lit(None).cast("string")))
     new_orders = found.join(base.orders.select(F.col("object_id").alias("order_id")), "order_id", "left_anti")
     no_couriers = fj.snapshot_records(fj.explode_elements(store.raw_pages().limit(0)))
     result = core_loads.load_feed(base, found, no_couriers, order_records=new_orders,

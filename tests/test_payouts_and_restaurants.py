@@ -106,3 +106,23 @@ def test_recovered_deliveries_are_loaded_once(spark, sf001):
     assert found > 0 and store.core().deliveries.count() == before + found
     assert recovery.missing_deliveries(store.core(), records).isEmpty()
     assert store.ledger().count() > 0
+
+
+def test_recovery_looks_up_rows_of_lost_deliveries_alone(spark, monkeypatch):
+    """Of eight loaded deliveries and a lost one of a known order, only that order and its times are looked up."""
+    store = J.open_store(spark, scratch_path(spark, "lost"))
+    known = [delivery(n, f"2023-05-{n + 9}") for n in range(1, 9)]
+    J.load_delivery_facts_of(store, day_pages(spark, dt.date(2023, 7, 1), known))
+    pages = day_pages(spark, dt.date(2023, 7, 1), [*known, delivery(9, "2023-05-10", order="o1")])
+    records = J.feed_records(pages)[0].withColumn("restaurant_id", F.lit("r1"))
+    rows, stage = {}, store.stage
+
+    def counted(name, df, *args, **kwargs):
+        staged = stage(name, df, *args, **kwargs)
+        rows[name] = staged.count()
+        return staged
+
+    monkeypatch.setattr(store, "stage", counted)
+    assert [r.delivery_id for r in recovery.recover_into(store, records).collect()] == ["d9"]
+    assert rows["named-orders"] == 1 and rows["named-calendar"] == 2
+    assert store.core().deliveries.count() == 9 and store.core().orders.count() == 8
