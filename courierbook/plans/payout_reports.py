Share parsed pages and lookups between the loads of payout corrections

Symptom: payout_corrections repeated the whole load for every payout date: it parsed the pages, looked up the starting rows and dated all orders again.
Evidence: Over the sf0.1 tables, event logs show 8,679,603 rows read, 48 MB shuffled and 395 stages. The starting calendar was read 18 times, the orders 13 times and the deliveries 10 times.
Fix: Pages are parsed once with the time of their fetch, and each load takes the records known by then. The starting rows, largest ids and order months are also found once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2223 -> 2179 s, shuffle 5.60 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 9.62 -> 6.63 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 612 -> 612 MB; at 6 GB of input CPU 6655 -> 6059 s, shuffle 37.00 -> 33.64 GB, spill 0.00 -> 0.03 GB, read 59.48 -> 39.57 GB, longest task 48 -> 70 s, peak JVM execution memory of a task 1242 -> 1544 MB; with hot keys, at 1 GB of input CPU 3011 -> 1883 s, shuffle 5.59 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 9.61 -> 6.62 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 612 -> 612 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 
 from courierbook import schemas
 from courierbook.operators import core_loads, merge, settlement
-from courierbook.plans.warehouse_jobs import next_month, staged_feed_records
+from courierbook.plans.warehouse_jobs import feed_records, next_month, staged_feed_records, touched_part
 from courierbook.policy import CODED_POLICY, PayoutPolicy
 from courierbook.session import scratch_path
-from courierbook.sources.pages import all_feed_pages
-from courierbook.sources.store import TableStore
+from courierbook.sources.pages import all_feed_pages, live_feed_pages
+from courierbook.sources.store import TableStore, with_order_month
 from courierbook.sources.tables import Warehouse, read_stored_warehouse
 
 PAYOUT_DAY = 10
@@ -65,26 +66,39 @@ def rewards(wh: Warehouse, order_months=None) -> DataFrame:
             schemas.DERIVED_AMOUNT).alias("reward"))
 
 
-def loaded_warehouse(base: Warehouse, pages: DataFrame) -> Warehouse:
-    """The tables after loading every day of ``pages`` onto ``base``, without writing them to a store.
+class KnownPages:
+    """Fetched pages, parsed once, and the tables as they are after loading those known at some time onto ``base``.
 
-    Only the rows that the pages name take part in the load; the others join its result.
+    Nothing is written to a store. Only the rows that the pages name take part
+    in the loads; the others join their results.
     """
-    spark = base.orders.sparkSession
-    store = TableStore(spark, scratch_path(spark, "as-known"), base)
-    deliveries, couriers = staged_feed_records(store, pages)
-    part = store.part_for(deliveries)
-    loaded = core_loads.load_feed(part, deliveries, couriers, day_by_day=True, stage=store.stage,
-                                  claims={key: partial(_after_largest, getattr(base, key)) for key in schemas.CORE_SCHEMAS})
-    changes = loaded.changes
-    orders, facts = (merge.rows_left(getattr(base, key), getattr(part, key), changes[key]).unionByName(changes[key])
-                     for key in ("orders", "deliveries"))
-    return Warehouse(loaded.warehouse.couriers, base.calendar.unionByName(changes["calendar"]), orders, facts)
 
-
-def _after_largest(table: DataFrame, count: int) -> int:
-    """New ids of a table that is loaded once follow its largest."""
-    return merge.max_id(table)
+    def __init__(self, base: Warehouse, pages: DataFrame):
+        self.pages = pages
+        self.store = store = TableStore(pages.sparkSession, scratch_path(pages.sparkSession, "as-known"), base)
+        self.records = staged_feed_records(store, pages, feed_records(pages, every_fetch=True, more=["fetched_at"]))
+        self.part = touched_part(store, self.records[0])
+        #: The starting tables; orders come with their month, so that settling them needs no calendar.
+        self.base = replace(base, orders=store.stage(
+            "orders-by-month", with_order_month(base.orders, base.calendar), ["order_month"]))
+        # Each load is made on its own, so the new ids of all follow the largest ones of the starting tables.
+        largest = {key: merge.max_id(table) for key, table in base.as_dict().items()}
+        self.claims = {key: partial(lambda last, count: last, last) for key, last in largest.items()}
+
+    def loaded_warehouse(self, until: dt.datetime | None = None) -> Warehouse:
+        """The tables after loading every day of the pages, or of those fetched before ``until``."""
+        known = F.lit(True) if until is None else F.col("fetched_at") < F.lit(until)
+        deliveries, couriers = (
+            live_feed_pages(self.pages.where(known), records.where(known).withColumn("feed", F.lit(feed)))
+            for feed, records in zip(("deliveries", "couriers"), self.records))
+        base, part = self.base, self.part
+        loaded = core_loads.load_feed(part, deliveries, couriers, day_by_day=True, stage=self.store.stage, claims=self.claims)
+        changes = loaded.changes
+        calendar = base.calendar.unionByName(changes["calendar"])
+        orders = with_order_month(changes["orders"], part.calendar.unionByName(changes["calendar"]))
+        orders, facts = (merge.rows_left(getattr(base, key), getattr(part, key), changes[key]).unionByName(changed)
+                         for key, changed in (("orders", orders), ("deliveries", changes["deliveries"])))
+        return Warehouse(loaded.warehouse.couriers, calendar, orders, facts)
 
 
 def payout_corrections_of(base: Warehouse, pages: DataFrame) -> DataFrame:
@@ -96,16 +110,16 @@ def payout_corrections_of(base: Warehouse, pages: DataFrame) -> DataFrame:
     month between the first and the last fetch.
     """
     first, last = pages.agg(F.min("fetched_at"), F.max("fetched_at")).first()
-    owed = rewards(loaded_warehouse(base, pages))
+    known = KnownPages(base, pages)
+    owed = rewards(known.loaded_warehouse())
     if first is None:
-        return _differences(rewards(base), owed)
-    paid = [rewards(base).where(payout_date().cast("timestamp_ntz") <= F.lit(first))]
+        return _differences(rewards(known.base), owed)
+    paid = [rewards(known.base).where(payout_date().cast("timestamp_ntz") <= F.lit(first))]
     year, month = first.year, first.month
     while (payday := dt.datetime(year, month, PAYOUT_DAY)) <= last:
         if payday > first:
             order_month = (year - 1, 12) if month == 1 else (year, month - 1)
-            known = loaded_warehouse(base, pages.where(F.col("fetched_at") < F.lit(payday)))
-            paid.append(rewards(known, [order_month]))
+            paid.append(rewards(known.loaded_warehouse(until=payday), [order_month]))
         year, month = next_month(year, month)
     settled = payout_date().cast("timestamp_ntz") <= F.lit(last)
     return _differences(reduce(DataFrame.unionByName, paid), owed.where(settled))

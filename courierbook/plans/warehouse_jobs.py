@@ -35,14 +35,15 @@ CORE = list(schemas.CORE_SCHEMAS)
 
 # -- records of landed pages ---------------------------------------------------------
 
-def feed_records(pages: DataFrame, every_fetch: bool = False):
+def feed_records(pages: DataFrame, every_fetch: bool = False, more=()):
     """Delivery records and courier snapshot records of the live pages of a multi-feed frame.
 
-    With ``every_fetch`` those of superseded pages are among them.
+    With ``every_fetch`` those of superseded pages are among them. ``more`` names further page columns to keep.
     """
+    keep = ["source", "update_ts", "page_offset", "batch_id", *more]
     pages = pages if every_fetch else live_feed_pages(pages)
-    deliveries = fj.delivery_records(fj.explode_elements(pages.where(F.col("feed") == "deliveries")))
-    couriers = fj.snapshot_records(fj.explode_elements(pages.where(F.col("feed") == "couriers")).where("is_object"))
+    deliveries = fj.delivery_records(fj.explode_elements(pages.where(F.col("feed") == "deliveries"), keep))
+    couriers = fj.snapshot_records(fj.explode_elements(pages.where(F.col("feed") == "couriers"), keep).where("is_object"))
     return deliveries, couriers
 
 

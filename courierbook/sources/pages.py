@@ -54,7 +54,7 @@ def all_feed_pages(spark: SparkSession, root: str, feeds=schemas.FEEDS) -> DataF
     return reduce(DataFrame.unionByName, frames)
 
 
-def live_feed_pages(pages: DataFrame) -> DataFrame:
-    """Live pages of a multi-feed frame (live batch chosen per feed, source and day)."""
+def live_feed_pages(pages: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Live pages of a multi-feed frame (live batch chosen per feed, source and day), or those of its ``records``."""
     latest = pages.groupBy("feed", *DAY_KEY).agg(F.max("batch_id").alias("batch_id"))
-    return keep_batches(pages, latest)
+    return keep_batches(pages if records is None else records, latest)

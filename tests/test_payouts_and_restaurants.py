@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from courierbook.operators import core_loads
 from courierbook.plans import payout_reports, quarantine_reports, recovery, restaurant_reports, warehouse_jobs as J
@@ -14,6 +15,7 @@ from courierbook.plans.ledger_reports import courier_ledger
 from courierbook.session import scratch_path
 from courierbook.sources.fetch_days import land_days
 from courierbook.sources.pages import all_feed_pages
+from courierbook.sources.store import TableStore
 from courierbook.sources.tables import read_stored_warehouse
 from made_up_feed import PAGES, day_pages, delivery
 
@@ -37,6 +39,25 @@ def test_late_delivery_is_a_correction(spark):
     assert [tuple(r) for r in rows] == [("c1", 2023, 7, Decimal("109.5"), Decimal("219"), Decimal("109.5"))]
 
 
+def test_payouts_of_several_dates_share_the_parsed_pages_and_the_lookups(spark, monkeypatch):
+    """A later fetch lowers a rating after July's payout, and brings a delivery of July after August's."""
+    start = J.open_store(spark, scratch_path(spark, "start"))
+    J.load_delivery_facts_of(start, day_pages(spark, dt.date(2023, 6, 1), [delivery(9, "2023-05-20")]))
+    staged, stage = [], TableStore.stage
+    monkeypatch.setattr(TableStore, "stage", lambda store, name, *args, **kwargs: (
+        staged.append(name), stage(store, name, *args, **kwargs))[1])
+    day = dt.date(2023, 7, 1)
+    pages = [day_pages(spark, day, [delivery(1, "2023-06-30")]),
+             day_pages(spark, day, [delivery(1, "2023-06-30", rate=1)], batch=2, fetched=dt.datetime(2023, 7, 10)),
+             day_pages(spark, dt.date(2023, 8, 12), [delivery(2, "2023-07-30")], batch=3)]
+    rows = payout_reports.payout_corrections_of(start.core(), reduce(DataFrame.unionByName, pages)).collect()
+    # One delivery earns 95 % of 10 and, by its rating, 10 % or 6 % of 1000; its courier had no pay in August.
+    assert {tuple(r)[1:] for r in rows} == {(2023, 7, Decimal("109.5"), Decimal("69.5"), Decimal("-40")),
+                                            (2023, 8, Decimal(0), Decimal("109.5"), Decimal("109.5"))}
+    assert staged.count("deliveries-changed") + staged.count("orders-changed") == 6      # the loads known now, in July and in August
+    assert all(staged.count(name) == 1 for name in ("records-deliveries", "named-orders", "named-calendar"))
+
+
 def _snapshots(spark, folder, table, days):
     rows = [(i, i, "zone-00", day, 0, dt.datetime(2023, 7, 9), body, "") for i, (day, body) in enumerate(days)]
     spark.createDataFrame(rows, PAGES).drop("feed").write.parquet(f"{folder}/{table}.parquet")
